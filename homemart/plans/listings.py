@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homemart.functions.counties import county_id, county_name
+from homemart.functions.counties import (COUNTY_GROUPS, OTHER_COUNTY_ID, OTHER_COUNTY_NAME, county_id,
+                                         county_name)
 from homemart.operators.dedup import latest_per_key
 from homemart.operators.joins import join_null_safe
 from homemart.operators.quantiles import exact_percentiles
@@ -96,6 +97,21 @@ def county_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                          county_name(F.col("county")).alias("county_name"), "listings")
 
 
+def build_county_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county dimension: the three groups with their spellings, the catch-all, and listing counts."""
+    groups = [(gid, name, sorted(spellings)) for gid, name, spellings in COUNTY_GROUPS]
+    groups.append((OTHER_COUNTY_ID, OTHER_COUNTY_NAME, []))
+    dim = spark.createDataFrame(groups, "county_id int, county_name string, spellings array<string>")
+    source = read_table(spark, data_dir, "counties").select("county_id", F.col("county_name").alias("_source_name"))
+    counts = current_listings(spark, data_dir).groupBy("county_id").agg(F.count(F.lit(1)).alias("listings"))
+    in_source = F.coalesce(F.max(F.col("_source_name") == F.col("county_name")), F.lit(False))
+    named = dim.join(source, "county_id", "left").groupBy("county_id", "county_name", "spellings") \
+        .agg(in_source.alias("in_source"))
+    return (named.join(counts, "county_id", "left")
+            .select("county_id", "county_name", "spellings", "in_source",
+                    F.coalesce(F.col("listings"), F.lit(0)).cast("bigint").alias("listings")))
+
+
 def avg_price_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, min and max asking price per market, county group and city."""
     return avg_price_of(current_listings(spark, data_dir))

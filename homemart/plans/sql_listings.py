@@ -206,3 +206,15 @@ SELECT coalesce(a.market, r.market) AS market, coalesce(a.county_id, r.county_id
        coalesce(removed, 0) AS removed,
        CASE WHEN coalesce(active_at_start, 0) > 0 THEN coalesce(removed, 0) / active_at_start END AS absorption
 FROM a FULL OUTER JOIN r ON a.market = r.market AND a.county_id = r.county_id AND a.month = r.month"""
+
+BUILD_COUNTY_DIM_SQL = "WITH " + CURRENT_LISTINGS_CTE + """,
+dim AS (SELECT * FROM (VALUES
+  (1, 'DALLAS', ['DALLAS', 'DALLAS COUNTY', 'ELLIS COUNTY', 'KAUFMAN COUNTY', 'TARRANT COUNTY']),
+  (2, 'DENTON', ['COOKE COUNTY', 'DENTON', 'DENTON COUNTY', 'GRAYSON COUNTY']),
+  (3, 'COLLIN', ['COLLIN', 'COLLIN COUNTY', 'HUNT COUNTY', 'ROCKWALL COUNTY']),
+  (4, 'OTHER', CAST([] AS VARCHAR[]))) t(county_id, county_name, spellings)),
+n AS (SELECT county_id, count(*) AS listings FROM current_listings GROUP BY county_id)
+SELECT d.county_id, d.county_name, d.spellings,
+       EXISTS (SELECT 1 FROM counties c WHERE c.county_id = d.county_id AND c.county_name = d.county_name) AS in_source,
+       coalesce(n.listings, 0) AS listings
+FROM dim d LEFT JOIN n USING (county_id)"""
