@@ -42,7 +42,7 @@ def explode_history(latest: DataFrame) -> DataFrame:
 
 def listing_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of every current listing, one row per listing and event date."""
-    return explode_history(latest_raw_rows(raw_listings(spark, data_dir)))
+    return explode_history(latest_raw_rows(raw_listings(spark, data_dir), ["history"]))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_drop_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active listings asking less than the price of their earliest priced history event."""
-    latest = latest_raw_rows(raw_listings(spark, data_dir))
+    latest = latest_raw_rows(raw_listings(spark, data_dir), ["history"])
     first = (explode_history(latest).where(F.col("price") > 0)
              .groupBy("market", "id").agg(F.min_by("price", "event_date").alias("original_price")))
     cur = current_listings(spark, data_dir).where((F.col("status") == "Active") & (F.col("price") > 0))

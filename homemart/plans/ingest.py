@@ -67,8 +67,8 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per document of usable pages, accepted or rejected, with its position."""
     f = flattened(read_table(spark, data_dir, "listing_pages"))
     return f.select("page_id", "position", "market", "id", "city", "county", "price", "bathrooms", "hoa_fee",
-                    "bedrooms", "square_footage", "status", "last_seen_date", "address_line2", "history",
-                    "accepted", "reason")
+                    "bedrooms", "square_footage", "status", "last_seen_date", "address_line2",
+                    D.python_json_text(F.col("history")).alias("history"), "accepted", "reason")
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +127,15 @@ def chosen_documents(flat: DataFrame) -> DataFrame:
 def merge_sale(flat: DataFrame, target: DataFrame, now: dt.datetime | Column) -> DataFrame:
     """Next sale table: each chosen document replaces all stored rows of its id."""
     chosen = chosen_documents(flat).withColumn("ingestion_timestamp", _ts(now)) \
-        .withColumn("bathrooms", F.col("bathrooms").try_cast("bigint"))
+        .withColumn("bathrooms", F.col("bathrooms").try_cast("bigint")) \
+        .withColumn("history", D.python_json_text(F.col("history")))
     return upsert(target.select(*SALE_COLUMNS), chosen.select(*SALE_COLUMNS), "id")
 
 
 def merge_rent(flat: DataFrame, target: DataFrame, now: dt.datetime | Column) -> DataFrame:
     """Next rent table: a chosen document replaces its id's rows only if the fingerprint changed."""
-    chosen = chosen_documents(flat).withColumn("ingestion_timestamp", _ts(now))
+    chosen = chosen_documents(flat).withColumn("ingestion_timestamp", _ts(now)) \
+        .withColumn("history", D.python_json_text(F.col("history")))
     return replace_if_changed(target.select(*RENT_COLUMNS), chosen.select(*RENT_COLUMNS), "id", "hash_value")
 
 

@@ -59,15 +59,22 @@ def normalise_city(city):
     return F.upper(F.trim(city))
 
 
-def latest_raw_rows(raw: DataFrame) -> DataFrame:
+# Order that picks the current raw row of a listing.
+CURRENT_ORDER = ["last_seen_date", "ingestion_timestamp", "price", "hash_value"]
+
+
+def latest_raw_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The raw row that is the current state of each (market, id).
 
     Rows without an id are dropped.  Order: latest last_seen_date (NULLs last),
-    then latest ingestion, then larger price, then larger fingerprint.
+    then latest ingestion, then larger price, then larger fingerprint.  Only
+    ``columns`` (plus key and order columns) are carried through the shuffle.
     """
     keyed = raw.where(F.col("id").isNotNull() & (F.col("id") != ""))
-    return latest_per_key(keyed, ["market", "id"],
-                          ["last_seen_date", "ingestion_timestamp", "price", "hash_value"])
+    if columns is not None:
+        keep = list(dict.fromkeys(["market", "id", *CURRENT_ORDER, *columns]))
+        keyed = keyed.select(*keep)
+    return latest_per_key(keyed, ["market", "id"], CURRENT_ORDER)
 
 
 def to_current(latest: DataFrame) -> DataFrame:
@@ -80,8 +87,16 @@ def to_current(latest: DataFrame) -> DataFrame:
     )
 
 
+# Raw columns that current_listings needs.
+CURRENT_SOURCE_COLUMNS = [
+    "city", "zip_code", "county", "property_type", "bedrooms", "bathrooms", "square_footage", "price",
+    "status", "days_on_market", "listed_date", "removed_date", "last_seen_date", "latitude", "longitude",
+    "listing_agent_name", "listing_office_name",
+]
+
+
 def current_from_raw(raw: DataFrame) -> DataFrame:
-    return to_current(latest_raw_rows(raw))
+    return to_current(latest_raw_rows(raw, CURRENT_SOURCE_COLUMNS))
 
 
 def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:

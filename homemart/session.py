@@ -44,23 +44,19 @@ def build_session(app_name: str = "homemart", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and Spark runs in
-    local mode, a new temporary folder is created and registered; on a cluster
-    an unset value is an error, since a machine-local folder would not be
-    visible to executors.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context).  When neither is set and Spark runs in local mode, a new
+    temporary folder is registered as the context's checkpoint folder; on a
+    cluster an unset value is an error, since a machine-local folder would
+    not be visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="homemart-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="homemart-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

@@ -87,6 +87,24 @@ def market_of_feed(feed: Column) -> Column:
 
 # ---------------------------------------------------------------- pages
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per page_id (rows with the same page_id are copies).
+
+    Page bodies are large, so they are not shuffled to find copies: only
+    (page_id, row id) pairs are aggregated, and the ids that occur more than
+    once, with the row to keep, are joined back (broadcast when small).
+    """
+    from homemart.operators.checks import bounded_broadcast
+
+    numbered = pages.withColumn("_rid", F.monotonically_increasing_id())
+    repeated = (numbered.groupBy("page_id")
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_keep"))
+                .where(F.col("_n") > 1).select("page_id", "_keep"))
+    kept = numbered.join(bounded_broadcast(repeated), "page_id", "left") \
+        .where(F.col("_keep").isNull() | (F.col("_rid") == F.col("_keep")))
+    return kept.select(*pages.columns)
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct page_id with its outcome and document count.
 
@@ -94,7 +112,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     malformed: 200 but not a JSON array (for example cut off mid-document);
     error: any other status.
     """
-    p = pages.dropDuplicates(["page_id"])
+    p = distinct_pages(pages)
     arr = F.from_json(F.col("body"), "array<string>")
     ok = F.col("http_status") == 200
     outcome = (F.when(~ok, "error").when(arr.isNull(), "malformed")
@@ -182,7 +200,12 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
 
 @pandas_udf(T.StringType())
 def python_json_text(texts: pd.Series) -> pd.Series:
-    """Re-serialise JSON text the way Python's ``json.dumps`` writes it."""
+    """Re-serialise JSON text the way Python's ``json.dumps`` writes it.
+
+    Spark re-serialises parsed JSON compactly; the feeds send (and the raw
+    tables store) the history object with ``", "`` and ``": "`` separators.
+    Applied only to rows that are written or returned.
+    """
     def one(t):
         if t is None:
             return None
@@ -195,12 +218,44 @@ def python_json_text(texts: pd.Series) -> pd.Series:
 
 # ---------------------------------------------------------------- flatten
 
-def _reason(field: str, problem: str) -> Column:
-    return F.lit(f"{field}:{problem}")
+# Fields that can reject a document, in document key order, with their kind.
+CHECKED_FIELDS = tuple((f.key, f.kind) for f in DOCUMENT_FIELDS if f.kind in ("id", "double", "long", "date", "object"))
+
+
+def rejection_reason(m: Column, hoa: Column, sparse_area: Column) -> Column:
+    """The first failing field of a document as '<field>:<problem>', or NULL if it is valid.
+
+    Checked field by field over the list of checked fields (one small
+    expression applied to each), so the validation does not grow with the
+    number of fields.
+    """
+    checks = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(t).alias("t")) for k, t in CHECKED_FIELDS])
+
+    def problem(f):
+        k, t = f["k"], f["t"]
+        present = F.coalesce(F.map_contains_key(m, k), F.lit(False))
+        raw = F.try_element_at(m, k)
+        area_blank = sparse_area & (k == "squareFootage") & (raw.isNull() | (F.trim(raw) == ""))
+        numeric = t.isin("double", "long")
+        fee_present = F.coalesce(F.map_contains_key(hoa, F.lit("fee")), F.lit(False))
+        fee = F.try_element_at(hoa, F.lit("fee"))
+        return (F.when((t == "id") & (m.isNull() | ~present | raw.isNull() | (raw == "")), F.lit("id:missing id"))
+                .when(numeric & present & raw.isNull() & ~area_blank, F.concat(k, F.lit(":null")))
+                .when(numeric & present & raw.isNotNull() & raw.try_cast("double").isNull() & ~area_blank,
+                      F.concat(k, F.lit(":not numeric")))
+                .when((t == "date") & present & raw.isNotNull() & ~raw.isin(NULL_SENTINEL, "")
+                      & raw.try_cast("timestamp_ntz").isNull(), F.concat(k, F.lit(":bad date")))
+                .when((t == "object") & present & raw.isNull(), F.concat(k, F.lit(":null object")))
+                .when((k == "hoa") & present & fee_present & fee.isNull(), F.lit("hoa:null"))
+                .when((k == "hoa") & present & fee_present & fee.try_cast("double").isNull(),
+                      F.lit("hoa:not numeric")))
+
+    found = F.filter(F.transform(checks, problem), lambda x: x.isNotNull())
+    return F.try_element_at(found, F.lit(1))
 
 
 def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str, ...] = (),
-                      hash_agent: bool = True, python_history: bool = True) -> DataFrame:
+                      hash_agent: bool = True) -> DataFrame:
     """Validate and type every document; keeps the input columns and adds the raw-table columns.
 
     ``sale`` truncates bathrooms, HOA fee and price toward zero and drops the
@@ -211,7 +266,6 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
     withm = parsed_documents(docs)
     m = F.col("_m")
     cols: dict[str, Column] = {}
-    reasons: list[Column] = []
     sparse_area = F.col("feed").isin(*sparse_area_feeds) if sparse_area_feeds else F.lit(False)
 
     for f in DOCUMENT_FIELDS:
@@ -219,7 +273,6 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
         raw = m[f.key]
         if f.kind == "id":
             cols["id"] = F.when(present, raw)
-            reasons.append(F.when(m.isNull() | ~present | raw.isNull() | (raw == ""), _reason("id", "missing id")))
         elif f.kind in ("text", "text_null_sentinel"):
             v = F.when(~present, F.lit("")).otherwise(raw)
             if f.kind == "text_null_sentinel":
@@ -230,27 +283,20 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
             if f.key == "squareFootage":
                 blank = raw.isNull() | (F.trim(raw) == "")
                 num = F.when(sparse_area & present & blank, F.lit(0.0)).otherwise(num)
-                null_bad = present & raw.isNull() & ~sparse_area
-            else:
-                null_bad = present & raw.isNull()
-            bad_num = present & raw.isNotNull() & num.isNull()
             value = F.when(~present, F.lit(0.0)).otherwise(num)
             if f.kind == "long":
                 value = truncate_toward_zero(value).try_cast("bigint")
             elif sale and f.key in ("bathrooms", "price"):
                 value = truncate_toward_zero(value)
             cols[f.column] = value
-            reasons.append(F.when(null_bad, _reason(f.key, "null")).when(bad_num, _reason(f.key, "not numeric")))
         elif f.kind == "date":
             text = F.when(~present, F.lit("")).otherwise(raw)
             blank = text.isNull() | (text == NULL_SENTINEL) | (text == "")
             ts = text.try_cast("timestamp_ntz")
             cols[f.column] = F.when(blank, F.lit(None).cast("timestamp_ntz")).otherwise(ts)
-            reasons.append(F.when(~blank & ts.isNull(), _reason(f.key, "bad date")))
         elif f.kind == "object":
             null_obj = present & raw.isNull()
             sub = F.col(f"_o_{f.key}")
-            reasons_obj = F.when(null_obj, _reason(f.key, "null object"))
             if f.key == "hoa":
                 fee_present = _present(sub, "fee")
                 fee_raw = sub["fee"]
@@ -258,22 +304,17 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
                 fee_val = F.when(null_obj, F.lit(None).cast("double")) \
                     .when(~present | ~fee_present, F.lit(0.0)).otherwise(fee)
                 cols["hoa_fee"] = truncate_toward_zero(fee_val) if sale else fee_val
-                reasons_obj = reasons_obj.when(present & fee_present & fee_raw.isNull(), _reason(f.key, "null")) \
-                    .when(present & fee_present & fee_raw.isNotNull() & fee.isNull(), _reason(f.key, "not numeric"))
             else:
                 for s in CONTACT_FIELDS:
                     if f.key == "listingAgent" or s != "website" or not sale:
                         v = F.when(null_obj, F.lit(None).cast("string")) \
                             .when(~present | ~_present(sub, s), F.lit("")).otherwise(sub[s])
                         cols[f"{f.column}_{s}"] = v
-            reasons.append(reasons_obj)
         elif f.kind == "history":
             text = F.when(~present, F.lit("{}")).when(raw.isNull(), F.lit("null")).otherwise(raw)
             cols["history"] = text
-    reason = F.coalesce(*reasons)
+    reason = rejection_reason(m, F.col("_o_hoa"), sparse_area)
     out = withm.select(*docs.columns, *[c.alias(n) for n, c in cols.items()],
                        fingerprint(m, F.col("_o_listingAgent"), hash_agent).alias("hash_value"),
                        reason.alias("reason"))
-    if python_history:
-        out = out.withColumn("history", python_json_text(F.col("history")))
     return out.withColumn("accepted", F.col("reason").isNull())

@@ -44,10 +44,10 @@ def _write(df: DataFrame, out: str, part: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(out, part, batch_id))
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
+def page_facts_of(pages: DataFrame, flat: DataFrame) -> DataFrame:
     """Per page: usable or not, documents, rejected documents, error status, fetch time."""
     classified = D.classify_pages(pages)
-    rejected = (flattened(pages).where(~F.col("accepted")).groupBy("page_id")
+    rejected = (flat.where(~F.col("accepted")).groupBy("page_id")
                 .agg(F.count(F.lit(1)).alias("rejected")))
     usable = F.col("outcome").isin("data", "exhausted")
     return (classified.join(rejected, "page_id", "left")
@@ -57,26 +57,34 @@ def page_facts(pages: DataFrame) -> DataFrame:
                     (F.col("http_status") != 200).alias("error")))
 
 
-def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Write a batch's page facts, accepted documents, quarantine and audit rows; return the pages."""
+ALL_PARTS = ("documents", "quarantine", "audit")
+
+
+def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
+                    parts: tuple[str, ...] = ALL_PARTS) -> None:
+    """Write a batch's page facts and the requested outputs (accepted documents,
+    quarantine, audit rows).  Page facts are written last: they also mark the
+    batch's pages as seen."""
     pages = _new_pages(spark, out, batch, batch_id).persist()
+    flat = flattened(pages).persist()
     try:
-        flat = flattened(pages)
-        _write(flat.where(F.col("accepted")).drop("doc", "_m", "_o_hoa", "_o_listingAgent", "_o_listingOffice"),
-               out, "documents", batch_id)
-        _write(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason", "doc"),
-               out, "quarantine", batch_id)
-        _write(audit_rows_of(D.classify_pages(pages), F.col("fetched_at")), out, "audit", batch_id)
-        _write(page_facts(pages), out, "pages", batch_id)
+        if "documents" in parts:
+            _write(flat.where(F.col("accepted")).drop("doc"), out, "documents", batch_id)
+        if "quarantine" in parts:
+            _write(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason",
+                                                         "doc"), out, "quarantine", batch_id)
+        if "audit" in parts:
+            _write(audit_rows_of(D.classify_pages(pages), F.col("fetched_at")), out, "audit", batch_id)
+        _write(page_facts_of(pages, flat), out, "pages", batch_id)
     finally:
+        flat.unpersist()
         pages.unpersist()
-    return pages
 
 
 def _stream_documents(spark: SparkSession, data_dir: str, out: str, after_batch=None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, parts: tuple[str, ...] = ALL_PARTS) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _document_batch(spark, out, batch, batch_id)
+        _document_batch(spark, out, batch, batch_id, parts)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -93,7 +101,7 @@ def _all_documents(spark: SparkSession, out: str, through: int | None = None) ->
 def stream_city_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per feed and city: pages, usable pages, documents, rejects, errors and latest fetch."""
     out = out_dir or new_work_dir(spark, "stream_city_activity")
-    _stream_documents(spark, data_dir, out)
+    _stream_documents(spark, data_dir, out, parts=())
     facts = read_batches(spark, out, "pages")
     if facts is None:
         facts = spark.createDataFrame([], "page_id bigint, feed string, city string, fetched_at timestamp_ntz, "
@@ -118,7 +126,7 @@ def price_drop_alerts_of(docs: DataFrame) -> DataFrame:
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price-drop alerts over the page stream, in fetch order."""
     out = out_dir or new_work_dir(spark, "stream_price_drop_alerts")
-    _stream_documents(spark, data_dir, out)
+    _stream_documents(spark, data_dir, out, parts=("documents",))
     docs = _all_documents(spark, out)
     if docs is None:
         return spark.createDataFrame([], "market string, id string, page_id bigint, position int, "
@@ -137,7 +145,7 @@ def first_states_of(docs: DataFrame) -> DataFrame:
 def stream_dedup_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct listing state of the page stream once, dropping re-sent unchanged documents."""
     out = out_dir or new_work_dir(spark, "stream_dedup_documents")
-    _stream_documents(spark, data_dir, out)
+    _stream_documents(spark, data_dir, out, parts=("documents",))
     docs = _all_documents(spark, out)
     if docs is None:
         return spark.createDataFrame([], "market string, id string, fingerprint string, page_id bigint, position int")
@@ -171,7 +179,8 @@ def page_ordered_state(initial: DataFrame, docs: DataFrame) -> DataFrame:
     changes = with_prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_value")))
     rent_final = latest_per_key(changes.drop("_h0", "_prev"), ["market", "id"], ["fetched_at", "page_id"])
 
-    written = sale_final.select(*RAW_COLUMNS).unionByName(rent_final.select(*RAW_COLUMNS))
+    written = sale_final.select(*RAW_COLUMNS).unionByName(rent_final.select(*RAW_COLUMNS)) \
+        .withColumn("history", D.python_json_text(F.col("history")))
     untouched = initial.join(written.select("market", "id"), ["market", "id"], "left_anti")
     return untouched.select(*RAW_COLUMNS).unionByName(written)
 
