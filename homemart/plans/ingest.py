@@ -83,7 +83,7 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change fingerprint of every document of usable pages."""
-    docs = D.parsed_documents(D.page_documents(D.classify_pages(read_table(spark, data_dir, "listing_pages"))))
+    docs = D.page_documents(D.classify_pages(read_table(spark, data_dir, "listing_pages")))
     m = F.col("_m")
     return docs.select("page_id", "position", F.when(D._present(m, "id"), m["id"]).alias("id"),
                        D.fingerprint(m, F.col("_o_listingAgent")).alias("fingerprint"))

@@ -27,11 +27,17 @@ SESSION_CONF = {
 
 
 def build_session(app_name: str = "homemart", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    mode runs every task inside the driver).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

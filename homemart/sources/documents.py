@@ -72,6 +72,9 @@ DOCUMENT_FIELDS: tuple[Field, ...] = (
     Field("history", "history", "history"),
 )
 
+# Nested objects of a document.
+NESTED_OBJECTS = ("hoa", "listingAgent", "listingOffice")
+
 # Sub-fields of the contact objects.
 CONTACT_FIELDS = ("name", "phone", "email", "website")
 
@@ -124,14 +127,23 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 def page_documents(classified: DataFrame) -> DataFrame:
     """One row per document of usable pages, with its 0-based position in the body.
 
-    The page's requested city is kept as ``request_city``; ``city`` is left
-    for the document's own value.
+    Each document is parsed once, inside the generator, into a map from key
+    to raw JSON text (``_m``) and maps of its three nested objects
+    (``_o_hoa``, ``_o_listingAgent``, ``_o_listingOffice``).  As generator
+    outputs they are plain columns, so filters on values derived from them
+    (such as acceptance) never re-parse the document.  The page's requested
+    city is kept as ``request_city``; ``city`` is left for the document's own
+    value.
     """
     usable = classified.where(F.col("outcome").isin("data", "exhausted"))
-    return usable.select(
-        "page_id", "feed", F.col("city").alias("request_city"), "page_offset", "fetched_at",
-        F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("position", "doc"),
-    ).withColumn("position", F.col("position").cast("int"))
+    docs = F.from_json(F.col("body"), "array<string>")
+    parsed = F.transform(docs, lambda d, i: F.struct(i.alias("position"), d.alias("doc"),
+                                                     F.from_json(d, _MAP).alias("_m")))
+    nested = F.transform(parsed, lambda x: F.struct(
+        x["position"].alias("position"), x["doc"].alias("doc"), x["_m"].alias("_m"),
+        *[F.from_json(x["_m"][k], _MAP).alias(f"_o_{k}") for k in NESTED_OBJECTS]))
+    return usable.select("page_id", "feed", F.col("city").alias("request_city"), "page_offset", "fetched_at",
+                         F.inline(nested))
 
 
 # ---------------------------------------------------------------- values
@@ -187,17 +199,6 @@ def fingerprint(m: Column, agent: Column | None, hash_agent: bool = True) -> Col
     return F.md5(F.concat_ws("|", *parts))
 
 
-def parsed_documents(docs: DataFrame) -> DataFrame:
-    """Adds the document map ``_m`` and the maps of its three nested objects.
-
-    Parsed in their own projections so that each document is parsed once
-    and the wide flattening projection stays small enough to compile.
-    """
-    withm = docs.withColumn("_m", F.from_json(F.col("doc"), _MAP))
-    return withm.select("*", *[F.from_json(F.col("_m")[k], _MAP).alias(f"_o_{k}")
-                              for k in ("hoa", "listingAgent", "listingOffice")])
-
-
 @pandas_udf(T.StringType())
 def python_json_text(texts: pd.Series) -> pd.Series:
     """Re-serialise JSON text the way Python's ``json.dumps`` writes it.
@@ -263,7 +264,7 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
     becomes 0 instead of rejecting the document.  Adds ``accepted`` and
     ``reason`` (the first failing field in document key order).
     """
-    withm = parsed_documents(docs)
+    withm = docs
     m = F.col("_m")
     cols: dict[str, Column] = {}
     sparse_area = F.col("feed").isin(*sparse_area_feeds) if sparse_area_feeds else F.lit(False)
@@ -314,7 +315,8 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
             text = F.when(~present, F.lit("{}")).when(raw.isNull(), F.lit("null")).otherwise(raw)
             cols["history"] = text
     reason = rejection_reason(m, F.col("_o_hoa"), sparse_area)
-    out = withm.select(*docs.columns, *[c.alias(n) for n, c in cols.items()],
+    kept = [c for c in docs.columns if c != "_m" and not c.startswith("_o_")]
+    out = withm.select(*kept, *[c.alias(n) for n, c in cols.items()],
                        fingerprint(m, F.col("_o_listingAgent"), hash_agent).alias("hash_value"),
                        reason.alias("reason"))
     return out.withColumn("accepted", F.col("reason").isNull())

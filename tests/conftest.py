@@ -20,7 +20,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("homemart-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("homemart-tests", master="local[4]", shuffle_partitions=4, driver_memory="6g")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
