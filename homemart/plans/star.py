@@ -73,9 +73,15 @@ def dimension_attributes(rows: DataFrame, market: str, keep: tuple[str, ...] = (
                        *keep)
 
 
+# Raw columns a dimension version is built from.
+DIM_SOURCE_COLUMNS = ["id", "latitude", "longitude", "ingestion_timestamp", "price", "hash_value", *ADDRESS_TEXTS,
+                      "county", "property_type", "bedrooms", "bathrooms", "square_footage", "lot_size",
+                      "year_built"]
+
+
 def dimension_events(raw: DataFrame, market: str, until: dt.datetime | None, now) -> DataFrame:
     """One merge's source: per id and location the newest row ingested before ``until``."""
-    rows = complete_rows(raw)
+    rows = complete_rows(raw).select(*DIM_SOURCE_COLUMNS)
     if until is not None:
         rows = rows.where(F.col("ingestion_timestamp") < F.lit(until).cast("timestamp_ntz"))
     latest = latest_per_key(rows, ["id", "latitude", "longitude"], ["ingestion_timestamp", "price", "hash_value"])
@@ -88,7 +94,7 @@ def daily_events(raw: DataFrame, market: str) -> DataFrame:
     Rows of a later day always have later ingestion times, so the day's
     newest row is the source a merge run at the end of that day would see.
     """
-    rows = complete_rows(raw).withColumn("_day", F.to_date("ingestion_timestamp"))
+    rows = complete_rows(raw).select(*DIM_SOURCE_COLUMNS).withColumn("_day", F.to_date("ingestion_timestamp"))
     latest = latest_per_key(rows, ["id", "latitude", "longitude", "_day"],
                             ["ingestion_timestamp", "price", "hash_value"])
     end_of_day = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
@@ -112,6 +118,22 @@ def load_dimension(spark: SparkSession, data_dir: str, market: str, out_dir: str
     return dim
 
 
+def dimension_through_runs(raw: DataFrame, market: str, runs=TWO_RUNS) -> DataFrame:
+    """The dimension after the given runs, computed in one pass (no intermediate table)."""
+    events = None
+    for until, now in runs:
+        e = dimension_events(raw, market, until, now)
+        events = e if events is None else events.unionByName(e)
+    return apply_versions(empty_dimension(raw.sparkSession), events)
+
+
+def versions_valid_at(dim: DataFrame, when) -> DataFrame:
+    """The versions that were current at time ``when``."""
+    t = _ts(when)
+    return dim.where((F.col("effective_start_date") <= t) & (F.col("effective_end_date") > t)) \
+        .withColumn("is_current", F.lit(True))
+
+
 def load_sale_property_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned sale property dimension after two loads from empty."""
     return load_dimension(spark, data_dir, FOR_SALE)
@@ -129,29 +151,32 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replay_dimension(spark: SparkSession, raw: DataFrame, market: str, out_dir: str,
-                     chunk_days: int = 366) -> DataFrame:
+                     chunk_days: int = 731) -> DataFrame:
     """Rebuild a dimension as if merged once at the end of every ingestion day, in day order.
 
     Days are applied in chunks of ``chunk_days``; each chunk's result is
     written under ``out_dir`` with a commit marker, so a restarted replay
     continues after the last completed chunk.
     """
-    events = daily_events(raw, market)
-    bounds = events.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
-    dim = empty_dimension(spark)
-    if bounds["lo"] is None:
+    events = daily_events(raw, market).persist()
+    try:
+        bounds = events.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+        dim = empty_dimension(spark)
+        if bounds["lo"] is None:
+            return dim
+        start, last = bounds["lo"], bounds["hi"]
+        while start <= last:
+            stop = start + dt.timedelta(days=chunk_days)
+            path = f"{out_dir}/through={stop:%Y-%m-%d}"
+            if not _path_exists(spark, f"{path}/_SUCCESS"):
+                chunk = events.where((F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
+                                     & (F.col("event_time") < F.lit(stop).cast("timestamp_ntz")))
+                apply_versions(dim, chunk).write.mode("overwrite").parquet(path)
+            dim = spark.read.parquet(path)
+            start = stop
         return dim
-    start, last = bounds["lo"], bounds["hi"]
-    while start <= last:
-        stop = start + dt.timedelta(days=chunk_days)
-        path = f"{out_dir}/through={stop:%Y-%m-%d}"
-        if not _path_exists(spark, f"{path}/_SUCCESS"):
-            chunk = events.where((F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
-                                 & (F.col("event_time") < F.lit(stop).cast("timestamp_ntz")))
-            apply_versions(dim, chunk).write.mode("overwrite").parquet(path)
-        dim = spark.read.parquet(path)
-        start = stop
-    return dim
+    finally:
+        events.unpersist()
 
 
 def scd2_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -202,7 +227,10 @@ def property_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_events(raw_both: DataFrame, until: dt.datetime | None) -> DataFrame:
     """One run's fact source: per id, market and location the latest sighting, with its county id."""
-    rows = raw_both.where(F.col("id").isNotNull() & (F.col("id") != ""))
+    rows = raw_both.where(F.col("id").isNotNull() & (F.col("id") != "")).select(
+        "id", "market", "latitude", "longitude", "price", "days_on_market", "status", "county", "listed_date",
+        "removed_date", "last_seen_date", "ingestion_timestamp", "mls_number", "listing_agent_name",
+        "listing_office_name")
     if until is not None:
         rows = rows.where(F.col("ingestion_timestamp") < F.lit(until).cast("timestamp_ntz"))
     latest = latest_per_key(rows, ["id", "market", "latitude", "longitude"],
@@ -238,22 +266,23 @@ def merge_fact(fact: DataFrame, mapped: DataFrame, now) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs=TWO_RUNS) -> DataFrame:
-    """Both dimensions, then the fact, for each run; returns the fact after the last run."""
+    """Both dimensions, then the fact, for each run; returns the fact after the last run.
+
+    Dimensions of all runs are computed in one pass per market and written;
+    each run's fact merge looks up the versions that were current at that
+    run's time.
+    """
     out = out_dir or new_work_dir(spark, "listing_fact")
     sale_raw, rent_raw = _raw(spark, data_dir, FOR_SALE), _raw(spark, data_dir, RENT)
     both = combine_markets(sale_raw, rent_raw)
-    dims = {FOR_SALE: empty_dimension(spark), RENT: empty_dimension(spark)}
+    for market, raw, name in ((FOR_SALE, sale_raw, "dim_sale"), (RENT, rent_raw, "dim_rent")):
+        dimension_through_runs(raw, market, runs).write.mode("overwrite").parquet(f"{out}/{name}")
+    dims = spark.read.parquet(f"{out}/dim_sale").unionByName(spark.read.parquet(f"{out}/dim_rent"))
     fact = spark.createDataFrame([], FACT_SCHEMA)
-    for i, (until, now) in enumerate(runs):
-        for market, raw in ((FOR_SALE, sale_raw), (RENT, rent_raw)):
-            path = f"{out}/run={i + 1}/dim_{'sale' if market == FOR_SALE else 'rent'}"
-            apply_versions(dims[market], dimension_events(raw, market, until, now)) \
-                .write.mode("overwrite").parquet(path)
-            dims[market] = spark.read.parquet(path)
-        mapped = map_fact_source(fact_events(both, until), dims[FOR_SALE].unionByName(dims[RENT]))
-        merge_fact(fact, mapped, now).write.mode("overwrite").parquet(f"{out}/run={i + 1}/fact")
-        fact = spark.read.parquet(f"{out}/run={i + 1}/fact")
-    return fact
+    for until, now in runs:
+        fact = merge_fact(fact, map_fact_source(fact_events(both, until), versions_valid_at(dims, now)), now)
+    fact.write.mode("overwrite").parquet(f"{out}/fact")
+    return spark.read.parquet(f"{out}/fact")
 
 
 def load_listing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,10 +292,9 @@ def load_listing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped fact source of one run over all rows, against the two-run dimensions."""
-    sale = load_dimension(spark, data_dir, FOR_SALE)
-    rent = load_dimension(spark, data_dir, RENT)
-    both = combine_markets(_raw(spark, data_dir, FOR_SALE), _raw(spark, data_dir, RENT))
-    mapped = map_fact_source(fact_events(both, None), sale.unionByName(rent))
+    sale_raw, rent_raw = _raw(spark, data_dir, FOR_SALE), _raw(spark, data_dir, RENT)
+    dims = dimension_through_runs(sale_raw, FOR_SALE).unionByName(dimension_through_runs(rent_raw, RENT))
+    mapped = map_fact_source(fact_events(combine_markets(sale_raw, rent_raw), None), dims)
     return mapped.select("id", "listing_type", "latitude", "longitude", "price", "days_on_market", "county_id",
                          "status", "last_seen_date", F.col("property_dim_id").isNotNull().alias("matched"),
                          "property_dim_id")
