@@ -58,9 +58,21 @@ def stage_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_mart_of(staged: DataFrame, incidents: DataFrame, offenses: DataFrame,
-                  offense_types: DataFrame, counties: DataFrame) -> DataFrame:
-    """One row per offense and county of the target counties."""
-    pairs = bounded_broadcast(staged.select("agency_id", "county_name").distinct())
+                  offense_types: DataFrame, counties: DataFrame, distinct_agencies: bool = True) -> DataFrame:
+    """One row per offense and county of the target counties.
+
+    Incidents join the distinct (agency, county) pairs of staged agencies,
+    ignoring the agency year; ``distinct_agencies=False`` joins every staged
+    agency-year row instead, so an agency listed for several years repeats
+    its offenses once per year.
+    """
+    if distinct_agencies:
+        pairs = staged.select("agency_id", "county_name").distinct()
+        once = ["incident_id", "offense_id", "county_name"]
+    else:
+        pairs = staged.select("agency_id", "county_name", "yearly_agency_id")
+        once = ["incident_id", "offense_id", "county_name", "yearly_agency_id"]
+    pairs = bounded_broadcast(pairs)
     inc = incidents.dropDuplicates(["incident_id"]).select(
         "incident_id", "agency_id", F.col("data_year").alias("year"))
     off = offenses.select("offense_id", "incident_id", "offense_code")
@@ -71,7 +83,7 @@ def crime_mart_of(staged: DataFrame, incidents: DataFrame, offenses: DataFrame,
     # offenses are shuffled once.
     return (inc.join(pairs, "agency_id")
             .join(off, "incident_id")
-            .dropDuplicates(["incident_id", "offense_id", "county_name"])
+            .dropDuplicates(once)
             .join(types, "offense_code")
             .join(cty, "county_name")
             .select(*MART_COLUMNS))

@@ -241,25 +241,40 @@ def fact_events(raw_both: DataFrame, until: dt.datetime | None) -> DataFrame:
                          "listing_agent_name", "listing_office_name")
 
 
-def map_fact_source(source: DataFrame, dims: DataFrame) -> DataFrame:
+def map_fact_source(source: DataFrame, dims: DataFrame, all_versions: bool = False) -> DataFrame:
     """Attach the current dimension version of the same market, id and location (or NULL).
 
     Dimensions hold at most one current version per market, id and location,
-    so the lookup never multiplies rows.
+    so the lookup never multiplies rows.  ``all_versions=True`` instead matches
+    every version of either market on id and location, the sale version
+    winning when both markets match; a listing then gets one row per matching
+    version.
+    """
+    if not all_versions:
+        cur = dims.where(F.col("is_current")).select(*DIM_KEY, "property_dim_id")
+        return source.join(cur, list(DIM_KEY), "left")
+    loc = ["id", "latitude", "longitude"]
+    sale = dims.where(F.col("listing_type") == FOR_SALE).select(*loc, F.col("property_dim_id").alias("_sale_key"))
+    rent = dims.where(F.col("listing_type") == RENT).select(*loc, F.col("property_dim_id").alias("_rent_key"))
+    return (source.join(sale, loc, "left").join(rent, loc, "left")
+            .withColumn("property_dim_id", F.coalesce("_sale_key", "_rent_key")).drop("_sale_key", "_rent_key"))
+
+
+def merge_fact(fact: DataFrame, mapped: DataFrame, now, null_safe: bool = True) -> DataFrame:
+    """Insert new fact keys and update rows whose compared columns changed.
+
+    Columns are compared null-safely, so a removal date appearing counts as a
+    change; ``null_safe=False`` uses plain inequality, under which a change
+    to or from NULL is not seen.
     """
-    cur = dims.where(F.col("is_current")).select(*DIM_KEY, "property_dim_id")
-    return source.join(cur, list(DIM_KEY), "left")
-
-
-def merge_fact(fact: DataFrame, mapped: DataFrame, now) -> DataFrame:
-    """Insert new fact keys and update rows whose compared columns changed (null-safe)."""
     src = mapped.withColumn("fact_id", state_key(list(FACT_KEY))).withColumn("ingestion_timestamp", _ts(now))
     s = src.select(*[F.col(c).alias(f"s_{c}") for c in FACT_COLUMNS])
     t = fact.select(*[F.col(c).alias(f"t_{c}") for c in FACT_COLUMNS])
     j = t.join(s, F.col("t_fact_id") == F.col("s_fact_id"), "full_outer")
     changed = F.lit(False)
     for c in FACT_COMPARED:
-        changed = changed | ~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}"))
+        t, src = F.col(f"t_{c}"), F.col(f"s_{c}")
+        changed = changed | (~t.eqNullSafe(src) if null_safe else F.coalesce(t != src, F.lit(False)))
     take_source = F.col("s_fact_id").isNotNull() & (F.col("t_fact_id").isNull() | changed)
     return j.select(*[F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
                       for c in FACT_COLUMNS])

@@ -110,3 +110,44 @@ def test_fact_merge_updates_changed_rows_null_safely(spark):
     new_key = spark.createDataFrame([("A", "RENT", 1.0, 2.0, 11.0, 2, "Active", 1, None, None, None, "m", "a", "o",
                                       "d1")], schema)
     assert merge_fact(fact, new_key, later).count() == 2
+
+
+def test_fact_merge_as_written_misses_changes_from_null(spark):
+    schema = ("id string, listing_type string, latitude double, longitude double, price double, "
+              "days_on_market bigint, status string, county_id int, listed_date timestamp_ntz, "
+              "removed_date timestamp_ntz, last_seen_date timestamp_ntz, mls_number string, "
+              "listing_agent_name string, listing_office_name string, property_dim_id string")
+    row = ("A", "RENT", 1.0, 2.0, 10.0, 1, "Active", 1, None, None, None, "m", "a", "o", "d1")
+    fact = merge_fact(spark.createDataFrame([], FACT_SCHEMA), spark.createDataFrame([row], schema), NOW)
+    fact = spark.createDataFrame(fact.collect(), fact.schema)
+    removed = spark.createDataFrame([row[:9] + (NOW,) + row[10:]], schema)
+    later = NOW + dt.timedelta(days=1)
+    rows = merge_fact(fact, removed, later, null_safe=False).collect()
+    assert [(r["removed_date"], r["ingestion_timestamp"]) for r in rows] == [(None, NOW)]
+
+
+def test_mart_as_written_repeats_offenses_per_agency_year(spark):
+    from homemart.plans.crime import crime_mart_of
+
+    staged = spark.createDataFrame([(1, 10, 2020, "DALLAS"), (2, 10, 2021, "DALLAS")],
+                                   "yearly_agency_id bigint, agency_id bigint, data_year int, county_name string")
+    incidents = spark.createDataFrame([(100, 10, 2021)], "incident_id bigint, agency_id bigint, data_year int")
+    offenses = spark.createDataFrame([(1000, 100, "13A"), (1001, 100, "13B"), (1001, 100, "13B")],
+                                     "offense_id bigint, incident_id bigint, offense_code string")
+    types = spark.createDataFrame([("13A", "Assault", "Assault Offenses"), ("13B", "Simple", "Assault Offenses")],
+                                  "offense_code string, offense_name string, offense_category_name string")
+    counties = spark.createDataFrame([(1, "DALLAS")], "county_id int, county_name string")
+    assert crime_mart_of(staged, incidents, offenses, types, counties).count() == 2
+    assert crime_mart_of(staged, incidents, offenses, types, counties, distinct_agencies=False).count() == 4
+
+
+def test_fact_lookup_as_written_matches_every_version(spark):
+    from homemart.plans.star import map_fact_source
+
+    events = _events(spark, [("K1", 33.0, -96.0, 100.0, dt.datetime(2024, 1, 1)),
+                             ("K1", 33.0, -96.0, 110.0, dt.datetime(2024, 1, 2))])
+    dims = apply_versions(empty_dimension(spark), events)
+    source = spark.createDataFrame([("K1", "FOR SALE", 33.0, -96.0)],
+                                   "id string, listing_type string, latitude double, longitude double")
+    assert map_fact_source(source, dims).count() == 1
+    assert map_fact_source(source, dims, all_versions=True).count() == 2
