@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.dedup import latest_per_key
@@ -43,16 +43,28 @@ def _ts(value: dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
 
 
-def flattened(pages: DataFrame, hash_agent: bool = True) -> DataFrame:
-    """Every document of usable pages of all four feeds, typed, with market and acceptance."""
+def flattened(pages: DataFrame, hash_agent: bool = True, on_error: str = "document") -> DataFrame:
+    """Every document of usable pages of all four feeds, typed, with market and acceptance.
+
+    ``on_error="page"`` rejects every document of a page that has a rejected
+    document (reason ``page:<first reason>``), the all-or-nothing loading of
+    a page; by default only the failing document is rejected.
+    """
     docs = D.page_documents(D.classify_pages(pages))
     sale = D.flatten_documents(docs.where(F.col("feed").isin(*D.SALE_FEEDS)), sale=True, hash_agent=hash_agent)
     rent = D.flatten_documents(docs.where(F.col("feed").isin(*D.RENT_FEEDS)), sale=False,
                                sparse_area_feeds=SPARSE_AREA_FEEDS, hash_agent=hash_agent)
     sale = sale.withColumn("bathrooms", F.col("bathrooms").cast("double")) \
         .withColumn("listing_office_website", F.lit(None).cast("string"))
-    both = sale.unionByName(rent)
-    return both.withColumn("market", D.market_of_feed(F.col("feed")))
+    both = sale.unionByName(rent).withColumn("market", D.market_of_feed(F.col("feed")))
+    if on_error == "page":
+        # A page holds at most one page size of documents, so this window is bounded.
+        first = F.min(F.when(F.col("reason").isNotNull(), F.struct("position", "reason"))).over(
+            Window.partitionBy("page_id"))
+        both = both.withColumn("reason", F.coalesce(
+            F.col("reason"), F.concat(F.lit("page:"), first["reason"]))) \
+            .withColumn("accepted", F.col("reason").isNull())
+    return both
 
 
 # ---------------------------------------------------------------- reports
@@ -140,13 +152,14 @@ def merge_rent(flat: DataFrame, target: DataFrame, now: dt.datetime | Column) ->
 
 
 def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit: DataFrame,
-               now: dt.datetime | Column, sale: bool, out: str) -> str:
+               now: dt.datetime | Column, sale: bool, out: str, hash_agent: bool = True,
+               on_error: str = "document") -> str:
     """One ingest run of one market: quarantine, audit rows and the new table under ``out``.
 
     The flattened documents feed three outputs, so they are persisted for
     the run (recomputed from the pages if an executor is lost).
     """
-    flat = flattened(pages).persist()
+    flat = flattened(pages, hash_agent=hash_agent, on_error=on_error).persist()
     try:
         (flat.where(~F.col("accepted"))
          .select("page_id", "position", "feed", "market", "id", "reason", "doc")
@@ -163,20 +176,26 @@ def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit:
 
 
 def ingest_sale_pages(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, hash_agent: bool = True,
+                      on_error: str = "document") -> DataFrame:
     """Load the sale feeds' landed pages into the raw sale table (upsert on id)."""
     pages = read_table(spark, data_dir, "listing_pages").where(F.col("feed").isin(*D.SALE_FEEDS))
     out = run_ingest(spark, pages, read_table(spark, data_dir, "sale_listings"),
                      read_table(spark, data_dir, "audit_log"), now, True,
-                     out_dir or new_work_dir(spark, "ingest_sale"))
+                     out_dir or new_work_dir(spark, "ingest_sale"), hash_agent, on_error)
     return spark.read.schema(SALE_LISTINGS).parquet(f"{out}/table")
 
 
 def ingest_rent_pages(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
-                      out_dir: str | None = None) -> DataFrame:
-    """Load the rent feeds' landed pages into the raw rent table (replace when the fingerprint changed)."""
+                      out_dir: str | None = None, hash_agent: bool = True,
+                      on_error: str = "document") -> DataFrame:
+    """Load the rent feeds' landed pages into the raw rent table (replace when the fingerprint changed).
+
+    ``hash_agent=False`` computes fingerprints without the agent name, the
+    form stored by earlier loads, so re-sent unchanged rentals are kept.
+    """
     pages = read_table(spark, data_dir, "listing_pages").where(F.col("feed").isin(*D.RENT_FEEDS))
     out = run_ingest(spark, pages, read_table(spark, data_dir, "rent_listings"),
                      read_table(spark, data_dir, "audit_log"), now, False,
-                     out_dir or new_work_dir(spark, "ingest_rent"))
+                     out_dir or new_work_dir(spark, "ingest_rent"), hash_agent, on_error)
     return spark.read.schema(RENT_LISTINGS).parquet(f"{out}/table")

@@ -214,12 +214,18 @@ def dim_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_violations(sale).unionByName(integrity_violations(rent))
 
 
-def property_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stable 64-hex key for every distinct property state of both raw tables."""
+def property_keys(spark: SparkSession, data_dir: str, plain_keys: bool = False) -> DataFrame:
+    """A stable 64-hex key for every distinct property state of both raw tables.
+
+    ``plain_keys=True`` hashes the values joined without separators and
+    without the market, the form under which (1, 12) and (11, 2) collide.
+    """
     raw = combine_markets(read_table(spark, data_dir, "sale_listings"), read_table(spark, data_dir, "rent_listings"))
     cols = ["market", "id", "listing_type", "latitude", "longitude", "property_type", "bedrooms", "bathrooms",
             "square_footage", "lot_size", "year_built", "price"]
     states = raw.select(*cols).distinct()
+    if plain_keys:
+        return states.withColumn("property_key", F.sha2(F.concat(*[F.col(c).cast("string") for c in cols[1:]]), 256))
     return states.withColumn("property_key", state_key(cols))
 
 

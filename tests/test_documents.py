@@ -112,3 +112,12 @@ def test_every_document_is_accepted_or_rejected(spark):
     flat = flattened(pages)
     assert flat.count() == usable_docs
     assert flat.where(F.col("accepted") == F.col("reason").isNotNull()).count() == 0
+
+
+def test_page_mode_rejects_the_whole_page(spark):
+    rows = [page(1, "sale_active", [doc(id="A"), doc(id="B", bedrooms=None), doc(id="C")], T0),
+            page(2, "sale_active", [doc(id="D")], T0)]
+    got = {(r["page_id"], r["position"]): (r["accepted"], r["reason"])
+           for r in flattened(pages_df(spark, rows), on_error="page").collect()}
+    assert got == {(1, 0): (False, "page:bedrooms:null"), (1, 1): (False, "bedrooms:null"),
+                   (1, 2): (False, "page:bedrooms:null"), (2, 0): (True, None)}

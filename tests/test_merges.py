@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from homemart.operators.merge import replace_if_changed, upsert
 from homemart.operators.scd2 import END_OF_TIME, apply_versions, empty_dimension
 from homemart.plans.ingest import flattened, merge_rent, merge_sale
-from homemart.plans.star import FACT_SCHEMA, dimension_attributes, merge_fact
+from homemart.plans.crime import crime_mart_of
+from homemart.plans.star import FACT_SCHEMA, dimension_attributes, map_fact_source, merge_fact
 
 NOW = dt.datetime(2025, 2, 1)
 
@@ -127,8 +128,6 @@ def test_fact_merge_as_written_misses_changes_from_null(spark):
 
 
 def test_mart_as_written_repeats_offenses_per_agency_year(spark):
-    from homemart.plans.crime import crime_mart_of
-
     staged = spark.createDataFrame([(1, 10, 2020, "DALLAS"), (2, 10, 2021, "DALLAS")],
                                    "yearly_agency_id bigint, agency_id bigint, data_year int, county_name string")
     incidents = spark.createDataFrame([(100, 10, 2021)], "incident_id bigint, agency_id bigint, data_year int")
@@ -142,8 +141,6 @@ def test_mart_as_written_repeats_offenses_per_agency_year(spark):
 
 
 def test_fact_lookup_as_written_matches_every_version(spark):
-    from homemart.plans.star import map_fact_source
-
     events = _events(spark, [("K1", 33.0, -96.0, 100.0, dt.datetime(2024, 1, 1)),
                              ("K1", 33.0, -96.0, 110.0, dt.datetime(2024, 1, 2))])
     dims = apply_versions(empty_dimension(spark), events)

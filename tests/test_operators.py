@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from homemart.functions.counties import county_id
 from homemart.operators.dedup import latest_per_key
 from homemart.operators.quantiles import exact_percentiles
+from homemart.operators.scd2 import state_key
 from homemart.plans import agents, audit, models, sketches, star
 from homemart.plans.listings import current_listings, normalise_city, raw_listings
 from homemart.sources.tables import read_table
@@ -161,3 +162,12 @@ def test_sale_model_beats_the_mean_on_held_out_rows(spark):
     sse = float(((pred["y"] - pred["yhat"]) ** 2).sum())
     sst = float(((pred["y"] - baseline) ** 2).sum())
     assert sse < 0.8 * sst
+
+
+def test_property_keys_separate_neighbouring_fields(spark):
+    keys = star.property_keys(spark, data_dir("sf0.001"))
+    assert keys.count() == keys.select("property_key").distinct().count()
+    assert keys.where(F.length("property_key") != 64).count() == 0
+    a = spark.createDataFrame([(1, 12), (11, 2)], "x bigint, y bigint")
+    assert a.select(state_key(["x", "y"])).distinct().count() == 2
+    assert a.select(F.sha2(F.concat(F.col("x").cast("string"), F.col("y").cast("string")), 256)).distinct().count() == 1
