@@ -17,7 +17,7 @@ fetch order with each page's fetch time as run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.dedup import latest_per_key
@@ -31,6 +31,14 @@ from homemart.streaming.runner import (batch_path, committed_batches, path_exist
 
 _MIXED = "<several stored fingerprints>"
 
+# Documents are stored partitioned by a hash bucket of (market, id), so a
+# batch re-reads only the buckets of the listings it touched.
+DOCUMENT_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("market", "id"), F.lit(DOCUMENT_BUCKETS)).cast("int")
+
 
 def _new_pages(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> DataFrame:
     pages = batch.dropDuplicates(["page_id"])
@@ -69,7 +77,8 @@ def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: i
     flat = flattened(pages).persist()
     try:
         if "documents" in parts:
-            _write(flat.where(F.col("accepted")).drop("doc"), out, "documents", batch_id)
+            (flat.where(F.col("accepted")).drop("doc").withColumn("bucket", _bucket())
+             .write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "documents", batch_id)))
         if "quarantine" in parts:
             _write(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason",
                                                          "doc"), out, "quarantine", batch_id)
@@ -198,8 +207,13 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         if not path_exists(spark, f"{batch_path(out, 'documents', batch_id)}/_SUCCESS"):
             _write(previous.select(*RAW_COLUMNS), out, "tables", batch_id)
             return
-        touched = spark.read.parquet(batch_path(out, "documents", batch_id)).select("market", "id").distinct()
-        docs = _all_documents(spark, out, through=batch_id).join(touched, ["market", "id"], "left_semi")
+        touched = spark.read.parquet(batch_path(out, "documents", batch_id)).select("market", "id", "bucket") \
+            .distinct()
+        # At most DOCUMENT_BUCKETS values: the buckets whose history must be read.
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        history = _all_documents(spark, out, through=batch_id).where(F.col("bucket").isin(buckets))
+        touched = touched.drop("bucket")
+        docs = history.join(touched, ["market", "id"], "left_semi")
         rows = page_ordered_state(initial.join(touched, ["market", "id"], "left_semi"), docs)
         kept = previous.join(touched, ["market", "id"], "left_anti")
         _write(kept.select(*RAW_COLUMNS).unionByName(rows.select(*RAW_COLUMNS)), out, "tables", batch_id)
