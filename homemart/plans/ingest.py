@@ -199,3 +199,34 @@ def ingest_rent_pages(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
                      read_table(spark, data_dir, "audit_log"), now, False,
                      out_dir or new_work_dir(spark, "ingest_rent"), hash_agent, on_error)
     return spark.read.schema(RENT_LISTINGS).parquet(f"{out}/table")
+
+
+def ingest_changes_of(flat: DataFrame, sale: DataFrame, rent: DataFrame) -> DataFrame:
+    """Per listing touched by the pages: what one ingest run does to it, with old and new price.
+
+    ``change`` is ``insert`` for a new id, ``update`` when the stored rows
+    are replaced (always for sale; for rent when a stored fingerprint
+    differs) and ``keep`` when a rental's fingerprint is unchanged.
+    """
+    chosen = chosen_documents(flat).select("market", "id", F.col("price").alias("new_price"),
+                                           F.col("hash_value").alias("new_hash"))
+    stored = (sale.select("id", "price", "hash_value", "ingestion_timestamp").withColumn("market", F.lit(D.FOR_SALE))
+              .unionByName(rent.select("id", "price", "hash_value", "ingestion_timestamp")
+                           .withColumn("market", F.lit(D.RENT))))
+    per_id = (stored.join(chosen.select("market", "id", "new_hash"), ["market", "id"], "left_semi")
+              .join(chosen.select("market", "id", "new_hash"), ["market", "id"])
+              .groupBy("market", "id")
+              .agg(F.max(F.struct("ingestion_timestamp", "price", "hash_value")).alias("_latest"),
+                   F.max((~F.col("hash_value").eqNullSafe(F.col("new_hash"))).cast("int")).alias("_differs")))
+    j = chosen.join(per_id, ["market", "id"], "left")
+    change = (F.when(F.col("_latest").isNull(), F.lit("insert"))
+              .when((F.col("market") == D.FOR_SALE) | (F.col("_differs") == 1), F.lit("update"))
+              .otherwise(F.lit("keep")))
+    return j.select("market", "id", change.alias("change"), F.col("_latest.price").alias("old_price"),
+                    "new_price", F.col("_latest.hash_value").alias("old_hash"), "new_hash")
+
+
+def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an ingest run of all landed pages would do to each listing it touches."""
+    return ingest_changes_of(flattened(read_table(spark, data_dir, "listing_pages")),
+                             read_table(spark, data_dir, "sale_listings"), read_table(spark, data_dir, "rent_listings"))

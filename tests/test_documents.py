@@ -9,7 +9,8 @@ from builders import doc, page, pages_df
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from homemart.plans.ingest import flattened
+from homemart.plans.ingest import (DEFAULT_RUN_TIME, flattened, ingest_changes, ingest_rent_pages,
+                                   ingest_sale_pages)
 from homemart.sources import documents as D
 from homemart.sources.tables import read_table
 
@@ -121,3 +122,14 @@ def test_page_mode_rejects_the_whole_page(spark):
            for r in flattened(pages_df(spark, rows), on_error="page").collect()}
     assert got == {(1, 0): (False, "page:bedrooms:null"), (1, 1): (False, "bedrooms:null"),
                    (1, 2): (False, "page:bedrooms:null"), (2, 0): (True, None)}
+
+
+def test_ingest_changes_agree_with_the_ingest_run(spark, tmp_path):
+    d = data_dir("sf0.01")
+    changes = {(r["market"], r["id"]): r["change"] for r in ingest_changes(spark, d).collect()}
+    written = set()
+    for market, job in (("FOR SALE", ingest_sale_pages), ("RENT", ingest_rent_pages)):
+        table = job(spark, d, out_dir=str(tmp_path / market.replace(" ", "_")))
+        written |= {(market, r["id"]) for r in table.where(F.col("ingestion_timestamp") == DEFAULT_RUN_TIME)
+                    .select("id").distinct().collect()}
+    assert {k for k, v in changes.items() if v in ("insert", "update")} == written
