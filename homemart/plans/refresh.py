@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homemart.operators.scd2 import apply_versions, empty_dimension
-from homemart.plans.ingest import DEFAULT_RUN_TIME, run_ingest
+from homemart.plans.ingest import DEFAULT_RUN_TIME, audit_rows_of, flattened, merge_rent, merge_sale
 from homemart.plans.listings import FOR_SALE, RENT, combine_markets
 from homemart.plans.star import FACT_SCHEMA, dimension_events, fact_events, map_fact_source, merge_fact
 from homemart.session import new_work_dir
@@ -27,12 +27,24 @@ def refresh_star(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_
     """Run one daily refresh; returns the folder holding every table it wrote."""
     out = out_dir or new_work_dir(spark, "daily_refresh")
     pages = read_table(spark, data_dir, "listing_pages")
-    run_ingest(spark, pages.where(F.col("feed").isin(*D.SALE_FEEDS)), read_table(spark, data_dir, "sale_listings"),
-               read_table(spark, data_dir, "audit_log"), now, True, f"{out}/sale")
-    run_ingest(spark, pages.where(F.col("feed").isin(*D.RENT_FEEDS)), read_table(spark, data_dir, "rent_listings"),
-               spark.read.parquet(f"{out}/sale/audit_log"), now, False, f"{out}/rent")
-    sale = spark.read.schema(SALE_LISTINGS).parquet(f"{out}/sale/table")
-    rent = spark.read.schema(RENT_LISTINGS).parquet(f"{out}/rent/table")
+    # All four feeds are flattened once; each market then merges its own documents.
+    flat = flattened(pages).persist()
+    try:
+        (flat.where(~F.col("accepted"))
+         .select("page_id", "position", "feed", "market", "id", "reason", "doc")
+         .write.mode("overwrite").parquet(f"{out}/quarantine"))
+        audit = read_table(spark, data_dir, "audit_log")
+        new_audit = audit_rows_of(D.classify_pages(pages), now).drop("page_id")
+        (audit.unionByName(new_audit.join(audit.select("ingestion_id"), "ingestion_id", "left_anti"))
+         .write.mode("overwrite").parquet(f"{out}/audit_log"))
+        merge_sale(flat.where(F.col("market") == D.FOR_SALE), read_table(spark, data_dir, "sale_listings"), now) \
+            .write.mode("overwrite").parquet(f"{out}/sale_listings")
+        merge_rent(flat.where(F.col("market") == D.RENT), read_table(spark, data_dir, "rent_listings"), now) \
+            .write.mode("overwrite").parquet(f"{out}/rent_listings")
+    finally:
+        flat.unpersist()
+    sale = spark.read.schema(SALE_LISTINGS).parquet(f"{out}/sale_listings")
+    rent = spark.read.schema(RENT_LISTINGS).parquet(f"{out}/rent_listings")
 
     dims = []
     for market, raw, name in ((FOR_SALE, sale, "dim_sale"), (RENT, rent, "dim_rent")):
@@ -48,9 +60,9 @@ def refresh_star(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_
 
 # Tables a refresh writes, relative to its output folder.
 REFRESH_TABLES = (
-    ("sale_listings", "sale/table"), ("rent_listings", "rent/table"), ("audit_log", "rent/audit_log"),
-    ("quarantine_sale", "sale/quarantine"), ("quarantine_rent", "rent/quarantine"),
-    ("dim_property_sale", "dim_sale"), ("dim_property_rent", "dim_rent"), ("fact_listings", "fact"),
+    ("sale_listings", "sale_listings"), ("rent_listings", "rent_listings"), ("audit_log", "audit_log"),
+    ("quarantine", "quarantine"), ("dim_property_sale", "dim_sale"), ("dim_property_rent", "dim_rent"),
+    ("fact_listings", "fact"),
 )
 
 
