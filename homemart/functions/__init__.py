@@ -1,0 +1 @@
+"""Column-level functions shared by the jobs."""

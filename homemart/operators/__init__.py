@@ -1,0 +1 @@
+"""Reusable DataFrame operators: dedup, percentiles, joins, merges, versioning, data tests."""

@@ -1,0 +1 @@
+"""The batch jobs, one module per subject, and their reference SQL."""

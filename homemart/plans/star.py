@@ -134,6 +134,24 @@ def versions_valid_at(dim: DataFrame, when) -> DataFrame:
         .withColumn("is_current", F.lit(True))
 
 
+# Default point in time of the as-of lookup: between the two loads.
+AS_OF = dt.datetime(2025, 1, 1)
+
+
+def dimension_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The property version of both markets that was valid at ``as_of``, per market, id and location.
+
+    Dimensions are built as by the two-run loads; a version is valid at a
+    time when it started at or before it and ended after it.
+    """
+    sale = dimension_through_runs(_raw(spark, data_dir, FOR_SALE), FOR_SALE)
+    rent = dimension_through_runs(_raw(spark, data_dir, RENT), RENT)
+    valid = versions_valid_at(sale.unionByName(rent), as_of)
+    return valid.select("listing_type", "id", "latitude", "longitude", "property_dim_id", "property_type",
+                        "bedrooms", "bathrooms", "square_footage", "price", "effective_start_date",
+                        "effective_end_date")
+
+
 def load_sale_property_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned sale property dimension after two loads from empty."""
     return load_dimension(spark, data_dir, FOR_SALE)

@@ -1,0 +1 @@
+"""Readers and parsers of stored tables and landed pages."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed pages and the audit log."""

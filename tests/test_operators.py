@@ -171,3 +171,15 @@ def test_property_keys_separate_neighbouring_fields(spark):
     a = spark.createDataFrame([(1, 12), (11, 2)], "x bigint, y bigint")
     assert a.select(state_key(["x", "y"])).distinct().count() == 2
     assert a.select(F.sha2(F.concat(F.col("x").cast("string"), F.col("y").cast("string")), 256)).distinct().count() == 1
+
+
+def test_as_of_lookup_gives_one_valid_version_per_property(spark):
+    d = data_dir("sf0.001")
+    got = star.dimension_as_of(spark, d)
+    key = ["listing_type", "id", "latitude", "longitude"]
+    assert got.count() == got.select(*key).distinct().count() > 0
+    full = star.dimension_through_runs(read_table(spark, d, "sale_listings"), "FOR SALE")
+    t = star.AS_OF
+    want = sorted(r["property_dim_id"] for r in full.collect()
+                  if r["effective_start_date"] <= t < r["effective_end_date"])
+    assert sorted(r["property_dim_id"] for r in got.where(F.col("listing_type") == "FOR SALE").collect()) == want
