@@ -50,7 +50,12 @@ def flattened(pages: DataFrame, hash_agent: bool = True, on_error: str = "docume
     document (reason ``page:<first reason>``), the all-or-nothing loading of
     a page; by default only the failing document is rejected.
     """
-    docs = D.page_documents(D.classify_pages(pages))
+    return flattened_classified(D.classify_pages(pages), hash_agent, on_error)
+
+
+def flattened_classified(classified: DataFrame, hash_agent: bool = True, on_error: str = "document") -> DataFrame:
+    """As ``flattened``, for pages already classified by ``classify_pages``."""
+    docs = D.page_documents(classified)
     sale = D.flatten_documents(docs.where(F.col("feed").isin(*D.SALE_FEEDS)), sale=True, hash_agent=hash_agent)
     rent = D.flatten_documents(docs.where(F.col("feed").isin(*D.RENT_FEEDS)), sale=False,
                                sparse_area_feeds=SPARSE_AREA_FEEDS, hash_agent=hash_agent)
@@ -159,12 +164,14 @@ def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit:
     The flattened documents feed three outputs, so they are persisted for
     the run (recomputed from the pages if an executor is lost).
     """
-    flat = flattened(pages, hash_agent=hash_agent, on_error=on_error).persist()
+    classified = D.classify_pages(pages)
+    summary = D.page_summary(classified).persist()
+    flat = flattened_classified(classified, hash_agent=hash_agent, on_error=on_error).persist()
     try:
         (flat.where(~F.col("accepted"))
          .select("page_id", "position", "feed", "market", "id", "reason", "doc")
          .write.mode("overwrite").parquet(f"{out}/quarantine"))
-        new_audit = audit_rows_of(D.classify_pages(pages), now).drop("page_id")
+        new_audit = audit_rows_of(summary, now).drop("page_id")
         # Audit rows of a replayed page carry the same id, so they are not added twice.
         (audit.unionByName(new_audit.join(audit.select("ingestion_id"), "ingestion_id", "left_anti"))
          .write.mode("overwrite").parquet(f"{out}/audit_log"))
@@ -172,6 +179,7 @@ def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit:
         merged.write.mode("overwrite").parquet(f"{out}/table")
     finally:
         flat.unpersist()
+        summary.unpersist()
     return out
 
 

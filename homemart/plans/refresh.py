@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homemart.operators.scd2 import apply_versions, empty_dimension
-from homemart.plans.ingest import DEFAULT_RUN_TIME, audit_rows_of, flattened, merge_rent, merge_sale
+from homemart.plans.ingest import DEFAULT_RUN_TIME, audit_rows_of, flattened_classified, merge_rent, merge_sale
 from homemart.plans.listings import FOR_SALE, RENT, combine_markets
 from homemart.plans.star import FACT_SCHEMA, dimension_events, fact_events, map_fact_source, merge_fact
 from homemart.session import new_work_dir
@@ -28,13 +28,15 @@ def refresh_star(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_
     out = out_dir or new_work_dir(spark, "daily_refresh")
     pages = read_table(spark, data_dir, "listing_pages")
     # All four feeds are flattened once; each market then merges its own documents.
-    flat = flattened(pages).persist()
+    classified = D.classify_pages(pages)
+    summary = D.page_summary(classified).persist()
+    flat = flattened_classified(classified).persist()
     try:
         (flat.where(~F.col("accepted"))
          .select("page_id", "position", "feed", "market", "id", "reason", "doc")
          .write.mode("overwrite").parquet(f"{out}/quarantine"))
         audit = read_table(spark, data_dir, "audit_log")
-        new_audit = audit_rows_of(D.classify_pages(pages), now).drop("page_id")
+        new_audit = audit_rows_of(summary, now).drop("page_id")
         (audit.unionByName(new_audit.join(audit.select("ingestion_id"), "ingestion_id", "left_anti"))
          .write.mode("overwrite").parquet(f"{out}/audit_log"))
         merge_sale(flat.where(F.col("market") == D.FOR_SALE), read_table(spark, data_dir, "sale_listings"), now) \
@@ -43,6 +45,7 @@ def refresh_star(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_
             .write.mode("overwrite").parquet(f"{out}/rent_listings")
     finally:
         flat.unpersist()
+        summary.unpersist()
     sale = spark.read.schema(SALE_LISTINGS).parquet(f"{out}/sale_listings")
     rent = spark.read.schema(RENT_LISTINGS).parquet(f"{out}/rent_listings")
 

@@ -108,14 +108,15 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return kept.select(*pages.columns)
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
+def classify_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct page_id with its outcome and document count.
 
     data: status 200 and a non-empty JSON array; exhausted: 200 and ``[]``;
     malformed: 200 but not a JSON array (for example cut off mid-document);
-    error: any other status.
+    error: any other status.  ``distinct=False`` skips de-duplication for
+    pages already known to be distinct.
     """
-    p = distinct_pages(pages)
+    p = distinct_pages(pages) if distinct else pages
     arr = F.from_json(F.col("body"), "array<string>")
     ok = F.col("http_status") == 200
     outcome = (F.when(~ok, "error").when(arr.isNull(), "malformed")
@@ -124,6 +125,11 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         "documents", F.when(F.col("outcome").isin("data", "exhausted"), F.size(arr).cast("bigint")))
 
 
+def page_summary(classified: DataFrame) -> DataFrame:
+    """Classified pages without their bodies (only the first 1000 characters, for error text)."""
+    return classified.withColumn("body", F.substring("body", 1, 1000))
+
+
 def page_documents(classified: DataFrame) -> DataFrame:
     """One row per document of usable pages, with its 0-based position in the body.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.dedup import latest_per_key
-from homemart.plans.ingest import audit_rows_of, flattened
+from homemart.plans.ingest import audit_rows_of, flattened_classified
 from homemart.plans.listings import RAW_COLUMNS, combine_markets
 from homemart.session import new_work_dir
 from homemart.sources import documents as D
@@ -41,7 +41,7 @@ def _bucket() -> Column:
 
 
 def _new_pages(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    pages = batch.dropDuplicates(["page_id"])
+    pages = D.distinct_pages(batch)
     seen = read_batches(spark, out, "pages", before=batch_id)
     if seen is not None:
         pages = pages.join(seen.select("page_id"), "page_id", "left_anti")
@@ -52,9 +52,8 @@ def _write(df: DataFrame, out: str, part: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(out, part, batch_id))
 
 
-def page_facts_of(pages: DataFrame, flat: DataFrame) -> DataFrame:
+def page_facts_of(classified: DataFrame, flat: DataFrame) -> DataFrame:
     """Per page: usable or not, documents, rejected documents, error status, fetch time."""
-    classified = D.classify_pages(pages)
     rejected = (flat.where(~F.col("accepted")).groupBy("page_id")
                 .agg(F.count(F.lit(1)).alias("rejected")))
     usable = F.col("outcome").isin("data", "exhausted")
@@ -73,21 +72,23 @@ def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: i
     """Write a batch's page facts and the requested outputs (accepted documents,
     quarantine, audit rows).  Page facts are written last: they also mark the
     batch's pages as seen."""
-    pages = _new_pages(spark, out, batch, batch_id).persist()
-    flat = flattened(pages).persist()
+    classified = D.classify_pages(_new_pages(spark, out, batch, batch_id), distinct=False)
+    summary = D.page_summary(classified).persist()
+    flat = flattened_classified(classified).persist()
     try:
         if "documents" in parts:
             (flat.where(F.col("accepted")).drop("doc").withColumn("bucket", _bucket())
+             .repartition(DOCUMENT_BUCKETS, "bucket")
              .write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "documents", batch_id)))
         if "quarantine" in parts:
             _write(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason",
                                                          "doc"), out, "quarantine", batch_id)
         if "audit" in parts:
-            _write(audit_rows_of(D.classify_pages(pages), F.col("fetched_at")), out, "audit", batch_id)
-        _write(page_facts_of(pages, flat), out, "pages", batch_id)
+            _write(audit_rows_of(summary, F.col("fetched_at")), out, "audit", batch_id)
+        _write(page_facts_of(summary, flat), out, "pages", batch_id)
     finally:
         flat.unpersist()
-        pages.unpersist()
+        summary.unpersist()
 
 
 def _stream_documents(spark: SparkSession, data_dir: str, out: str, after_batch=None,
