@@ -66,4 +66,4 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
-    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only reference: {only_b}"
+    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only in the SQL result: {only_b}"
