@@ -218,3 +218,39 @@ SELECT d.county_id, d.county_name, d.spellings,
        EXISTS (SELECT 1 FROM counties c WHERE c.county_id = d.county_id AND c.county_name = d.county_name) AS in_source,
        coalesce(n.listings, 0) AS listings
 FROM dim d LEFT JOIN n USING (county_id)"""
+
+HISTORY_EVENTS_CTE = CURRENT_LISTINGS_CTE + """,
+entries AS (
+  SELECT market, id, k AS key, json_extract(history, '$."' || k || '"') AS ev
+  FROM ranked, unnest(json_keys(history)) AS t(k)
+  WHERE rn = 1 AND json_valid(history) AND json_type(history) = 'OBJECT'
+),
+history_events AS (
+  SELECT market, id, CAST(key AS DATE) AS event_date,
+         json_extract_string(ev, '$.event') AS event,
+         TRY_CAST(json_extract_string(ev, '$.price') AS DOUBLE) AS price,
+         json_extract_string(ev, '$.listingType') AS listing_type,
+         TRY_CAST(json_extract_string(ev, '$.listedDate') AS TIMESTAMP) AS listed_date,
+         TRY_CAST(json_extract_string(ev, '$.removedDate') AS TIMESTAMP) AS removed_date,
+         CAST(trunc(TRY_CAST(json_extract_string(ev, '$.daysOnMarket') AS DOUBLE)) AS BIGINT) AS days_on_market
+  FROM entries
+  WHERE regexp_matches(key, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(key AS DATE) IS NOT NULL
+)"""
+
+LISTING_HISTORY_EVENTS_SQL = "WITH " + HISTORY_EVENTS_CTE + " SELECT * FROM history_events"
+
+PRICE_CHANGES_SQL = "WITH " + HISTORY_EVENTS_CTE + """,
+p AS (SELECT market, id, event_date, price,
+             lag(price) OVER (PARTITION BY market, id ORDER BY event_date) AS old_price
+      FROM history_events WHERE price IS NOT NULL)
+SELECT market, id, event_date, old_price, price AS new_price,
+       CASE WHEN old_price <> 0 THEN (price - old_price) / old_price * 100 END AS change_pct
+FROM p WHERE old_price IS NOT NULL AND old_price <> price"""
+
+PRICE_DROP_LISTINGS_SQL = "WITH " + HISTORY_EVENTS_CTE + """,
+o AS (SELECT market, id, arg_min(price, event_date) AS original_price FROM history_events
+      WHERE price > 0 GROUP BY market, id)
+SELECT c.market, c.id, c.city, c.price, o.original_price, o.original_price - c.price AS drop,
+       (o.original_price - c.price) / o.original_price * 100 AS drop_pct
+FROM current_listings c JOIN o USING (market, id)
+WHERE c.status = 'Active' AND c.price > 0 AND c.price < o.original_price"""
