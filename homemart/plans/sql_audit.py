@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the audit-trail and page queries."""
 
+from homemart.plans.sql_listings import CURRENT_LISTINGS_CTE
+
 CURSOR_CTE = """a AS (SELECT DISTINCT * FROM audit_log),
 cursor AS (
   SELECT feed, city, CAST(coalesce(sum(record_count), 0) AS BIGINT) AS total_records,
@@ -10,14 +12,18 @@ cursor AS (
 
 RESUME_OFFSETS_SQL = "WITH " + CURSOR_CTE + " SELECT * FROM cursor"
 
-PLAN_NEXT_REQUESTS_SQL = "WITH " + CURSOR_CTE + """,
-cities AS (SELECT DISTINCT feed, city FROM listing_pages)
+PLAN_CTE = CURSOR_CTE + """,
+cities AS (SELECT DISTINCT feed, city FROM listing_pages),
+plan AS (
 SELECT c.feed, c.city,
        CASE WHEN coalesce(k.rows, 0) = 0 THEN 'FIRST' WHEN k.latest_count < 5 THEN 'SKIP' ELSE 'CONTINUE' END AS action,
        CASE WHEN coalesce(k.rows, 0) = 0 THEN 0 WHEN k.latest_count < 5 THEN NULL ELSE k.total_records END AS page_offset,
        CAST(coalesce(k.total_records, 0) AS BIGINT) AS total_records,
        CASE WHEN coalesce(k.rows, 0) > 0 THEN k.latest_count END AS latest_count
-FROM cities c LEFT JOIN cursor k ON c.feed = k.feed AND c.city = k.city"""
+FROM cities c LEFT JOIN cursor k ON c.feed = k.feed AND c.city = k.city
+)"""
+
+PLAN_NEXT_REQUESTS_SQL = "WITH " + PLAN_CTE + " SELECT * FROM plan"
 
 TOP_CITIES_BY_RECORDS_SQL = "WITH " + CURSOR_CTE + """,
 r AS (SELECT feed, city, total_records,
@@ -42,11 +48,43 @@ SELECT feed, date_trunc('hour', ingestion_timestamp) AS hour, count(*) AS attemp
        CAST(sum(record_count) AS BIGINT) AS records
 FROM a GROUP BY feed, date_trunc('hour', ingestion_timestamp)"""
 
-PAGE_OUTCOMES_SQL = """
-WITH p AS (SELECT DISTINCT * FROM listing_pages),
-j AS (SELECT *, json_valid(body) AND json_type(body) = 'ARRAY' AS is_array FROM p)
-SELECT page_id, feed, city, page_offset, http_status,
+OUTCOMES_CTE = """p AS (SELECT DISTINCT * FROM listing_pages),
+j AS (SELECT *, json_valid(body) AND json_type(body) = 'ARRAY' AS is_array FROM p),
+outcomes AS (
+SELECT page_id, feed, city, page_offset, http_status, body,
        CASE WHEN http_status <> 200 THEN 'error' WHEN NOT is_array THEN 'malformed'
             WHEN json_array_length(body) = 0 THEN 'exhausted' ELSE 'data' END AS outcome,
        CASE WHEN http_status = 200 AND is_array THEN CAST(json_array_length(body) AS BIGINT) END AS documents
-FROM j"""
+FROM j)"""
+
+PAGE_OUTCOMES_SQL = "WITH " + OUTCOMES_CTE + """
+SELECT page_id, feed, city, page_offset, http_status, outcome, documents FROM outcomes"""
+
+PAGE_AUDIT_ROWS_SQL = "WITH " + OUTCOMES_CTE + """,
+h AS (SELECT *, md5('page:' || CAST(page_id AS VARCHAR)) AS h FROM outcomes)
+SELECT page_id,
+       concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 4), substr(h, 21, 12))
+         AS ingestion_id,
+       'API' AS source, TIMESTAMP '2025-07-01 00:00:00' AS ingestion_timestamp,
+       CASE outcome WHEN 'data' THEN documents WHEN 'exhausted' THEN 0 END AS record_count,
+       CASE WHEN outcome = 'data' THEN 'Success' ELSE 'Failed' END AS status,
+       CASE outcome WHEN 'exhausted' THEN 'No Data available in this city'
+                    WHEN 'malformed' THEN 'Malformed response body: not a JSON array'
+                    WHEN 'error' THEN 'HTTP ' || CAST(http_status AS VARCHAR) || ': ' || coalesce(substr(body, 1, 1000), '')
+       END AS error_message,
+       city, feed
+FROM h"""
+
+PAGE_SLICE_SQL = "WITH " + PLAN_CTE + ", " + CURRENT_LISTINGS_CTE + """,
+scope AS (SELECT * FROM (VALUES ('sale_active', 'FOR SALE', 'Active'), ('sale_inactive', 'FOR SALE', 'Inactive'),
+                                ('rent_active', 'RENT', 'Active'), ('rent_inactive', 'RENT', 'Inactive'))
+          t(feed, market, status)),
+cand AS (
+  SELECT r.feed, r.city, r.page_offset, c.id,
+         row_number() OVER (PARTITION BY r.feed, r.city, r.page_offset ORDER BY c.id) AS n
+  FROM plan r JOIN scope s ON s.feed = r.feed
+  JOIN current_listings c ON c.market = s.market AND c.status = s.status AND c.city = upper(trim(r.city))
+  WHERE r.action IN ('FIRST', 'CONTINUE')
+)
+SELECT feed, city, page_offset, CAST(n - page_offset AS INTEGER) AS position, id
+FROM cand WHERE n > page_offset AND n <= page_offset + 500"""

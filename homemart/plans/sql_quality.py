@@ -1,5 +1,9 @@
 """Reference SQL (DuckDB dialect) for the data tests and quality reports."""
 
+from pyspark.sql import types as T
+
+from homemart.sources.tables import RENT_LISTINGS, SALE_LISTINGS
+
 UNIQUE_CHECK_SQL = """
 SELECT 'sale_listings.id' AS target, id AS value, count(*) AS occurrences FROM sale_listings
   WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
@@ -53,3 +57,23 @@ SELECT tbl AS "table", id, count(*) AS rows, count(DISTINCT r) AS distinct_rows,
        coalesce(arg_max(last_seen_date, (ingestion_timestamp, last_seen_date)) < max(last_seen_date), false)
          AS older_state_later
 FROM a WHERE id IS NOT NULL GROUP BY tbl, id HAVING count(*) > 1"""
+
+
+def _quality_rows(table: str, schema: T.StructType) -> str:
+    numeric = (T.LongType, T.IntegerType, T.DoubleType, T.DecimalType)
+    parts = []
+    for f in schema.fields:
+        c = f'"{f.name}"'
+        empties = f"count(*) FILTER (WHERE trim({c}) = '')" if isinstance(f.dataType, T.StringType) else "0"
+        negatives = f"count(*) FILTER (WHERE {c} < 0)" if isinstance(f.dataType, numeric) else "0"
+        parts.append(f"SELECT '{table}' AS \"table\", '{f.name}' AS \"column\", count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {empties} AS empties, "
+                     f"{negatives} AS negatives, 0 AS repeated FROM {table}")
+    parts.append(f"SELECT '{table}', '*', count(*), 0, 0, 0, count(*) - count(DISTINCT md5(CAST(t AS VARCHAR))) "
+                 f"FROM {table} t")
+    return "\nUNION ALL ".join(parts)
+
+
+# One row per column of both raw listing tables, plus a whole-row row per table.
+QUALITY_REPORT_SQL = _quality_rows("sale_listings", SALE_LISTINGS) + "\nUNION ALL " + \
+    _quality_rows("rent_listings", RENT_LISTINGS)
