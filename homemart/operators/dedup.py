@@ -28,8 +28,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
-
-
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows repeated under the same key (the rows are copies)."""
-    return df.dropDuplicates(list(keys))

@@ -55,7 +55,3 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: Column | str,
         lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
         cols.append((lo + (hi - lo) * frac).alias(name))
     return out.select(*cols)
-
-
-def exact_median(df: DataFrame, groups: Sequence[str], value: Column | str, name: str = "median") -> DataFrame:
-    return exact_percentiles(df, groups, value, {name: 0.5})

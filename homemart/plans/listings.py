@@ -32,14 +32,6 @@ RAW_COLUMNS = [
     "listing_office_website", "history", "hash_value", "ingestion_timestamp",
 ]
 
-CURRENT_COLUMNS = [
-    "market", "id", "city", "zip_code", "county_id", "county_name", "property_type", "bedrooms",
-    "bathrooms", "square_footage", "price", "status", "days_on_market", "listed_date",
-    "removed_date", "last_seen_date", "latitude", "longitude", "listing_agent_name",
-    "listing_office_name",
-]
-
-
 def combine_markets(sale: DataFrame, rent: DataFrame) -> DataFrame:
     """Both raw tables in one shape, tagged with their market; bathrooms as double."""
     sale = (sale.withColumn("market", F.lit(FOR_SALE))

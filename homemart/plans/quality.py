@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homemart.operators.checks import negative_rows, repeated_values
+from homemart.operators.checks import negative_rows, null_rows, repeated_values
 from homemart.sources.tables import read_table
 
 LISTING_TABLES = ("sale_listings", "rent_listings")
@@ -99,8 +99,7 @@ def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a NULL in each required column; one aggregation pass per table."""
     out = None
     for table, columns in NOT_NULL_TARGETS:
-        counts = read_table(spark, data_dir, table).agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        counts = null_rows(read_table(spark, data_dir, table), columns)
         cells = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("target"), F.col(c).alias("null_rows"))
                           for c in columns])
         part = counts.select(F.explode(cells).alias("r")).select("r.target", "r.null_rows")

@@ -15,7 +15,8 @@ from homemart.operators.quantiles import exact_percentiles
 from homemart.operators.scd2 import state_key
 from homemart.plans import agents, audit, models, sketches, star
 from homemart.plans.listings import current_listings, normalise_city, raw_listings
-from homemart.sources.tables import read_table
+from homemart.plans.economics import combine_economics
+from homemart.sources.tables import read_csv, read_table
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -183,3 +184,15 @@ def test_as_of_lookup_gives_one_valid_version_per_property(spark):
     want = sorted(r["property_dim_id"] for r in full.collect()
                   if r["effective_start_date"] <= t < r["effective_end_date"])
     assert sorted(r["property_dim_id"] for r in got.where(F.col("listing_type") == "FOR SALE").collect()) == want
+
+
+def test_finance_files_load_from_csv_with_their_schema(spark, tmp_path):
+    d = data_dir("odd")
+    files = {}
+    for name in ("fin_gdp", "fin_income", "fin_housing_cost"):
+        path = str(tmp_path / name)
+        read_table(spark, d, name).write.option("header", True).csv(path)
+        files[name] = read_csv(spark, path, name)
+        assert sorted(map(tuple, files[name].collect())) == sorted(map(tuple, read_table(spark, d, name).collect()))
+    combined = combine_economics(files, read_table(spark, d, "counties"))
+    assert combined.count() == combined.select("county_id", "year").distinct().count()
