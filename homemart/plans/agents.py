@@ -53,12 +53,17 @@ def agent_office_edges(current: DataFrame) -> DataFrame:
             .select(agent.alias("agent"), office.alias("office")).distinct())
 
 
-def connected_offices(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every agent with the smallest office name of its connected component."""
+def connected_offices(edges: DataFrame) -> DataFrame:
+    """Label every agent with the smallest office name of its connected component.
+
+    Labels only ever decrease and are drawn from a finite set, so the rounds
+    stop once a round changes no office label (at most the component's
+    diameter in rounds).
+    """
     checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint()
     office_label = edges.select("office").distinct().withColumn("label", F.col("office"))
-    for _ in range(max_rounds):
+    while True:
         new_agent = (edges.join(office_label, "office")
                      .groupBy("agent").agg(F.min("label").alias("label")))
         new_office = (edges.join(new_agent, "agent")
@@ -68,8 +73,6 @@ def connected_offices(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         office_label = new_office
         if changed == 0:
             break
-    else:
-        raise RuntimeError("agent-office components did not converge")
     return (edges.join(office_label, "office").groupBy("agent").agg(F.min("label").alias("network")))
 
 

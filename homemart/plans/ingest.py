@@ -121,7 +121,7 @@ def audit_rows_of(classified: DataFrame, now: dt.datetime | Column) -> DataFrame
     error = (F.when(o == "exhausted", F.lit(D.NO_DATA_MESSAGE))
              .when(o == "malformed", F.lit("Malformed response body: not a JSON array"))
              .when(o == "error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"), F.lit(": "),
-                                          F.coalesce(F.substring("body", 1, 1000), F.lit("")))))
+                                          F.coalesce(F.col("body"), F.lit("")))))
     return classified.select(
         "page_id", ingestion_id(F.col("page_id")).alias("ingestion_id"), F.lit("API").alias("source"),
         _ts(now).alias("ingestion_timestamp"), count.cast("bigint").alias("record_count"),

@@ -70,7 +70,7 @@ SELECT page_id,
        CASE WHEN outcome = 'data' THEN 'Success' ELSE 'Failed' END AS status,
        CASE outcome WHEN 'exhausted' THEN 'No Data available in this city'
                     WHEN 'malformed' THEN 'Malformed response body: not a JSON array'
-                    WHEN 'error' THEN 'HTTP ' || CAST(http_status AS VARCHAR) || ': ' || coalesce(substr(body, 1, 1000), '')
+                    WHEN 'error' THEN 'HTTP ' || CAST(http_status AS VARCHAR) || ': ' || coalesce(body, '')
        END AS error_message,
        city, feed
 FROM h"""

@@ -126,8 +126,12 @@ def classify_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def page_summary(classified: DataFrame) -> DataFrame:
-    """Classified pages without their bodies (only the first 1000 characters, for error text)."""
-    return classified.withColumn("body", F.substring("body", 1, 1000))
+    """Classified pages without the bodies of answered requests.
+
+    Only failed requests (status other than 200) keep their body, the error
+    text an audit row reports.
+    """
+    return classified.withColumn("body", F.when(F.col("http_status") != 200, F.col("body")))
 
 
 def page_documents(classified: DataFrame) -> DataFrame:
