@@ -5,11 +5,13 @@ The percentile of ``p`` in a group of ``n`` values sits at 0-based position
 neighbouring ranks (so the median of an even count is the mean of the two
 middle values).
 
-Rather than collecting each group's values into one buffer, values are
-first counted per (group, value) with a map-side combined aggregate; a
-running sum over those distinct values then gives every value's rank range.
-Work per group is bounded by its distinct values, and the window sort can
-spill, so a hot group does not have to fit in memory.
+Values are first counted per (group, value) with a map-side combined
+aggregate.  The counted rows are then range-partitioned on (group, value),
+so a group holding a large share of the data is spread over several
+partitions ("slices") instead of one task.  Each slice's total is a tiny
+table; a running sum over it gives every slice's starting rank, and a
+running sum inside each slice gives every value's rank range.  No task
+ever holds more than one slice.
 """
 
 from __future__ import annotations
@@ -19,24 +21,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homemart.operators.joins import join_null_safe
+
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: Column | str,
                       probs: Mapping[str, float], count_name: str | None = None,
-                      weight: str | None = None) -> DataFrame:
+                      weight: str | None = None, slices: int | None = None) -> DataFrame:
     """One row per group: ``groups``, optional count, and one column per probability.
 
     ``weight`` names a column holding how many times each input row occurs,
-    for input that has already been counted.
+    for input that has already been counted.  ``slices`` is the number of
+    range partitions (default: the session's shuffle partitions).
     """
+    groups = list(groups)
     v = F.col(value) if isinstance(value, str) else value
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     counted = (df.select(*groups, v.cast("double").alias("_v"), w.alias("_w"))
                .where(F.col("_v").isNotNull())
                .groupBy(*groups, "_v").agg(F.sum("_w").alias("_c")))
-    running = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = (counted.withColumn("_end", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(whole))
+    n_slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = counted.repartitionByRange(n_slices, *groups, "_v").withColumn("_slice", F.spark_partition_id())
+    totals = sliced.groupBy(*groups, "_slice").agg(F.sum("_c").alias("_in_slice"))
+    by_slice = Window.partitionBy(*groups).orderBy("_slice")
+    offsets = (totals
+               .withColumn("_before", F.coalesce(F.sum("_in_slice").over(
+                   by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_n", F.sum("_in_slice").over(Window.partitionBy(*groups)))
+               .drop("_in_slice"))
+    inside = Window.partitionBy(*groups, "_slice").orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (join_null_safe(sliced, offsets, [*groups, "_slice"])
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
               .withColumn("_start", F.col("_end") - F.col("_c")))
     aggs = [F.first("_n").alias("_n")]
     for name, p in probs.items():
