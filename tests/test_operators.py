@@ -202,7 +202,7 @@ def test_percentiles_of_a_hot_group_span_several_slices(spark):
     rng = random.Random(5)
     rows = [("hot", float(rng.randint(0, 5000))) for _ in range(3000)] + [("cold", float(i)) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"med": 0.5, "q9": 0.9}, slices=6).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"med": 0.5, "q9": 0.9}, slices=6, slice_above=0).collect()}
     for g in ("hot", "cold"):
         vals = np.array([v for k, v in rows if k == g])
         assert abs(got[g]["med"] - np.percentile(vals, 50)) < 1e-9
