@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.joins import join_null_safe
+from homemart.session import checkpoint_root
 
 # Distinct values a group may hold before its ranking is split over slices.
 SLICE_ABOVE = 2_000_000
@@ -45,6 +46,10 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: Column | str,
     counted = (df.select(*groups, v.cast("double").alias("_v"), w.alias("_w"))
                .where(F.col("_v").isNotNull())
                .groupBy(*groups, "_v").agg(F.sum("_w").alias("_c")))
+    # The counted table is written once (to the checkpoint folder) so the size
+    # check below and the ranking read it instead of recounting the input.
+    checkpoint_root(df.sparkSession)
+    counted = counted.checkpoint()
     largest = counted.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     ranked = _ranked_in_slices(counted, groups, slices) if largest > slice_above else _ranked(counted, groups)
     aggs = [F.first("_n").alias("_n")]
