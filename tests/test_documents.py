@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 
 from builders import doc, page, pages_df
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from homemart.plans.ingest import (DEFAULT_RUN_TIME, flattened, ingest_changes, ingest_rent_pages,
+from homemart.plans.ingest import (DEFAULT_RUN_TIME, audit_rows_of, flattened, ingest_changes, ingest_rent_pages,
                                    ingest_sale_pages)
 from homemart.sources import documents as D
 from homemart.sources.tables import read_table
@@ -133,3 +134,21 @@ def test_ingest_changes_agree_with_the_ingest_run(spark, tmp_path):
         written |= {(market, r["id"]) for r in table.where(F.col("ingestion_timestamp") == DEFAULT_RUN_TIME)
                     .select("id").distinct().collect()}
     assert {k for k, v in changes.items() if v in ("insert", "update")} == written
+
+
+def test_history_text_is_written_as_python_json(spark):
+    # Made-up history objects, one with a non-ASCII event name and a large price.
+    texts = ['{"2025-01-01":{"event":"Sale Listing","price":400000,"removedDate":null}}',
+             '{"2024-02-26":{"event":"Café Listing","price":1.25E7,"daysOnMarket":90}}', "{}", None]
+    got = [r["t"] for r in spark.createDataFrame([(t,) for t in texts], "h string")
+           .select(D.python_json_text(F.col("h")).alias("t")).collect()]
+    assert got == [json.dumps(json.loads(t)) if t is not None else None for t in texts]
+    assert got[1] == '{"2024-02-26": {"event": "Caf\\u00e9 Listing", "price": 12500000.0, "daysOnMarket": 90}}'
+
+
+def test_audit_ids_are_stable_per_page(spark):
+    rows = [page(1, "sale_active", [doc()], T0), page(2, "sale_active", [], T0)]
+    first = {r["page_id"]: r["ingestion_id"] for r in audit_rows_of(D.classify_pages(pages_df(spark, rows)), T0).collect()}
+    again = {r["page_id"]: r["ingestion_id"] for r in audit_rows_of(D.classify_pages(pages_df(spark, rows[::-1])),
+                                                                     T0).collect()}
+    assert first == again and first[1] != first[2] and all(len(v) == 36 for v in first.values())
