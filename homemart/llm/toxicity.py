@@ -150,18 +150,17 @@ def _lookup(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndar
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a ridge-damped logistic curve (Newton's method); classes weigh the same."""
+    """Slope and intercept of a ridge-damped logistic curve (Newton's method), at the classes' own shares."""
     share = (y.sum() + 1) / (len(y) + 2) if len(y) else 0.0
     if len(set(y.tolist())) < 2:
         return 0.0, float(np.log(share / (1 - share))) if len(y) else -50.0
     scale = max(float(np.abs(x).max()), 1e-9)
     a = np.stack([x / scale, np.ones_like(x)], axis=1)
-    weight = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum()) * len(y)
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ beta, -50, 50)))
-        h = (a * (weight * p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2)
-        beta = beta + np.linalg.solve(h, a.T @ (weight * (y - p)) - 1e-3 * beta)
+        h = (a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2)
+        beta = beta + np.linalg.solve(h, a.T @ (y - p) - 1e-3 * beta)
     return float(beta[0] / scale), float(beta[1])
 
 
