@@ -154,7 +154,7 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample_rows: int = 300) ->
     spark = docs.sparkSession
     shares = spark.createDataFrame([(lang, int(min(1.0, sample_rows / n) * (1 << 20))) for lang, n in sizes.items()],
                                    "lang string, share long")
-    sample = known.join(shares, "lang").where(
+    sample = known.join(F.broadcast(shares), "lang").where(  # one row per language
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.col("share")).drop("share")
     found = sorted(sample.groupBy("lang").applyInPandas(centroids, "lang string, accepted double, centroid binary")
                    .collect(), key=lambda row: (row["lang"], row["centroid"]))
