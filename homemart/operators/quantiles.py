@@ -6,13 +6,10 @@ neighbouring ranks (so the median of an even count is the mean of the two
 middle values).
 
 Values are first counted per (group, value) with a map-side combined
-aggregate, so work per group is bounded by its distinct values.  If the
-largest group has more distinct values than ``slice_above``, the counted
-rows are range-partitioned on (group, value), so a hot group is spread over
-several partitions ("slices") instead of one task: each slice's total is a
-tiny table, a running sum over it gives every slice's starting rank, and a
-running sum inside each slice gives every value's rank range.  Otherwise a
-running sum per group ranks the values directly.
+aggregate.  Each value then belongs to a slice, a fixed function of the value
+itself that keeps their order and is about 0.4 % wide.  The totals of the slices
+show which of them hold the wanted positions, and only those are ranked, each on
+its own.  So a group of any size is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -23,22 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.joins import join_null_safe
-from homemart.session import checkpoint_root
-
-# Distinct values a group may hold before its ranking is split over slices.
-SLICE_ABOVE = 2_000_000
+SLICES_PER_E_FOLD = 256
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: Column | str,
                       probs: Mapping[str, float], count_name: str | None = None,
-                      weight: str | None = None, slices: int | None = None,
-                      slice_above: int = SLICE_ABOVE) -> DataFrame:
+                      weight: str | None = None) -> DataFrame:
     """One row per group: ``groups``, optional count, and one column per probability.
 
     ``weight`` names a column holding how many times each input row occurs,
-    for input that has already been counted.  ``slices`` is the number of
-    range partitions when a group is split (default: the session's shuffle
-    partitions).
+    for input that has already been counted.
     """
     groups = list(groups)
     v = F.col(value) if isinstance(value, str) else value
@@ -46,12 +37,7 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: Column | str,
     counted = (df.select(*groups, v.cast("double").alias("_v"), w.alias("_w"))
                .where(F.col("_v").isNotNull())
                .groupBy(*groups, "_v").agg(F.sum("_w").alias("_c")))
-    # The counted table is written once (to the checkpoint folder) so the size
-    # check below and the ranking read it instead of recounting the input.
-    checkpoint_root(df.sparkSession)
-    counted = counted.checkpoint()
-    largest = counted.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    ranked = _ranked_in_slices(counted, groups, slices) if largest > slice_above else _ranked(counted, groups)
+    ranked = _ranked(counted, groups, [float(p) for p in probs.values()])
     aggs = [F.first("_n").alias("_n")]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)
@@ -71,27 +57,18 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: Column | str,
     return out.select(*cols)
 
 
-def _ranked(counted: DataFrame, groups: list[str]) -> DataFrame:
-    """Rank range of each (group, value) from one running sum per group."""
-    running = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (counted.withColumn("_end", F.sum("_c").over(running))
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))
-            .withColumn("_start", F.col("_end") - F.col("_c")))
-
-
-def _ranked_in_slices(counted: DataFrame, groups: list[str], slices: int | None) -> DataFrame:
-    """Rank range of each (group, value), computed per range-partitioned slice."""
-    n_slices = slices or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = counted.repartitionByRange(n_slices, *groups, "_v").withColumn("_slice", F.spark_partition_id())
-    totals = sliced.groupBy(*groups, "_slice").agg(F.sum("_c").alias("_in_slice"))
-    by_slice = Window.partitionBy(*groups).orderBy("_slice")
-    offsets = (totals
-               .withColumn("_before", F.coalesce(F.sum("_in_slice").over(
-                   by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_n", F.sum("_in_slice").over(Window.partitionBy(*groups)))
-               .drop("_in_slice"))
-    inside = Window.partitionBy(*groups, "_slice").orderBy("_v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (join_null_safe(sliced, offsets, [*groups, "_slice"])
+def _ranked(counted: DataFrame, groups: list[str], probs: list[float]) -> DataFrame:
+    """Rank range of each (group, value) in the slices that hold a wanted position."""
+    sliced = counted.withColumn("_slice", F.signum("_v") * F.floor(F.log1p(F.abs("_v")) * SLICES_PER_E_FOLD))
+    in_order = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (sliced.groupBy(*groups, "_slice").agg(F.sum("_c").alias("_in_slice"))
+              .withColumn("_before", F.coalesce(F.sum("_in_slice").over(in_order), F.lit(0)))
+              .withColumn("_n", F.sum("_in_slice").over(Window.partitionBy(*groups))))
+    wanted = F.lit(False)
+    for p in probs:
+        for position in (F.floor(F.lit(p) * (F.col("_n") - 1)), F.ceil(F.lit(p) * (F.col("_n") - 1))):
+            wanted = wanted | ((position >= F.col("_before")) & (position < F.col("_before") + F.col("_in_slice")))
+    inside = Window.partitionBy(*groups, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (join_null_safe(sliced, totals.where(wanted).drop("_in_slice"), [*groups, "_slice"])
             .withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
             .withColumn("_start", F.col("_end") - F.col("_c")))

@@ -73,16 +73,16 @@ def crime_mart_of(staged: DataFrame, incidents: DataFrame, offenses: DataFrame,
         pairs = staged.select("agency_id", "county_name", "yearly_agency_id")
         once = ["incident_id", "offense_id", "county_name", "yearly_agency_id"]
     pairs = bounded_broadcast(pairs)
-    inc = incidents.dropDuplicates(["incident_id"]).select(
-        "incident_id", "agency_id", F.col("data_year").alias("year"))
+    # Only incidents of the staged agencies are shuffled to drop repeated ones.
+    inc = (incidents.select("incident_id", "agency_id", F.col("data_year").alias("year")).join(pairs, "agency_id")
+           .dropDuplicates(["incident_id", *once[2:]]))
     off = offenses.select("offense_id", "incident_id", "offense_code")
     types = bounded_broadcast(offense_types.select("offense_code", "offense_name", "offense_category_name"))
     cty = bounded_broadcast(counties.select("county_name", "county_id"))
     # Repeated offense rows are copies of one incident's offense, so they are
     # dropped after the join, where rows are already partitioned by incident:
     # offenses are shuffled once.
-    return (inc.join(pairs, "agency_id")
-            .join(off, "incident_id")
+    return (inc.join(off, "incident_id")
             .dropDuplicates(once)
             .join(types, "offense_code")
             .join(cty, "county_name")

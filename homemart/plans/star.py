@@ -162,36 +162,43 @@ def load_rent_property_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dimension(spark, data_dir, RENT)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _applied_days(spark: SparkSession, out_dir: str) -> list[dt.datetime]:
+    """The days up to which a replay below ``out_dir`` has committed its result, in order."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(out_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    folders = [status.getPath() for status in files.listStatus(root)]
+    return sorted(dt.datetime.strptime(f.getName(), "through=%Y-%m-%d") for f in folders
+                  if f.getName().startswith("through=") and files.exists(hadoop.Path(f, "_SUCCESS")))
 
 
 def replay_dimension(spark: SparkSession, raw: DataFrame, market: str, out_dir: str,
                      chunk_days: int = 731) -> DataFrame:
     """Rebuild a dimension as if merged once at the end of every ingestion day, in day order.
 
-    Days are applied in chunks of ``chunk_days``; each chunk's result is
-    written under ``out_dir`` with a commit marker, so a restarted replay
-    continues after the last completed chunk.
+    Days are applied in chunks of ``chunk_days``.  Each chunk's result is written
+    under ``out_dir``, named after the last day it holds, so a restarted replay
+    goes on after the last completed day, also when new days have arrived.
     """
     events = daily_events(raw, market).persist()
     try:
-        bounds = events.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+        start, last = events.agg(F.min("event_time"), F.max("event_time")).first()
         dim = empty_dimension(spark)
-        if bounds["lo"] is None:
+        if last is None:
             return dim
-        start, last = bounds["lo"], bounds["hi"]
+        applied = _applied_days(spark, out_dir)
+        if applied:
+            dim = spark.read.parquet(f"{out_dir}/through={applied[-1]:%Y-%m-%d}")
+            start = applied[-1] + dt.timedelta(days=1)
         while start <= last:
-            stop = start + dt.timedelta(days=chunk_days)
-            path = f"{out_dir}/through={stop:%Y-%m-%d}"
-            if not _path_exists(spark, f"{path}/_SUCCESS"):
-                chunk = events.where((F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
-                                     & (F.col("event_time") < F.lit(stop).cast("timestamp_ntz")))
-                apply_versions(dim, chunk).write.mode("overwrite").parquet(path)
+            end = min(start + dt.timedelta(days=chunk_days - 1), last)
+            path = f"{out_dir}/through={end:%Y-%m-%d}"
+            chunk = events.where(F.col("event_time").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+            apply_versions(dim, chunk).write.mode("overwrite").parquet(path)
             dim = spark.read.parquet(path)
-            start = stop
+            start = end + dt.timedelta(days=1)
         return dim
     finally:
         events.unpersist()

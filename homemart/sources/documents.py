@@ -233,6 +233,11 @@ def python_json_text(texts: pd.Series) -> pd.Series:
 CHECKED_FIELDS = tuple((f.key, f.kind) for f in DOCUMENT_FIELDS if f.kind in ("id", "double", "long", "date", "object"))
 
 
+def _numeric(text: Column) -> Column:
+    """Whether a text is a decimal number; a cast alone would also take type suffixes such as ``12d``."""
+    return text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$") & text.try_cast("double").isNotNull()
+
+
 def rejection_reason(m: Column, hoa: Column, sparse_area: Column) -> Column:
     """The first failing field of a document as '<field>:<problem>', or NULL if it is valid.
 
@@ -252,13 +257,13 @@ def rejection_reason(m: Column, hoa: Column, sparse_area: Column) -> Column:
         fee = F.try_element_at(hoa, F.lit("fee"))
         return (F.when((t == "id") & (m.isNull() | ~present | raw.isNull() | (raw == "")), F.lit("id:missing id"))
                 .when(numeric & present & raw.isNull() & ~area_blank, F.concat(k, F.lit(":null")))
-                .when(numeric & present & raw.isNotNull() & raw.try_cast("double").isNull() & ~area_blank,
+                .when(numeric & present & raw.isNotNull() & ~_numeric(raw) & ~area_blank,
                       F.concat(k, F.lit(":not numeric")))
-                .when((t == "date") & present & raw.isNotNull() & ~raw.isin(NULL_SENTINEL, "")
+                .when((t == "date") & present & raw.isNotNull() & (raw != NULL_SENTINEL)
                       & raw.try_cast("timestamp_ntz").isNull(), F.concat(k, F.lit(":bad date")))
                 .when((t == "object") & present & raw.isNull(), F.concat(k, F.lit(":null object")))
                 .when((k == "hoa") & present & fee_present & fee.isNull(), F.lit("hoa:null"))
-                .when((k == "hoa") & present & fee_present & fee.try_cast("double").isNull(),
+                .when((k == "hoa") & present & fee_present & ~_numeric(fee),
                       F.lit("hoa:not numeric")))
 
     found = F.filter(F.transform(checks, problem), lambda x: x.isNotNull())

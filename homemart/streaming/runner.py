@@ -22,13 +22,14 @@ def read_landed_stream(spark: SparkSession, folder: str, table: str, schema: Str
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet files of ``table`` in ``folder``.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` (landed parts)
-    are picked up; other tables in the same folder are ignored.
+    ``<table>.parquet`` and ``<table>-*.parquet`` (landed parts) are picked up,
+    each a single file or a folder of part files; other tables in the same
+    folder are ignored.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}{{,-*}}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}{{,-*}}.parquet")
 
 
 def run_until_caught_up(stream: DataFrame, out_dir: str, handler: Callable[[DataFrame, int], None],

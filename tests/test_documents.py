@@ -152,3 +152,8 @@ def test_audit_ids_are_stable_per_page(spark):
     again = {r["page_id"]: r["ingestion_id"] for r in audit_rows_of(D.classify_pages(pages_df(spark, rows[::-1])),
                                                                      T0).collect()}
     assert first == again and first[1] != first[2] and all(len(v) == 36 for v in first.values())
+
+
+def test_numbers_and_dates_must_be_written_as_such(spark):
+    found = _flat(spark, "sale_active", [doc(id="A", price="12d"), doc(id="B", removedDate=""), doc(id="C", price="1.5e3")])
+    assert [found[i]["reason"] for i in range(3)] == ["price:not numeric", "removedDate:bad date", None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from conftest import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -198,12 +199,27 @@ def test_finance_files_load_from_csv_with_their_schema(spark, tmp_path):
     assert combined.count() == combined.select("county_id", "year").distinct().count()
 
 
-def test_percentiles_of_a_hot_group_span_several_slices(spark):
+def test_percentiles_of_a_hot_group(spark):
     rng = random.Random(5)
-    rows = [("hot", float(rng.randint(0, 5000))) for _ in range(3000)] + [("cold", float(i)) for i in range(7)]
+    rows = [("hot", rng.uniform(-1e9, 1e9)) for _ in range(40000)] + [("hot", 7.5)] * 20000
+    rows += [("cold", float(i)) for i in range(-3, 4)] + [(None, 0.25), (None, 0.5)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"med": 0.5, "q9": 0.9}, slices=6, slice_above=0).collect()}
-    for g in ("hot", "cold"):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q9": 0.9}).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for g in ("hot", "cold", None):
         vals = np.array([v for k, v in rows if k == g])
-        assert abs(got[g]["med"] - np.percentile(vals, 50)) < 1e-9
-        assert abs(got[g]["q9"] - np.percentile(vals, 90)) < 1e-9
+        for name, p in (("q1", 25), ("med", 50), ("q9", 90)):
+            assert got[g][name] == pytest.approx(np.percentile(vals, p), rel=1e-12)
+
+
+def test_replay_takes_up_days_that_arrive_later(spark, tmp_path):
+    raw = read_table(spark, data_dir("sf0.001"), "sale_listings")
+    some = raw.where("ingestion_timestamp < '2024-07-01'")
+    star.replay_dimension(spark, some, "FOR SALE", str(tmp_path / "grown"))
+    grown = star.replay_dimension(spark, raw, "FOR SALE", str(tmp_path / "grown"))
+    fresh = star.replay_dimension(spark, raw, "FOR SALE", str(tmp_path / "fresh"))
+    assert sorted(map(repr, grown.collect())) == sorted(map(repr, fresh.collect()))
+    assert some.count() < raw.count()

@@ -104,3 +104,14 @@ def test_stream_reports_do_not_depend_on_batches(spark, tmp_path):
     rent = activity[("rent_active", "Plano")]
     assert (rent["pages"], rent["usable_pages"], rent["documents"], rent["errors"]) == (3, 3, 5, 0)
     assert activity[("sale_inactive", "Plano")]["errors"] == 1
+
+
+def test_tables_of_part_files_stream_like_single_files(spark, tmp_path):
+    landed = pages_df(spark, [page(i, "sale_active", [doc(id=f"L{i}", price=100 + i)], _day(i)) for i in range(1, 7)])
+    landed.coalesce(1).write.parquet(str(tmp_path / "one" / "part"))
+    single = next((tmp_path / "one" / "part").glob("part-*.parquet"))
+    (tmp_path / "file").mkdir()
+    pq.write_table(pq.read_table(single), tmp_path / "file" / "listing_pages.parquet")
+    landed.repartition(3).write.parquet(str(tmp_path / "folder" / "listing_pages.parquet"))
+    results = [sorted(map(tuple, page_stream.stream_city_activity(spark, str(tmp_path / kind)).collect())) for kind in ("file", "folder")]
+    assert results[0] and results[0] == results[1]
