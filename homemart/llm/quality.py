@@ -88,7 +88,7 @@ def posteriors(patterns: list[str], counts: list[int], rounds: int = 100) -> np.
     ``FALSE_ALARMS`` of the good texts.  Without that bound the estimate could
     take the most common fault for a property of good texts.
     """
-    votes = np.array([[{"+": 1.0, "-": -1.0, "0": 0.0}[v] for v in p] for p in patterns]).reshape(len(patterns), -1)
+    votes = np.array([[{"+": 1.0, "-": -1.0, "0": 0.0}[v] for v in p] for p in patterns]).reshape(len(patterns), len(RULES))
     weight = np.asarray(counts, dtype=float)
     up, down = votes > 0, votes < 0
     start = (1 - FALSE_ALARMS, 0.7)

@@ -161,7 +161,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         p = 1 / (1 + np.exp(-np.clip(a @ beta, -50, 50)))
         h = (a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2)
         beta = beta + np.linalg.solve(h, a.T @ (y - p) - 1e-3 * beta)
-    return float(beta[0] / scale), float(beta[1])
+    return float(beta[0] / scale), min(float(beta[1]), -0.1)  # a text without evidence is not called toxic
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ToxicityModel:
