@@ -11,7 +11,6 @@ from homemart.session import new_work_dir
 BLANKS = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_ASCII_LOWER = str.maketrans(_UPPER, _LOWER)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -20,11 +19,6 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, _UPPER, _LOWER))
 
 
-def split_words(text: str | None) -> list[str]:
-    """The ASCII-blank separated words of a text with A-Z lower-cased."""
-    return ascii_words(text.translate(_ASCII_LOWER)) if text else []
-
-
 def ascii_words(text: str | None) -> list[str]:
     """The words between ASCII blanks; other Unicode blanks belong to words."""
     if not text:
