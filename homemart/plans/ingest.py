@@ -43,22 +43,22 @@ def _ts(value: dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
 
 
-def flattened(pages: DataFrame, hash_agent: bool = True, on_error: str = "document") -> DataFrame:
+def flattened(pages: DataFrame, on_error: str = "document") -> DataFrame:
     """Every document of usable pages of all four feeds, typed, with market and acceptance.
 
     ``on_error="page"`` rejects every document of a page that has a rejected
     document (reason ``page:<first reason>``), the all-or-nothing loading of
     a page; by default only the failing document is rejected.
     """
-    return flattened_classified(D.classify_pages(pages), hash_agent, on_error)
+    return flattened_classified(D.classify_pages(pages), on_error)
 
 
-def flattened_classified(classified: DataFrame, hash_agent: bool = True, on_error: str = "document") -> DataFrame:
+def flattened_classified(classified: DataFrame, on_error: str = "document") -> DataFrame:
     """As ``flattened``, for pages already classified by ``classify_pages``."""
     docs = D.page_documents(classified)
-    sale = D.flatten_documents(docs.where(F.col("feed").isin(*D.SALE_FEEDS)), sale=True, hash_agent=hash_agent)
+    sale = D.flatten_documents(docs.where(F.col("feed").isin(*D.SALE_FEEDS)), sale=True)
     rent = D.flatten_documents(docs.where(F.col("feed").isin(*D.RENT_FEEDS)), sale=False,
-                               sparse_area_feeds=SPARSE_AREA_FEEDS, hash_agent=hash_agent)
+                               sparse_area_feeds=SPARSE_AREA_FEEDS)
     sale = sale.withColumn("bathrooms", F.col("bathrooms").cast("double")) \
         .withColumn("listing_office_website", F.lit(None).cast("string"))
     both = sale.unionByName(rent).withColumn("market", D.market_of_feed(F.col("feed")))
@@ -85,7 +85,7 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     f = flattened(read_table(spark, data_dir, "listing_pages"))
     return f.select("page_id", "position", "market", "id", "city", "county", "price", "bathrooms", "hoa_fee",
                     "bedrooms", "square_footage", "status", "last_seen_date", "address_line2",
-                    D.python_json_text(F.col("history")).alias("history"), "accepted", "reason")
+                    D.spaced_json(F.col("history")).alias("history"), "accepted", "reason")
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = D.page_documents(D.classify_pages(read_table(spark, data_dir, "listing_pages")))
     m = F.col("_m")
     return docs.select("page_id", "position", F.when(D._present(m, "id"), m["id"]).alias("id"),
-                       D.fingerprint(m, F.col("_o_listingAgent")).alias("fingerprint"))
+                       D.fingerprint(m).alias("fingerprint"))
 
 
 def ingestion_id(page_id: Column) -> Column:
@@ -137,7 +137,7 @@ def page_audit_rows(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAU
 
 def chosen_documents(flat: DataFrame) -> DataFrame:
     """One accepted document per (market, id): latest last seen (NULLs last), then latest fetched."""
-    accepted = flat.where(F.col("accepted"))
+    accepted = flat.where(F.col("accepted")).drop("doc", "reason", "accepted")
     return latest_per_key(accepted, ["market", "id"], ["last_seen_date", "fetched_at", "page_id", "position"])
 
 
@@ -145,20 +145,19 @@ def merge_sale(flat: DataFrame, target: DataFrame, now: dt.datetime | Column) ->
     """Next sale table: each chosen document replaces all stored rows of its id."""
     chosen = chosen_documents(flat).withColumn("ingestion_timestamp", _ts(now)) \
         .withColumn("bathrooms", F.col("bathrooms").try_cast("bigint")) \
-        .withColumn("history", D.python_json_text(F.col("history")))
+        .withColumn("history", D.spaced_json(F.col("history")))
     return upsert(target.select(*SALE_COLUMNS), chosen.select(*SALE_COLUMNS), "id")
 
 
 def merge_rent(flat: DataFrame, target: DataFrame, now: dt.datetime | Column) -> DataFrame:
     """Next rent table: a chosen document replaces its id's rows only if the fingerprint changed."""
     chosen = chosen_documents(flat).withColumn("ingestion_timestamp", _ts(now)) \
-        .withColumn("history", D.python_json_text(F.col("history")))
+        .withColumn("history", D.spaced_json(F.col("history")))
     return replace_if_changed(target.select(*RENT_COLUMNS), chosen.select(*RENT_COLUMNS), "id", "hash_value")
 
 
 def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit: DataFrame,
-               now: dt.datetime | Column, sale: bool, out: str, hash_agent: bool = True,
-               on_error: str = "document") -> str:
+               now: dt.datetime | Column, sale: bool, out: str, on_error: str = "document") -> str:
     """One ingest run of one market: quarantine, audit rows and the new table under ``out``.
 
     The flattened documents feed three outputs, so they are persisted for
@@ -166,7 +165,7 @@ def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit:
     """
     classified = D.classify_pages(pages)
     summary = D.page_summary(classified).persist()
-    flat = flattened_classified(classified, hash_agent=hash_agent, on_error=on_error).persist()
+    flat = flattened_classified(classified, on_error=on_error).persist()
     try:
         (flat.where(~F.col("accepted"))
          .select("page_id", "position", "feed", "market", "id", "reason", "doc")
@@ -184,28 +183,22 @@ def run_ingest(spark: SparkSession, pages: DataFrame, target: DataFrame, audit:
 
 
 def ingest_sale_pages(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
-                      out_dir: str | None = None, hash_agent: bool = True,
-                      on_error: str = "document") -> DataFrame:
+                      out_dir: str | None = None, on_error: str = "document") -> DataFrame:
     """Load the sale feeds' landed pages into the raw sale table (upsert on id)."""
     pages = read_table(spark, data_dir, "listing_pages").where(F.col("feed").isin(*D.SALE_FEEDS))
     out = run_ingest(spark, pages, read_table(spark, data_dir, "sale_listings"),
                      read_table(spark, data_dir, "audit_log"), now, True,
-                     out_dir or new_work_dir(spark, "ingest_sale"), hash_agent, on_error)
+                     out_dir or new_work_dir(spark, "ingest_sale"), on_error)
     return spark.read.schema(SALE_LISTINGS).parquet(f"{out}/table")
 
 
 def ingest_rent_pages(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
-                      out_dir: str | None = None, hash_agent: bool = True,
-                      on_error: str = "document") -> DataFrame:
-    """Load the rent feeds' landed pages into the raw rent table (replace when the fingerprint changed).
-
-    ``hash_agent=False`` computes fingerprints without the agent name, the
-    form stored by earlier loads, so re-sent unchanged rentals are kept.
-    """
+                      out_dir: str | None = None, on_error: str = "document") -> DataFrame:
+    """Load the rent feeds' landed pages into the raw rent table (replace when the fingerprint changed)."""
     pages = read_table(spark, data_dir, "listing_pages").where(F.col("feed").isin(*D.RENT_FEEDS))
     out = run_ingest(spark, pages, read_table(spark, data_dir, "rent_listings"),
                      read_table(spark, data_dir, "audit_log"), now, False,
-                     out_dir or new_work_dir(spark, "ingest_rent"), hash_agent, on_error)
+                     out_dir or new_work_dir(spark, "ingest_rent"), on_error)
     return spark.read.schema(RENT_LISTINGS).parquet(f"{out}/table")
 
 

@@ -10,18 +10,17 @@ Missing and null are kept apart: each document is parsed into a map from
 key to the raw JSON text of its value, so a missing key (absent from the
 map) gets its default ('' for text, 0 for numbers, {} for history) while an
 explicit null stays NULL, or rejects the document where a value is required.
+
+Spark's JSON functions write numbers anew (2200.50 becomes 2200.5), so numbers
+are turned into marked texts before a body is parsed, and keep their spelling.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 SALE_FEEDS = ("sale_active", "sale_inactive")
 RENT_FEEDS = ("rent_active", "rent_inactive")
@@ -83,6 +82,19 @@ NULL_SENTINEL = "Null"
 
 _MAP = "map<string,string>"
 
+# Stands before the text of a number while a body is parsed (a private-use character).
+_NUMBER_MARK = "\ue000"
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _mark_numbers(body: Column) -> Column:
+    """Turn every number outside quoted text into a marked text."""
+    return F.regexp_replace(body, rf'\G((?:[^"0-9-]++|{_QUOTED})*+)(-?[0-9][0-9.eE+-]*+)', f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unmark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_NUMBER_MARK}([0-9.eE+-]++)"?', "$1")
+
 
 def market_of_feed(feed: Column) -> Column:
     return F.when(feed.isin(*SALE_FEEDS), F.lit(FOR_SALE)).when(feed.isin(*RENT_FEEDS), F.lit(RENT))
@@ -109,7 +121,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def classify_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
-    """One row per distinct page_id with its outcome and document count.
+    """One row per distinct page_id with its outcome, document count and document texts.
 
     data: status 200 and a non-empty JSON array; exhausted: 200 and ``[]``;
     malformed: 200 but not a JSON array (for example cut off mid-document);
@@ -117,12 +129,13 @@ def classify_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
     pages already known to be distinct.
     """
     p = distinct_pages(pages) if distinct else pages
-    arr = F.from_json(F.col("body"), "array<string>")
-    ok = F.col("http_status") == 200
-    outcome = (F.when(~ok, "error").when(arr.isNull(), "malformed")
-               .when(F.size(arr) == 0, "exhausted").otherwise("data"))
-    return p.withColumn("outcome", outcome).withColumn(
-        "documents", F.when(F.col("outcome").isin("data", "exhausted"), F.size(arr).cast("bigint")))
+    answered = F.col("http_status") == 200
+    texts = F.col("document_texts")
+    outcome = (F.when(~answered, "error").when(texts.isNull(), "malformed")
+               .when(F.size(texts) == 0, "exhausted").otherwise("data"))
+    return (p.withColumn("document_texts", F.when(answered, F.from_json(_mark_numbers(F.col("body")), "array<string>")))
+            .withColumn("outcome", outcome)
+            .withColumn("documents", F.when(texts.isNotNull(), F.size(texts).cast("bigint"))))
 
 
 def page_summary(classified: DataFrame) -> DataFrame:
@@ -131,7 +144,7 @@ def page_summary(classified: DataFrame) -> DataFrame:
     Only failed requests (status other than 200) keep their body, the error
     text an audit row reports.
     """
-    return classified.withColumn("body", F.when(F.col("http_status") != 200, F.col("body")))
+    return classified.drop("document_texts").withColumn("body", F.when(F.col("http_status") != 200, F.col("body")))
 
 
 def page_documents(classified: DataFrame) -> DataFrame:
@@ -141,19 +154,24 @@ def page_documents(classified: DataFrame) -> DataFrame:
     to raw JSON text (``_m``) and maps of its three nested objects
     (``_o_hoa``, ``_o_listingAgent``, ``_o_listingOffice``).  As generator
     outputs they are plain columns, so filters on values derived from them
-    (such as acceptance) never re-parse the document.  The page's requested
+    (such as acceptance) never re-parse the document.  Other pages have no
+    document texts; they leave one empty row each, dropped after the generator,
+    as a filter before it would parse the bodies a second time.  The page's requested
     city is kept as ``request_city``; ``city`` is left for the document's own
     value.
     """
-    usable = classified.where(F.col("outcome").isin("data", "exhausted"))
-    docs = F.from_json(F.col("body"), "array<string>")
-    parsed = F.transform(docs, lambda d, i: F.struct(i.alias("position"), d.alias("doc"),
-                                                     F.from_json(d, _MAP).alias("_m")))
+    def values(marked: Column) -> Column:
+        return F.transform_values(marked, lambda _, text: _unmark_numbers(text))
+
+    parsed = F.transform(F.col("document_texts"), lambda d, i: F.struct(
+        i.alias("position"), d.alias("doc"), F.from_json(d, _MAP).alias("_m")))
     nested = F.transform(parsed, lambda x: F.struct(
-        x["position"].alias("position"), x["doc"].alias("doc"), x["_m"].alias("_m"),
-        *[F.from_json(x["_m"][k], _MAP).alias(f"_o_{k}") for k in NESTED_OBJECTS]))
-    return usable.select("page_id", "feed", F.col("city").alias("request_city"), "page_offset", "fetched_at",
-                         F.inline(nested))
+        x["position"].alias("position"), x["doc"].alias("doc"), values(x["_m"]).alias("_m"),
+        *[values(F.from_json(x["_m"][k], _MAP)).alias(f"_o_{k}") for k in NESTED_OBJECTS]))
+    return (classified.select("page_id", "feed", F.col("city").alias("request_city"), "page_offset", "fetched_at",
+                              F.inline_outer(nested))
+            .where(F.col("position").isNotNull())
+            .withColumn("doc", _unmark_numbers(F.col("doc"))))
 
 
 # ---------------------------------------------------------------- values
@@ -167,64 +185,28 @@ def truncate_toward_zero(x: Column) -> Column:
     return x - x % 1
 
 
-def python_number_text(raw: Column) -> Column:
-    """Spell a JSON number the way Python prints the parsed value.
+def fingerprint(m: Column) -> Column:
+    """MD5 of agent name, status, price, days on market and last seen date, as sent.
 
-    Spark re-serialises floating-point tokens with Java's notation, which
-    switches to an exponent from 10^7 up (``1.25E7``) and below 10^-3, where
-    Python prints positional digits (``12500000.0``) down to 10^-4 and up
-    to 10^16.  Integers and other floats already agree; values outside
-    Python's positional range keep Java's spelling.
+    All five are read as top-level keys.  Feeds name the agent inside
+    ``listingAgent`` instead, so that part is normally empty, and a new agent alone
+    is no change of the listing.  A missing key gives an empty part, an explicit
+    null the text ``None``.
     """
-    sci = raw.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$")
-    x = raw.try_cast("double")
-    positional = (F.abs(x) >= 1e-4) & (F.abs(x) < 1e16)
-    digits = x.cast("decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
-    return F.when(sci & positional, trimmed).otherwise(raw)
+    def part(key: str) -> Column:
+        return F.when(~_present(m, key), F.lit("")).otherwise(F.coalesce(m[key], F.lit("None")))
 
+    keys = ("listing_agent_name", "status", "price", "daysOnMarket", "lastSeenDate")
+    return F.md5(F.concat_ws("|", *[part(k) for k in keys]))
 
-def python_text(m: Column, key: str, number: bool = False) -> Column:
-    """A value as Python's ``str`` shows it: '' when missing, 'None' when null."""
-    raw = m[key]
-    shown = python_number_text(raw) if number else raw
-    return (F.when(~_present(m, key), F.lit(""))
-            .when(raw.isNull(), F.lit("None"))
-            .otherwise(shown))
 
+def spaced_json(text: Column) -> Column:
+    """Compact JSON text with a blank after every colon and comma outside quoted text.
 
-def fingerprint(m: Column, agent: Column | None, hash_agent: bool = True) -> Column:
-    """MD5 of agent name, status, price, days on market and last seen date, as sent.
-
-    ``agent`` is the parsed listingAgent object (a map).  A missing or null
-    agent object gives an empty part.  ``hash_agent=False`` leaves the agent
-    part empty, reproducing fingerprints stored without it.
-    """
-    if hash_agent:
-        a = F.coalesce(python_text(agent, "name"), F.lit(""))
-    else:
-        a = F.lit("")
-    parts = [a, python_text(m, "status"), python_text(m, "price", number=True),
-             python_text(m, "daysOnMarket", number=True), python_text(m, "lastSeenDate")]
-    return F.md5(F.concat_ws("|", *parts))
-
-
-@pandas_udf(T.StringType())
-def python_json_text(texts: pd.Series) -> pd.Series:
-    """Re-serialise JSON text the way Python's ``json.dumps`` writes it.
-
-    Spark re-serialises parsed JSON compactly; the feeds send (and the raw
-    tables store) the history object with ``", "`` and ``": "`` separators.
-    Applied only to rows that are written or returned.
+    Parsing drops the blanks with which the feeds send objects and the raw tables
+    store them.
     """
-    def one(t):
-        if t is None:
-            return None
-        try:
-            return json.dumps(json.loads(t))
-        except ValueError:
-            return t
-    return texts.map(one)
+    return F.regexp_replace(text, rf'\G((?:[^":,]++|{_QUOTED})*+)([:,])', "$1$2 ")
 
 
 # ---------------------------------------------------------------- flatten
@@ -270,8 +252,7 @@ def rejection_reason(m: Column, hoa: Column, sparse_area: Column) -> Column:
     return F.try_element_at(found, F.lit(1))
 
 
-def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str, ...] = (),
-                      hash_agent: bool = True) -> DataFrame:
+def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str, ...] = ()) -> DataFrame:
     """Validate and type every document; keeps the input columns and adds the raw-table columns.
 
     ``sale`` truncates bathrooms, HOA fee and price toward zero and drops the
@@ -279,7 +260,6 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
     becomes 0 instead of rejecting the document.  Adds ``accepted`` and
     ``reason`` (the first failing field in document key order).
     """
-    withm = docs
     m = F.col("_m")
     cols: dict[str, Column] = {}
     sparse_area = F.col("feed").isin(*sparse_area_feeds) if sparse_area_feeds else F.lit(False)
@@ -331,7 +311,7 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
             cols["history"] = text
     reason = rejection_reason(m, F.col("_o_hoa"), sparse_area)
     kept = [c for c in docs.columns if c != "_m" and not c.startswith("_o_")]
-    out = withm.select(*kept, *[c.alias(n) for n, c in cols.items()],
-                       fingerprint(m, F.col("_o_listingAgent"), hash_agent).alias("hash_value"),
+    out = docs.select(*kept, *[c.alias(n) for n, c in cols.items()],
+                       fingerprint(m).alias("hash_value"),
                        reason.alias("reason"))
     return out.withColumn("accepted", F.col("reason").isNull())

@@ -190,7 +190,7 @@ def page_ordered_state(initial: DataFrame, docs: DataFrame) -> DataFrame:
     rent_final = latest_per_key(changes.drop("_h0", "_prev"), ["market", "id"], ["fetched_at", "page_id"])
 
     written = sale_final.select(*RAW_COLUMNS).unionByName(rent_final.select(*RAW_COLUMNS)) \
-        .withColumn("history", D.python_json_text(F.col("history")))
+        .withColumn("history", D.spaced_json(F.col("history")))
     untouched = initial.join(written.select("market", "id"), ["market", "id"], "left_anti")
     return untouched.select(*RAW_COLUMNS).unionByName(written)
 

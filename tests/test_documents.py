@@ -87,23 +87,24 @@ def _md5(text: str) -> str:
 
 def test_fingerprint_uses_values_as_sent(spark):
     docs = [doc(), doc(price=2200.0), doc(price=12500000.0), doc(status=None), doc(status=...),
-            doc(listingAgent=...), doc(listingAgent={"phone": "1"}), doc(listingAgent={"name": None})]
+            doc(listingAgent={"name": "Agent-2"}), doc(listing_agent_name="Agent-3"), doc(status="1.50, 2: -3")]
     got = _flat(spark, "rent_active", docs)
     tail = "|10|2025-01-11T08:30:00.250Z"
-    want = [
-        _md5("Agent-1|Active|400000" + tail), _md5("Agent-1|Active|2200.0" + tail),
-        _md5("Agent-1|Active|12500000.0" + tail), _md5("Agent-1|None|400000" + tail),
-        _md5("Agent-1||400000" + tail), _md5("|Active|400000" + tail), _md5("|Active|400000" + tail),
-        _md5("None|Active|400000" + tail),
-    ]
-    assert [got[i]["hash_value"] for i in range(len(docs))] == want
+    want = ["|Active|400000", "|Active|2200.0", "|Active|12500000.0", "|None|400000", "||400000", "|Active|400000",
+            "Agent-3|Active|400000", "|1.50, 2: -3|400000"]
+    assert [got[i]["hash_value"] for i in range(len(docs))] == [_md5(w + tail) for w in want]
 
 
-def test_number_spelling_matches_python(spark):
-    values = ["1.25E7", "9.9999999E7", "2200.0", "1.0E-4", "2200", "-1.5E7", "0.5"]
-    rows = spark.createDataFrame([(v,) for v in values], "raw string") \
-        .select(D.python_number_text(F.col("raw")).alias("py")).collect()
-    assert [r["py"] for r in rows] == [repr(float(v)) if "." in v or "E" in v else v for v in values]
+def test_numbers_keep_their_spelling(spark):
+    spellings = ["2200.50", "1.25E7", "-0.10", "7e2", "100000000000000000000.0"]
+    body = "[" + ", ".join('{"id": "A\\"1", "price": %s, "zipCode": %s, "history": {"2025-01-01": {"price": %s}}}' % (n, n, n)
+                           for n in spellings) + "]"
+    rows = flattened(pages_df(spark, [page(1, "rent_active", None, T0, body=body)])).orderBy("position").collect()
+    assert [r["hash_value"] for r in rows] == [_md5(f"||{n}||") for n in spellings]
+    assert [r["zip_code"] for r in rows] == spellings
+    assert [r["price"] for r in rows] == [float(n) for n in spellings]
+    assert [r["history"] for r in rows] == ['{"2025-01-01":{"price":%s}}' % n for n in spellings]
+    assert {r["id"] for r in rows} == {'A"1'} and json.loads(rows[0]["doc"])["price"] == 2200.5
 
 
 def test_every_document_is_accepted_or_rejected(spark):
@@ -136,14 +137,14 @@ def test_ingest_changes_agree_with_the_ingest_run(spark, tmp_path):
     assert {k for k, v in changes.items() if v in ("insert", "update")} == written
 
 
-def test_history_text_is_written_as_python_json(spark):
-    # Made-up history objects, one with a non-ASCII event name and a large price.
-    texts = ['{"2025-01-01":{"event":"Sale Listing","price":400000,"removedDate":null}}',
-             '{"2024-02-26":{"event":"Café Listing","price":1.25E7,"daysOnMarket":90}}', "{}", None]
-    got = [r["t"] for r in spark.createDataFrame([(t,) for t in texts], "h string")
-           .select(D.python_json_text(F.col("h")).alias("t")).collect()]
-    assert got == [json.dumps(json.loads(t)) if t is not None else None for t in texts]
-    assert got[1] == '{"2024-02-26": {"event": "Caf\\u00e9 Listing", "price": 12500000.0, "daysOnMarket": 90}}'
+def test_history_text_is_kept_as_sent(spark):
+    # Made-up history objects: non-ASCII text, marks inside quoted text, an escaped quote, numbers of any form.
+    texts = ['{"2025-01-01": {"event": "Sale Listing", "price": 400000, "removedDate": null}}',
+             '{"2024-02-26": {"event": "Café, \\"new\\": 1,2", "price": 12500000.50, "daysOnMarket": 90}}', "{}"]
+    body = "[" + ", ".join('{"id": "A", "history": %s}' % t for t in texts) + "]"
+    rows = flattened(pages_df(spark, [page(1, "rent_active", None, T0, body=body)])).orderBy("position") \
+        .select(D.spaced_json(F.col("history")).alias("t")).collect()
+    assert [r["t"] for r in rows] == texts
 
 
 def test_audit_ids_are_stable_per_page(spark):

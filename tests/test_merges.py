@@ -40,9 +40,11 @@ def test_rent_ignores_changes_outside_the_fingerprint(spark):
     same = merge_rent(bedrooms_only, table, later).collect()
     assert [(r["bedrooms"], r["ingestion_timestamp"]) for r in same] == [(3, NOW)]
     agent_changed = doc(listingAgent={"name": "Agent-2", "phone": "", "email": "", "website": ""})
-    changed = flattened(pages_df(spark, [page(3, "rent_active", [agent_changed], later)]))
+    same = merge_rent(flattened(pages_df(spark, [page(3, "rent_active", [agent_changed], later)])), table, later).collect()
+    assert [(r["listing_agent_name"], r["ingestion_timestamp"]) for r in same] == [("Agent-1", NOW)]
+    changed = flattened(pages_df(spark, [page(4, "rent_active", [doc(price=500000)], later)]))
     rows = merge_rent(changed, table, later).collect()
-    assert [(r["listing_agent_name"], r["ingestion_timestamp"]) for r in rows] == [("Agent-2", later)]
+    assert [(r["price"], r["ingestion_timestamp"]) for r in rows] == [(500000.0, later)]
 
 
 def test_sale_upsert_takes_latest_document_and_nulls(spark):

@@ -31,7 +31,7 @@ def _day(n):
 
 
 def _fp(price):
-    return hashlib.md5(f"Agent-1|Active|{price}|10|2025-01-11T08:30:00.250Z".encode()).hexdigest()
+    return hashlib.md5(f"|Active|{price}|10|2025-01-11T08:30:00.250Z".encode()).hexdigest()
 
 
 def _landing(folder):
