@@ -65,8 +65,8 @@ def apply_versions(dim: DataFrame, events: DataFrame, event_time: str = "event_t
     """Apply merges at every ``event_time`` of ``events`` to ``dim`` and return the new dimension.
 
     ``events`` has the dimension's attribute columns (without id, dates and
-    flag) plus ``event_time``: at most one row per key and time, each time
-    later than the key's current version start.
+    flag) plus ``event_time``: at most one row per key and time, no time
+    earlier than the key's current version start.
     """
     attrs = [c for c in DIM_COLUMNS if c not in ("property_dim_id", "effective_start_date",
                                                  "effective_end_date", "is_current")]
@@ -77,12 +77,13 @@ def apply_versions(dim: DataFrame, events: DataFrame, event_time: str = "event_t
         *attrs, F.lit(None).cast("string").alias("property_dim_id"), F.col(event_time).alias("_t"),
         F.lit(False).alias("_was_current"))
     both = current.unionByName(incoming)
-    order = Window.partitionBy(*key).orderBy("_t")
+    # A run repeated with the same time meets the version it opened; that one comes first.
+    order = Window.partitionBy(*key).orderBy("_t", F.desc("_was_current"))
     tracked_now = F.struct(*[F.col(c) for c in tracked])
     prev = F.lag(tracked_now).over(order)
     opens = F.col("_was_current") | prev.isNull() | ~prev.eqNullSafe(tracked_now)
     kept = both.withColumn("_opens", opens).where(F.col("_opens"))
-    nxt = F.lead("_t").over(Window.partitionBy(*key).orderBy("_t"))
+    nxt = F.lead("_t").over(order)
     versions = kept.withColumn("_next", nxt)
     new_id = state_key(["listing_type", "id", "latitude", "longitude", *tracked, "_t"])
     out = versions.select(

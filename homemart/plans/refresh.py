@@ -1,9 +1,9 @@
 """The daily run: ingest all four feeds, then merge both property
 dimensions, then the listing fact.
 
-Each step reads the previous step's written output, so no plan is run
-twice and lineage is cut between steps.  The previous run's dimensions and
-fact are read from ``state_dir`` when given (a first run starts empty).
+A run starts from the tables of the run before and writes all of them anew into
+its own folder, from which the next run can start.  Each step reads the previous
+step's written output, so no plan is run twice and lineage is cut between steps.
 """
 
 from __future__ import annotations
@@ -19,62 +19,74 @@ from homemart.plans.listings import FOR_SALE, RENT, combine_markets
 from homemart.plans.star import FACT_SCHEMA, dimension_events, fact_events, map_fact_source, merge_fact
 from homemart.session import new_work_dir
 from homemart.sources import documents as D
-from homemart.sources.tables import RENT_LISTINGS, SALE_LISTINGS, read_table
+from homemart.sources.tables import read_table, table_path
 
+# Tables a refresh writes into its folder.
+REFRESH_TABLES = ("sale_listings", "rent_listings", "audit_log", "quarantine", "dim_property_sale",
+                  "dim_property_rent", "fact_listings")
 
-def refresh_star(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
-                 state_dir: str | None = None, out_dir: str | None = None) -> str:
-    """Run one daily refresh; returns the folder holding every table it wrote."""
+
+def refresh_star(spark: SparkSession, pages: DataFrame, state_dir: str, now: dt.datetime, first_run: bool = False,
+                 out_dir: str | None = None) -> str:
+    """Run one daily refresh of ``pages``; returns the folder holding every table it wrote.
+
+    ``state_dir`` is the folder of the run before.  A first run takes only the raw
+    tables and the audit log from there and starts with an empty star schema.
+    """
     out = out_dir or new_work_dir(spark, "daily_refresh")
-    pages = read_table(spark, data_dir, "listing_pages")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(table_path(out, name))
+        return spark.read.schema(table.schema).parquet(table_path(out, name))
+
     # All four feeds are flattened once; each market then merges its own documents.
     classified = D.classify_pages(pages)
     summary = D.page_summary(classified).persist()
     flat = flattened_classified(classified).persist()
     try:
-        (flat.where(~F.col("accepted"))
-         .select("page_id", "position", "feed", "market", "id", "reason", "doc")
-         .write.mode("overwrite").parquet(f"{out}/quarantine"))
-        audit = read_table(spark, data_dir, "audit_log")
+        written(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason", "doc"),
+                "quarantine")
+        audit = read_table(spark, state_dir, "audit_log")
         new_audit = audit_rows_of(summary, now).drop("page_id")
-        (audit.unionByName(new_audit.join(audit.select("ingestion_id"), "ingestion_id", "left_anti"))
-         .write.mode("overwrite").parquet(f"{out}/audit_log"))
-        merge_sale(flat.where(F.col("market") == D.FOR_SALE), read_table(spark, data_dir, "sale_listings"), now) \
-            .write.mode("overwrite").parquet(f"{out}/sale_listings")
-        merge_rent(flat.where(F.col("market") == D.RENT), read_table(spark, data_dir, "rent_listings"), now) \
-            .write.mode("overwrite").parquet(f"{out}/rent_listings")
+        written(audit.unionByName(new_audit.join(audit.select("ingestion_id"), "ingestion_id", "left_anti")), "audit_log")
+        sale = written(merge_sale(flat.where(F.col("market") == D.FOR_SALE),
+                                  read_table(spark, state_dir, "sale_listings"), now), "sale_listings")
+        rent = written(merge_rent(flat.where(F.col("market") == D.RENT),
+                                  read_table(spark, state_dir, "rent_listings"), now), "rent_listings")
     finally:
         flat.unpersist()
         summary.unpersist()
-    sale = spark.read.schema(SALE_LISTINGS).parquet(f"{out}/sale_listings")
-    rent = spark.read.schema(RENT_LISTINGS).parquet(f"{out}/rent_listings")
 
     dims = []
-    for market, raw, name in ((FOR_SALE, sale, "dim_sale"), (RENT, rent, "dim_rent")):
-        prev = spark.read.parquet(f"{state_dir}/{name}") if state_dir else empty_dimension(spark)
-        apply_versions(prev, dimension_events(raw, market, None, now)).write.mode("overwrite").parquet(f"{out}/{name}")
-        dims.append(spark.read.parquet(f"{out}/{name}"))
+    for market, raw, name in ((FOR_SALE, sale, "dim_property_sale"), (RENT, rent, "dim_property_rent")):
+        previous = empty_dimension(spark) if first_run else spark.read.parquet(table_path(state_dir, name))
+        dims.append(written(apply_versions(previous, dimension_events(raw, market, None, now)), name))
 
-    fact = spark.read.parquet(f"{state_dir}/fact") if state_dir else spark.createDataFrame([], FACT_SCHEMA)
+    fact = spark.createDataFrame([], FACT_SCHEMA) if first_run else spark.read.parquet(table_path(state_dir, "fact_listings"))
     mapped = map_fact_source(fact_events(combine_markets(sale, rent), None), dims[0].unionByName(dims[1]))
-    merge_fact(fact, mapped, now).write.mode("overwrite").parquet(f"{out}/fact")
+    written(merge_fact(fact, mapped, now), "fact_listings")
     return out
 
 
-# Tables a refresh writes, relative to its output folder.
-REFRESH_TABLES = (
-    ("sale_listings", "sale_listings"), ("rent_listings", "rent_listings"), ("audit_log", "audit_log"),
-    ("quarantine", "quarantine"), ("dim_property_sale", "dim_sale"), ("dim_property_rent", "dim_rent"),
-    ("fact_listings", "fact"),
-)
-
-
 def daily_refresh(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Run the daily refresh from the given tables and report the rows of every table it wrote."""
-    out = refresh_star(spark, data_dir, now)
-    parts = [spark.read.parquet(f"{out}/{path}").agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table"), "rows") for name, path in REFRESH_TABLES]
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
+    out = refresh_star(spark, read_table(spark, data_dir, "listing_pages"), data_dir, now, first_run=True)
+    summary = None
+    for name in REFRESH_TABLES:
+        rows = (spark.read.parquet(table_path(out, name)).agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("table"), "rows"))
+        summary = rows if summary is None else summary.unionByName(rows)
     return summary.withColumn("folder", F.lit(out))
+
+
+def consecutive_refresh_runs(spark: SparkSession, data_dir: str, first: dt.datetime = dt.datetime(2024, 7, 1),
+                             second: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The listing fact after two daily runs, the second starting from all tables of the first.
+
+    The first run takes the pages fetched before it, the second the others.
+    """
+    pages = read_table(spark, data_dir, "listing_pages")
+    earlier = F.col("fetched_at") < F.lit(first).cast("timestamp_ntz")
+    state = refresh_star(spark, pages.where(earlier), data_dir, first, first_run=True)
+    state = refresh_star(spark, pages.where(~earlier), state, second)
+    return spark.read.parquet(table_path(state, "fact_listings"))

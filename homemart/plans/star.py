@@ -256,20 +256,44 @@ def property_keys(spark: SparkSession, data_dir: str, plain_keys: bool = False)
 
 # ---------------------------------------------------------------- fact
 
+FACT_SOURCE_COLUMNS = ("id", "market", "latitude", "longitude", "price", "days_on_market", "status", "county",
+                       "listed_date", "removed_date", "last_seen_date", "ingestion_timestamp", "mls_number",
+                       "listing_agent_name", "listing_office_name")
+FACT_SOURCE_ORDER = ("last_seen_date", "ingestion_timestamp", "price")
+
+
+def _fact_source_rows(raw_both: DataFrame) -> DataFrame:
+    return raw_both.where(F.col("id").isNotNull() & (F.col("id") != "")).select(*FACT_SOURCE_COLUMNS)
+
+
+def _fact_attributes(latest: DataFrame, *keep: str) -> DataFrame:
+    return latest.select("id", F.col("market").alias("listing_type"), "latitude", "longitude", "price",
+                         "days_on_market", "status", county_id(F.col("county")).alias("county_id"),
+                         "listed_date", "removed_date", "last_seen_date", "mls_number",
+                         "listing_agent_name", "listing_office_name", *keep)
+
+
 def fact_events(raw_both: DataFrame, until: dt.datetime | None) -> DataFrame:
     """One run's fact source: per id, market and location the latest sighting, with its county id."""
-    rows = raw_both.where(F.col("id").isNotNull() & (F.col("id") != "")).select(
-        "id", "market", "latitude", "longitude", "price", "days_on_market", "status", "county", "listed_date",
-        "removed_date", "last_seen_date", "ingestion_timestamp", "mls_number", "listing_agent_name",
-        "listing_office_name")
+    rows = _fact_source_rows(raw_both)
     if until is not None:
         rows = rows.where(F.col("ingestion_timestamp") < F.lit(until).cast("timestamp_ntz"))
-    latest = latest_per_key(rows, ["id", "market", "latitude", "longitude"],
-                            ["last_seen_date", "ingestion_timestamp", "price"])
-    return latest.select("id", F.col("market").alias("listing_type"), "latitude", "longitude", "price",
-                         "days_on_market", "status", county_id(F.col("county")).alias("county_id"),
-                         "listed_date", "removed_date", "last_seen_date", "mls_number",
-                         "listing_agent_name", "listing_office_name")
+    return _fact_attributes(latest_per_key(rows, ["id", "market", "latitude", "longitude"], FACT_SOURCE_ORDER))
+
+
+def daily_fact_events(raw_both: DataFrame) -> DataFrame:
+    """The fact source of a run at the end of every ingestion day, for listings with new rows on that day.
+
+    A run's source is the latest sighting of all days so far, so it is a running
+    maximum over the days' own latest sightings.
+    """
+    key = ["id", "market", "latitude", "longitude"]
+    rows = _fact_source_rows(raw_both).withColumn("_day", F.to_date("ingestion_timestamp"))
+    per_day = latest_per_key(rows, [*key, "_day"], FACT_SOURCE_ORDER)
+    so_far = F.max(F.struct(*FACT_SOURCE_ORDER, F.struct(*FACT_SOURCE_COLUMNS).alias("_row"))).over(
+        Window.partitionBy(*key).orderBy("_day"))
+    latest = per_day.select(F.date_add("_day", 1).cast("timestamp_ntz").alias("event_time"), so_far.alias("_best"))
+    return _fact_attributes(latest.select("event_time", "_best._row.*"), "event_time")
 
 
 def map_fact_source(source: DataFrame, dims: DataFrame, all_versions: bool = False) -> DataFrame:
@@ -344,3 +368,46 @@ def fact_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select("id", "listing_type", "latitude", "longitude", "price", "days_on_market", "county_id",
                          "status", "last_seen_date", F.col("property_dim_id").isNotNull().alias("matched"),
                          "property_dim_id")
+
+
+def fact_history_of(sale_raw: DataFrame, rent_raw: DataFrame) -> DataFrame:
+    """Every fact row after one run at the end of each ingestion day, with the property version it names.
+
+    A run can change a listing's fact rows only if that day brought new rows of the
+    listing, so all runs are worked out together from those days.  The last event of
+    a fact key is what its row holds, and the last event that differed from the one
+    before is when the row was written.
+    """
+    dims = None
+    for market, raw in ((FOR_SALE, sale_raw), (RENT, rent_raw)):
+        versions = apply_versions(empty_dimension(raw.sparkSession), daily_events(raw, market))
+        dims = versions if dims is None else dims.unionByName(versions)
+    versions = dims.select(*DIM_KEY, "property_dim_id", F.col("effective_start_date").alias("version_start"),
+                           F.col("effective_end_date").alias("version_end"), F.col("price").alias("version_price"),
+                           F.col("is_current").alias("version_current"))
+    events = daily_fact_events(combine_markets(sale_raw, rent_raw))
+    v = versions.select(*[F.col(c).alias(f"_{c}") for c in DIM_KEY], *versions.columns[len(DIM_KEY):])
+    valid = [F.col(c) == F.col(f"_{c}") for c in DIM_KEY]
+    valid += [F.col("version_start") <= F.col("event_time"), F.col("event_time") < F.col("version_end")]
+    mapped = events.join(v, valid, "left").drop(*[f"_{c}" for c in DIM_KEY])
+
+    by_time = Window.partitionBy(*FACT_KEY).orderBy("event_time")
+    compared = F.struct(*FACT_COMPARED)
+    before = F.lag(compared).over(by_time)
+    changed = mapped.withColumn("_written", F.when(before.isNull() | ~before.eqNullSafe(compared), F.col("event_time")))
+    kept = ("status", "last_seen_date", "property_dim_id", "version_start", "version_end", "version_price",
+            "version_current")
+    rows = (changed.groupBy(*FACT_KEY)
+            .agg(F.max("_written").alias("written_at"), F.max_by(F.struct(*kept), "event_time").alias("_last"))
+            .select(*FACT_KEY, "written_at", "_last.*"))
+    by_writing = Window.partitionBy(*DIM_KEY).orderBy("written_at")
+    return rows.select(
+        "listing_type", "id", "latitude", "longitude", "price", "days_on_market", "status", "last_seen_date", "written_at",
+        F.lag("price").over(by_writing).alias("previous_price"),
+        F.lag("days_on_market").over(by_writing).alias("previous_days_on_market"),
+        "property_dim_id", "version_start", "version_end", "version_price", "version_current")
+
+
+def fact_history_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fact rows of each listing over time, to audit changes of price and days on market."""
+    return fact_history_of(_raw(spark, data_dir, FOR_SALE), _raw(spark, data_dir, RENT))

@@ -108,7 +108,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Typed load of a delimited export (crime or finance file) with a header row."""
-    return spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST").csv(path)
