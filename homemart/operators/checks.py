@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a whole row, so that rows can be compared without moving their columns."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256)
+
+
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` that occur in more than one row: value, occurrences."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)

@@ -1,12 +1,7 @@
 """Agents and offices: leader boards and the agent-office network.
 
 The network groups agents and offices that share listings into connected
-components.  Components are found by iterative minimum-label propagation on
-the distinct (agent, office) edges: every office starts labelled with its
-own name, agents take the smallest label of their offices, offices the
-smallest label of their agents, until nothing changes.  Each round is two
-grouped aggregations over the edge table; labels are checkpointed every
-round so the plan does not grow with the number of rounds.
+components of the distinct (agent, office) pairs.
 """
 
 from __future__ import annotations
@@ -14,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homemart.operators.components import connected_components
 from homemart.plans.listings import current_listings
-from homemart.session import checkpoint_root
+from homemart.session import new_work_dir
 
 
 def top_agents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -37,13 +33,14 @@ def top_offices(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     office = F.trim(F.col("listing_office_name"))
     per_office = (cur.groupBy("market", "county_id", office.alias("office"))
                   .agg(F.count(F.lit(1)).alias("listings")))
-    group = Window.partitionBy("market", "county_id")
-    with_total = per_office.withColumn("_total", F.sum("listings").over(group))
-    named = with_total.where(F.col("office").isNotNull() & (F.col("office") != ""))
+    totals = per_office.groupBy("market", "county_id").agg(F.sum("listings").alias("of_group"))
+    # Ranking directly after the counts lets every task drop all but its own best offices before the shuffle.
     w = Window.partitionBy("market", "county_id").orderBy(F.desc("listings"), F.asc("office"))
-    return (named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    best = (per_office.where(F.col("office").isNotNull() & (F.col("office") != ""))
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    return (best.join(totals, ["market", "county_id"])
             .select("market", "county_id", "rank", "office", "listings",
-                    (F.col("listings") / F.col("_total")).alias("share")))
+                    (F.col("listings") / F.col("of_group")).alias("share")))
 
 
 def agent_office_edges(current: DataFrame) -> DataFrame:
@@ -53,33 +50,15 @@ def agent_office_edges(current: DataFrame) -> DataFrame:
             .select(agent.alias("agent"), office.alias("office")).distinct())
 
 
-def connected_offices(edges: DataFrame) -> DataFrame:
-    """Label every agent with the smallest office name of its connected component.
-
-    Labels only ever decrease and are drawn from a finite set, so the rounds
-    stop once a round changes no office label (at most the component's
-    diameter in rounds).
-    """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    office_label = edges.select("office").distinct().withColumn("label", F.col("office"))
-    while True:
-        new_agent = (edges.join(office_label, "office")
-                     .groupBy("agent").agg(F.min("label").alias("label")))
-        new_office = (edges.join(new_agent, "agent")
-                      .groupBy("office").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new_office.join(office_label.withColumnRenamed("label", "_old"), "office")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        office_label = new_office
-        if changed == 0:
-            break
-    return (edges.join(office_label, "office").groupBy("agent").agg(F.min("label").alias("network")))
-
-
 def agent_office_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's network: smallest office name of its component, with its size."""
-    edges = agent_office_edges(current_listings(spark, data_dir))
-    network = connected_offices(edges)
+    folder = new_work_dir(spark, "agent_office_edges")
+    agent_office_edges(current_listings(spark, data_dir)).write.parquet(folder)
+    edges = spark.read.schema("agent string, office string").parquet(folder)
+    # Offices sort before agents, so the smallest node of a component is an office.
+    as_agent, as_office = F.concat(F.lit("2"), "agent"), F.concat(F.lit("1"), "office")
+    network = (connected_components(edges.select(as_agent, as_office)).where(F.col("node").startswith("2"))
+               .select(F.expr("substring(node, 2)").alias("agent"), F.expr("substring(component, 2)").alias("network")))
     sizes = (edges.join(network, "agent").groupBy("network")
              .agg(F.count_distinct("office").alias("offices"), F.count_distinct("agent").alias("agents")))
     return network.join(sizes, "network").select("agent", "network", "offices", "agents")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homemart.operators.checks import negative_rows, null_rows, repeated_values
+from homemart.operators.checks import negative_rows, null_rows, repeated_values, row_digest
 from homemart.sources.tables import read_table
 
 LISTING_TABLES = ("sale_listings", "rent_listings")
@@ -16,8 +16,8 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 def quality_report_of(name: str, df: DataFrame) -> DataFrame:
     """Per column: nulls, blank texts and negative numbers; plus a '*' row with repeated rows.
 
-    All column counts come from one aggregation pass; repeated rows need one
-    extra distinct count over whole rows.
+    All column counts come from one aggregation pass; repeated rows are counted in a
+    second one, by a digest of each row.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
@@ -27,7 +27,6 @@ def quality_report_of(name: str, df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(F.trim(c) == "").alias(f"{f.name}__empties"))
         if isinstance(f.dataType, _NUMERIC):
             aggs.append(F.count_if(c < 0).alias(f"{f.name}__negatives"))
-    aggs.append(F.count_distinct(F.struct(*df.columns)).alias("_distinct"))
     totals = df.agg(*aggs)
     zero = F.lit(0).cast("bigint")
     rows = []
@@ -36,10 +35,13 @@ def quality_report_of(name: str, df: DataFrame) -> DataFrame:
         negatives = F.col(f"{f.name}__negatives") if isinstance(f.dataType, _NUMERIC) else zero
         rows.append(F.struct(F.lit(f.name).alias("column"), F.col(f"{f.name}__nulls").alias("nulls"),
                              empties.alias("empties"), negatives.alias("negatives"), zero.alias("repeated")))
-    rows.append(F.struct(F.lit("*").alias("column"), zero.alias("nulls"), zero.alias("empties"),
-                         zero.alias("negatives"), (F.col("_rows") - F.col("_distinct")).alias("repeated")))
-    return totals.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("r")).select(
+    per_column = totals.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("r")).select(
         F.lit(name).alias("table"), "r.column", "rows", "r.nulls", "r.empties", "r.negatives", "r.repeated")
+    copies = df.groupBy(row_digest(df.columns)).agg(F.count(F.lit(1)).alias("n"))
+    whole = copies.agg(F.coalesce(F.sum("n"), zero).alias("rows"), F.coalesce(F.sum(F.col("n") - 1), zero).alias("repeated"))
+    return per_column.unionByName(whole.select(
+        F.lit(name).alias("table"), F.lit("*").alias("column"), "rows", zero.alias("nulls"), zero.alias("empties"),
+        zero.alias("negatives"), "repeated"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +114,11 @@ def raw_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for name in LISTING_TABLES:
         df = read_table(spark, data_dir, name)
-        per_id = (df.where(F.col("id").isNotNull()).groupBy("id").agg(
+        slim = df.where(F.col("id").isNotNull()).select("id", "price", "ingestion_timestamp", "last_seen_date",
+                                                        row_digest(df.columns).alias("_row"))
+        per_id = (slim.groupBy("id").agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+            F.count_distinct("_row").alias("distinct_rows"),
             F.count_distinct("price").alias("prices"),
             F.max(F.struct("ingestion_timestamp", "last_seen_date")).alias("_newest"),
             F.max("last_seen_date").alias("_max_seen"))

@@ -10,14 +10,14 @@ into batches or on restarts.
 
 ``stream_page_ingest`` also keeps the raw sale and rent tables up to date
 after every batch: it recomputes the rows of the listings the batch touched
-from all documents seen so far and writes a new table version named after
-the batch.  The result equals applying the batch ingest page by page in
+from all their documents so far and writes only those; a reader takes each
+listing from the last batch that wrote it.  The result equals applying the batch ingest page by page in
 fetch order with each page's fetch time as run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.dedup import latest_per_key
@@ -26,19 +26,10 @@ from homemart.plans.listings import RAW_COLUMNS, combine_markets
 from homemart.session import new_work_dir
 from homemart.sources import documents as D
 from homemart.sources.tables import LISTING_PAGES, read_table
-from homemart.streaming.runner import (batch_path, committed_batches, path_exists, read_batches, read_landed_stream,
-                                       run_until_caught_up)
+from homemart.streaming.runner import batch_path, read_batches, read_landed_stream, run_until_caught_up
 
 _MIXED = "<several stored fingerprints>"
 
-# Documents are stored partitioned by a hash bucket of (market, id), so a
-# batch re-reads only the buckets of the listings it touched.
-DOCUMENT_BUCKETS = 64
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("market", "id"), F.lit(DOCUMENT_BUCKETS)).cast("int")
-
 
 def _new_pages(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> DataFrame:
     pages = D.distinct_pages(batch)
@@ -77,9 +68,7 @@ def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: i
     flat = flattened_classified(classified).persist()
     try:
         if "documents" in parts:
-            (flat.where(F.col("accepted")).drop("doc").withColumn("bucket", _bucket())
-             .repartition(DOCUMENT_BUCKETS, "bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "documents", batch_id)))
+            _write(flat.where(F.col("accepted")).drop("doc"), out, "documents", batch_id)
         if "quarantine" in parts:
             _write(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason",
                                                          "doc"), out, "quarantine", batch_id)
@@ -195,33 +184,29 @@ def page_ordered_state(initial: DataFrame, docs: DataFrame) -> DataFrame:
     return untouched.select(*RAW_COLUMNS).unionByName(written)
 
 
+def newest_rows(initial: DataFrame, written: DataFrame) -> DataFrame:
+    """The raw tables after all batches: each listing's rows from the last batch that wrote it, others as they were."""
+    newest = written.groupBy("market", "id").agg(F.max("batch_id").alias("batch_id"))
+    kept = initial.join(newest, ["market", "id"], "left_anti")
+    return kept.select(*RAW_COLUMNS).unionByName(
+        written.join(newest, ["market", "id", "batch_id"], "left_semi").select(*RAW_COLUMNS))
+
+
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the page stream into the raw sale and rent tables, one table version per batch."""
+    """Ingest the page stream into the raw sale and rent tables; a batch writes only the listings it touches."""
     out = out_dir or new_work_dir(spark, "stream_page_ingest")
     initial = combine_markets(read_table(spark, data_dir, "sale_listings"),
                               read_table(spark, data_dir, "rent_listings"))
 
-    def update_tables(batch_id: int) -> None:
-        older = [i for i in committed_batches(spark, out, "tables") if i < batch_id]
-        previous = spark.read.parquet(batch_path(out, "tables", older[-1])) if older else initial
-        if not path_exists(spark, f"{batch_path(out, 'documents', batch_id)}/_SUCCESS"):
-            _write(previous.select(*RAW_COLUMNS), out, "tables", batch_id)
-            return
-        touched = spark.read.parquet(batch_path(out, "documents", batch_id)).select("market", "id", "bucket") \
-            .distinct()
-        # At most DOCUMENT_BUCKETS values: the buckets whose history must be read.
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        history = _all_documents(spark, out, through=batch_id).where(F.col("bucket").isin(buckets))
-        touched = touched.drop("bucket")
-        docs = history.join(touched, ["market", "id"], "left_semi")
-        rows = page_ordered_state(initial.join(touched, ["market", "id"], "left_semi"), docs)
-        kept = previous.join(touched, ["market", "id"], "left_anti")
-        _write(kept.select(*RAW_COLUMNS).unionByName(rows.select(*RAW_COLUMNS)), out, "tables", batch_id)
-
-    _stream_documents(spark, data_dir, out, after_batch=update_tables,
+    def write_touched(batch_id: int) -> None:
+        touched = spark.read.parquet(batch_path(out, "documents", batch_id)).select("market", "id").distinct()
+        docs = _all_documents(spark, out, through=batch_id).join(touched, ["market", "id"], "left_semi")
+        _write(page_ordered_state(initial.join(touched, ["market", "id"], "left_semi"), docs), out, "listings", batch_id)
+
+    _stream_documents(spark, data_dir, out, after_batch=write_touched,
                       max_files_per_trigger=max_files_per_trigger)
-    versions = committed_batches(spark, out, "tables")
-    final = spark.read.parquet(batch_path(out, "tables", versions[-1])) if versions else initial
+    written = read_batches(spark, out, "listings")
+    final = initial if written is None else newest_rows(initial, written)
     return final.select("market", "id", "price", "status", "last_seen_date", "hash_value", "days_on_market",
                         "ingestion_timestamp")

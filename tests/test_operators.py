@@ -46,7 +46,7 @@ def test_page_slice_matches_ranking_every_candidate(spark):
     d = data_dir("sf0.01")
     cur = current_listings(spark, d)
     plan = audit.plan_next_requests(spark, d)
-    got = sorted(tuple(r) for r in audit.page_slice_of(cur, plan, page_size=7, prefix_len=2).collect())
+    got = sorted(tuple(r) for r in audit.page_slice_of(cur, plan, page_size=7).collect())
     scope = spark.createDataFrame(list(audit.FEED_SCOPE), "feed string, market string, status string")
     req = (plan.where(F.col("action").isin("FIRST", "CONTINUE")).join(scope, "feed")
            .withColumn("city_key", normalise_city(F.col("city"))))
