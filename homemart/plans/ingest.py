@@ -55,13 +55,8 @@ def flattened(pages: DataFrame, on_error: str = "document") -> DataFrame:
 
 def flattened_classified(classified: DataFrame, on_error: str = "document") -> DataFrame:
     """As ``flattened``, for pages already classified by ``classify_pages``."""
-    docs = D.page_documents(classified)
-    sale = D.flatten_documents(docs.where(F.col("feed").isin(*D.SALE_FEEDS)), sale=True)
-    rent = D.flatten_documents(docs.where(F.col("feed").isin(*D.RENT_FEEDS)), sale=False,
-                               sparse_area_feeds=SPARSE_AREA_FEEDS)
-    sale = sale.withColumn("bathrooms", F.col("bathrooms").cast("double")) \
-        .withColumn("listing_office_website", F.lit(None).cast("string"))
-    both = sale.unionByName(rent).withColumn("market", D.market_of_feed(F.col("feed")))
+    docs = D.page_documents(classified).where(F.col("feed").isin(*D.SALE_FEEDS, *D.RENT_FEEDS))
+    both = D.flatten_documents(docs, SPARSE_AREA_FEEDS).withColumn("market", D.market_of_feed(F.col("feed")))
     if on_error == "page":
         # A page holds at most one page size of documents, so this window is bounded.
         first = F.min(F.when(F.col("reason").isNotNull(), F.struct("position", "reason"))).over(

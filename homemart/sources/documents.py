@@ -252,15 +252,16 @@ def rejection_reason(m: Column, hoa: Column, sparse_area: Column) -> Column:
     return F.try_element_at(found, F.lit(1))
 
 
-def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str, ...] = ()) -> DataFrame:
+def flatten_documents(docs: DataFrame, sparse_area_feeds: tuple[str, ...] = ()) -> DataFrame:
     """Validate and type every document; keeps the input columns and adds the raw-table columns.
 
-    ``sale`` truncates bathrooms, HOA fee and price toward zero and drops the
-    office website.  In ``sparse_area_feeds`` a null or empty square footage
+    Documents of the sale feeds get bathrooms, HOA fee and price truncated toward
+    zero and no office website.  In ``sparse_area_feeds`` a null or empty square footage
     becomes 0 instead of rejecting the document.  Adds ``accepted`` and
     ``reason`` (the first failing field in document key order).
     """
     m = F.col("_m")
+    sale = F.col("feed").isin(*SALE_FEEDS)
     cols: dict[str, Column] = {}
     sparse_area = F.col("feed").isin(*sparse_area_feeds) if sparse_area_feeds else F.lit(False)
 
@@ -282,8 +283,8 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
             value = F.when(~present, F.lit(0.0)).otherwise(num)
             if f.kind == "long":
                 value = truncate_toward_zero(value).try_cast("bigint")
-            elif sale and f.key in ("bathrooms", "price"):
-                value = truncate_toward_zero(value)
+            elif f.key in ("bathrooms", "price"):
+                value = F.when(sale, truncate_toward_zero(value)).otherwise(value)
             cols[f.column] = value
         elif f.kind == "date":
             text = F.when(~present, F.lit("")).otherwise(raw)
@@ -299,13 +300,12 @@ def flatten_documents(docs: DataFrame, sale: bool, sparse_area_feeds: tuple[str,
                 fee = fee_raw.try_cast("double")
                 fee_val = F.when(null_obj, F.lit(None).cast("double")) \
                     .when(~present | ~fee_present, F.lit(0.0)).otherwise(fee)
-                cols["hoa_fee"] = truncate_toward_zero(fee_val) if sale else fee_val
+                cols["hoa_fee"] = F.when(sale, truncate_toward_zero(fee_val)).otherwise(fee_val)
             else:
                 for s in CONTACT_FIELDS:
-                    if f.key == "listingAgent" or s != "website" or not sale:
-                        v = F.when(null_obj, F.lit(None).cast("string")) \
-                            .when(~present | ~_present(sub, s), F.lit("")).otherwise(sub[s])
-                        cols[f"{f.column}_{s}"] = v
+                    v = F.when(null_obj, F.lit(None).cast("string")) \
+                        .when(~present | ~_present(sub, s), F.lit("")).otherwise(sub[s])
+                    cols[f"{f.column}_{s}"] = F.when(~sale, v) if (f.key, s) == ("listingOffice", "website") else v
         elif f.kind == "history":
             text = F.when(~present, F.lit("{}")).when(raw.isNull(), F.lit("null")).otherwise(raw)
             cols["history"] = text
