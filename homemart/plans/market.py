@@ -1,10 +1,10 @@
 """Market activity over time: price trends, inventory, new listings,
 absorption, stale listings and ingest lag.
 
-Daily and monthly inventory expand each listing over the days or months it
-was active.  The expansion is generated inside each task (no shuffle) and is
-immediately reduced by a map-side combined count per (area, day, price), so
-the shuffle carries at most one row per distinct price per area and day.
+Daily inventory adds up the listings that start and stop being active in each
+price slice, so its size depends on the days covered, not on how many listings
+are active on them.  Monthly inventory expands a listing over its months inside
+each task and counts them before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.joins import join_null_safe
-from homemart.operators.quantiles import exact_percentiles
+from homemart.operators.quantiles import exact_percentiles, slice_of, slices_holding, values_at
 from homemart.plans.listings import current_listings, raw_listings
 
 AREA = ["market", "county_id"]
@@ -63,17 +63,39 @@ def active_inventory_daily(spark: SparkSession, data_dir: str,
                            first_day: dt.date = INVENTORY_FIRST_DAY,
                            last_day: dt.date = INVENTORY_LAST_DAY) -> DataFrame:
     """Active listings per market, county group and day, with their median asking price."""
-    span = _active_span(current_listings(spark, data_dir))
-    lo = F.greatest(F.col("_from"), F.lit(first_day))
-    hi = F.least(F.date_sub(F.col("_until"), 1), F.lit(last_day))
-    days = (span.where(lo <= hi)
-            .select(*AREA, "price", F.explode(F.sequence(lo, hi)).alias("day")))
-    per_price = days.groupBy(*AREA, "day", "price").agg(F.count(F.lit(1)).alias("_w"))
-    active = per_price.groupBy(*AREA, "day").agg(F.sum("_w").alias("active"))
-    med = exact_percentiles(per_price.where(F.col("price") > 0), [*AREA, "day"], "price",
-                            {"median_price": 0.5}, weight="_w")
-    return join_null_safe(active, med, [*AREA, "day"], "left") \
-        .select(*AREA, "day", "active", "median_price")
+    return inventory_of(current_listings(spark, data_dir), first_day, last_day)
+
+
+def inventory_of(current: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    span = (_active_span(current)
+            .select(*AREA, F.when(F.col("price") > 0, F.col("price")).alias("_v"),
+                    F.greatest("_from", F.lit(first_day)).alias("_from"),
+                    F.least("_until", F.lit(last_day + dt.timedelta(days=1))).alias("_until"))
+            .where(F.col("_from") < F.col("_until"))
+            .groupBy(*AREA, "_v", "_from", "_until").agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_slice", slice_of(F.col("_v"))))
+    # Listings that start or stop being active, summed over time: how many each price slice has on each day.
+    change = F.explode(F.array(F.struct(F.col("_from").alias("day"), F.col("_c").alias("by")),
+                               F.struct(F.col("_until").alias("day"), (-F.col("_c")).alias("by"))))
+    in_time = Window.partitionBy(*AREA, "_slice").orderBy("day")
+    stretches = (span.select(*AREA, "_slice", change.alias("c"))
+                 .groupBy(*AREA, "_slice", F.col("c.day").alias("day")).agg(F.sum("c.by").alias("by"))
+                 .select(*AREA, "_slice", "day", F.lead("day").over(in_time).alias("_next"),
+                         F.sum("by").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("_in_slice"))
+                 .where(F.col("_in_slice") > 0))
+    per_day = stretches.select(*AREA, "_slice", "_in_slice",
+                               F.explode(F.sequence("day", F.date_sub("_next", 1))).alias("day"))
+    active = per_day.groupBy(*AREA, "day").agg(F.sum("_in_slice").alias("active"))
+    # Only the slice with the middle price of a day is looked at listing by listing.
+    middle = (F.col("_n") - 1) / 2
+    positions = {"_low": F.floor(middle), "_high": F.ceil(middle)}
+    wanted = slices_holding(per_day.where(F.col("_slice").isNotNull()), [*AREA, "day"], positions.values())
+    inside = (span.join(wanted, [*AREA, "_slice"])
+              .where((F.col("_from") <= F.col("day")) & (F.col("day") < F.col("_until")))
+              .groupBy(*AREA, "day", "_slice", "_before", "_n", "_v").agg(F.sum("_c").alias("_c")))
+    medians = values_at(inside, [*AREA, "day"], positions)
+    return (active.join(medians, [*AREA, "day"], "left")
+            .select(*AREA, "day", "active", ((F.col("_low") + F.col("_high")) / 2).alias("median_price")))
 
 
 def new_listings_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,3 +254,16 @@ SELECT c.market, c.id, c.city, c.price, o.original_price, o.original_price - c.p
        (o.original_price - c.price) / o.original_price * 100 AS drop_pct
 FROM current_listings c JOIN o USING (market, id)
 WHERE c.status = 'Active' AND c.price > 0 AND c.price < o.original_price"""
+
+NEARBY_COMPARABLES_SQL = "WITH " + CURRENT_LISTINGS_CTE + """,
+homes AS (SELECT id, property_type, latitude AS lat, longitude AS lon, price / square_footage AS price_per_sqft
+          FROM current_listings WHERE market = 'FOR SALE' AND status = 'Active' AND price > 0
+            AND square_footage > 0 AND NOT (latitude = 0 AND longitude = 0)),
+near AS (SELECT a.id, count(*) AS comparables, median(b.price_per_sqft) AS median_price_per_sqft
+         FROM homes a JOIN homes b ON a.property_type IS NOT DISTINCT FROM b.property_type AND a.id <> b.id
+          AND 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+              + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 2
+         GROUP BY a.id)
+SELECT id, property_type, price_per_sqft, coalesce(comparables, 0) AS comparables, median_price_per_sqft,
+       price_per_sqft / median_price_per_sqft AS ratio
+FROM homes LEFT JOIN near USING (id)"""

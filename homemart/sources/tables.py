@@ -105,6 +105,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one stored table with its declared schema; a column that its files lack is an error."""
+    path = table_path(data_dir, name)
+    lacking = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(lacking))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 

@@ -210,3 +210,10 @@ def test_replay_takes_up_days_that_arrive_later(spark, tmp_path):
     fresh = star.replay_dimension(spark, raw, "FOR SALE", str(tmp_path / "fresh"))
     assert sorted(map(repr, grown.collect())) == sorted(map(repr, fresh.collect()))
     assert some.count() < raw.count()
+
+
+def test_a_table_with_a_renamed_column_is_refused(spark, tmp_path):
+    counties = read_table(spark, data_dir("sf0.001"), "counties")
+    counties.withColumnRenamed("state_abbr", "state").write.parquet(str(tmp_path / "counties.parquet"))
+    with pytest.raises(ValueError, match="state_abbr"):
+        read_table(spark, str(tmp_path), "counties")

@@ -6,14 +6,17 @@ import datetime as dt
 import json
 import math
 import random
+import statistics
 
 from builders import listing_row, listings_df
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from homemart.plans.audit import backfill_requests_of
+from homemart.plans.comparables import comparables_of
 from homemart.plans.history import listing_exposure_of, repeat_index_of
 from homemart.plans.listings import FOR_SALE
+from homemart.plans.market import inventory_of
 from homemart.plans.snapshots import state_diff
 from homemart.sources.delimited import DELIMITED_FORMAT, column_counts, load_delivery
 from homemart.sources.tables import AUDIT_LOG, OFFENSE_TYPES, read_table
@@ -102,3 +105,51 @@ def test_state_diff_compares_whole_rows_and_their_number(spark):
     assert got == {"gone": ("REMOVED", 1, 0, None), "new": ("ADDED", 0, 1, None), "twice": ("CHANGED", 2, 1, []),
                    None: ("CHANGED", 1, 1, ["b"]), "": ("CHANGED", 1, 1, ["a"])}
     assert state_diff(old, old).count() == 0
+
+
+def test_comparables_match_pairwise_distances(spark):
+    """Made-up homes: a tower with many flats, a street, both sides of the date line, a pole, and rows left out."""
+    draw = random.Random(4)
+    places = ([(33.0, -96.7)] * 60 + [(33.0 + draw.uniform(-.04, .04), -96.7 + draw.uniform(-.04, .04)) for _ in range(80)]
+              + [(-17.0, 179.995), (-17.0, -179.995), (89.995, 10.0), (89.995, -170.0), (0.0, 0.0), (0.0, 0.001), (None, 5.0)])
+    rows = [(str(i), draw.choice(["Condo", "", None]) if i < 140 else "Land", lat, lon, float(draw.randrange(1, 9)), 2,
+             "active" if i % 50 == 7 else "Active") for i, (lat, lon) in enumerate(places)]
+    kept = [r for r in rows if r[6] == "Active" and r[2:4] != (0.0, 0.0)]
+
+    def km(a, b):
+        if None in (a[2], b[2]):
+            return math.inf
+        (p, q), (r, s) = [map(math.radians, home[2:4]) for home in (a, b)]
+        half = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(half))
+
+    want = {}
+    for home in kept:
+        near = [o[4] / 2 for o in kept if o is not home and o[1] == home[1] and km(home, o) <= 2]
+        want[home[0]] = (len(near), statistics.median(near) if near else None)
+    schema = "id string, property_type string, latitude double, longitude double, price double, square_footage int, status string"
+    got = comparables_of(spark.createDataFrame(rows, schema)).collect()
+    assert {r["id"]: (r["comparables"], r["median_price_per_sqft"]) for r in got} == want and len(got) == len(want)
+    assert want["140"][0] == want["142"][0] == 1 and want["146"][0] == 0
+
+
+def test_daily_inventory_matches_a_count_day_by_day(spark):
+    draw, first, last = random.Random(5), dt.date(2025, 1, 1), dt.date(2025, 2, 9)
+    rows = []
+    for _ in range(200):
+        start = dt.datetime(2024, 12, 20, draw.randrange(24)) + dt.timedelta(days=draw.randrange(70))
+        end = draw.choice([None, start + dt.timedelta(days=draw.randrange(-2, 30))])
+        rows.append((FOR_SALE, draw.choice([1, 4]), draw.choice([None, 0.0, -5.0, 100.0, 100.0, 100.25, draw.uniform(1, 1e6)]),
+                     draw.choice([start, start, None]), end, draw.choice([None, start + dt.timedelta(days=9)])))
+    want = {}
+    for county in (1, 4):
+        for day in (first + dt.timedelta(days=d) for d in range((last - first).days + 1)):
+            active = [r[2] for r in rows if r[1] == county and r[3] and (r[4] or r[5])
+                      and r[3].date() <= day < (r[4] or r[5]).date()]
+            if active:
+                prices = [p for p in active if p and p > 0]
+                want[county, day] = (len(active), statistics.median(prices) if prices else None)
+    schema = ("market string, county_id int, price double, listed_date timestamp_ntz, removed_date timestamp_ntz, "
+              "last_seen_date timestamp_ntz")
+    got = inventory_of(spark.createDataFrame(rows, schema), first, last).collect()
+    assert {(r["county_id"], r["day"]): (r["active"], r["median_price"]) for r in got} == want and len(got) == len(want)
