@@ -17,6 +17,9 @@ fetch order with each page's fetch time as run time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,17 +61,27 @@ def page_facts_of(classified: DataFrame, flat: DataFrame) -> DataFrame:
 ALL_PARTS = ("documents", "quarantine", "audit")
 
 
+class BatchState(NamedTuple):
+    """A small table kept across batches: ``after(documents, earlier)`` gives the rows that a batch adds to it."""
+
+    name: str
+    after: Callable[[DataFrame, DataFrame | None], DataFrame]
+
+
 def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
-                    parts: tuple[str, ...] = ALL_PARTS) -> None:
+                    parts: tuple[str, ...] = ALL_PARTS, state: BatchState | None = None) -> None:
     """Write a batch's page facts and the requested outputs (accepted documents,
-    quarantine, audit rows).  Page facts are written last: they also mark the
-    batch's pages as seen."""
+    quarantine, audit rows, or the ``state`` derived from the accepted documents).
+    Page facts are written last: they also mark the batch's pages as seen."""
     classified = D.classify_pages(_new_pages(spark, out, batch, batch_id), distinct=False)
     summary = D.page_summary(classified).persist()
     flat = flattened_classified(classified).persist()
     try:
         if "documents" in parts:
             _write(flat.where(F.col("accepted")).drop("doc"), out, "documents", batch_id)
+        if state is not None:
+            _write(state.after(flat.where(F.col("accepted")), read_batches(spark, out, state.name, before=batch_id)),
+                   out, state.name, batch_id)
         if "quarantine" in parts:
             _write(flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason",
                                                          "doc"), out, "quarantine", batch_id)
@@ -81,9 +94,10 @@ def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: i
 
 
 def _stream_documents(spark: SparkSession, data_dir: str, out: str, after_batch=None,
-                      max_files_per_trigger: int | None = None, parts: tuple[str, ...] = ALL_PARTS) -> None:
+                      max_files_per_trigger: int | None = None, parts: tuple[str, ...] = ALL_PARTS,
+                      state: BatchState | None = None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _document_batch(spark, out, batch, batch_id, parts)
+        _document_batch(spark, out, batch, batch_id, parts, state)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -114,41 +128,64 @@ def stream_city_activity(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- alerts and dedup
 
-def price_drop_alerts_of(docs: DataFrame) -> DataFrame:
-    """Accepted documents asking less than the previous accepted document of the same listing."""
-    w = Window.partitionBy("market", "id").orderBy("fetched_at", "page_id", "position")
-    prev = F.lag("price").over(w)
-    return (docs.select("market", "id", "page_id", "position", prev.alias("old_price"), F.col("price").alias("new_price"))
-            .where(F.col("new_price") < F.col("old_price")))
+def prices_after(docs: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Every price asked so far for the listings in ``docs``, each with the price before it.
 
-
-def stream_price_drop_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price-drop alerts over the page stream, in fetch order."""
+    All of a listing's prices are kept, not the last one alone, because a page that lands
+    late belongs between two earlier ones.
+    """
+    prices = docs.select("market", "id", "fetched_at", "page_id", "position", "price")
+    if earlier is not None:
+        touched = prices.select("market", "id").distinct()
+        known = last_written(earlier.join(touched, ["market", "id"], "left_semi"))
+        prices = prices.unionByName(known.select(*prices.columns))
+    in_order = Window.partitionBy("market", "id").orderBy("fetched_at", "page_id", "position")
+    return prices.withColumn("old_price", F.lag("price").over(in_order))
+
+
+def stream_price_drop_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accepted documents asking less than the previous accepted document of the same listing, in fetch order."""
     out = out_dir or new_work_dir(spark, "stream_price_drop_alerts")
-    _stream_documents(spark, data_dir, out, parts=("documents",))
-    docs = _all_documents(spark, out)
-    if docs is None:
+    _stream_documents(spark, data_dir, out, max_files_per_trigger=max_files_per_trigger, parts=(),
+                      state=BatchState("prices", prices_after))
+    prices = read_batches(spark, out, "prices")
+    if prices is None:
         return spark.createDataFrame([], "market string, id string, page_id bigint, position int, "
                                          "old_price double, new_price double")
-    return price_drop_alerts_of(docs)
+    return (last_written(prices).where(F.col("price") < F.col("old_price"))
+            .select("market", "id", "page_id", "position", "old_price", F.col("price").alias("new_price")))
+
 
+LISTING_STATE = ["market", "id", "fingerprint"]
 
-def first_states_of(docs: DataFrame) -> DataFrame:
-    """The first accepted document of each distinct (market, id, fingerprint)."""
-    first = docs.groupBy("market", "id", F.col("hash_value").alias("fingerprint")).agg(
-        F.min(F.struct("fetched_at", "page_id", "position")).alias("_f"))
-    return first.select("market", "id", "fingerprint", F.col("_f.page_id").alias("page_id"),
-                        F.col("_f.position").alias("position"))
 
+def first_states(seen: DataFrame) -> DataFrame:
+    """The first document (``place`` in fetch order) of each distinct state of a listing."""
+    return seen.groupBy(*LISTING_STATE).agg(F.min("place").alias("place"))
 
-def stream_dedup_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def states_after(docs: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Listing states in ``docs`` that are new, or that a late page shows to be older than known."""
+    states = first_states(docs.select("market", "id", F.col("hash_value").alias("fingerprint"),
+                                      F.struct("fetched_at", "page_id", "position").alias("place")))
+    if earlier is None:
+        return states
+    known = first_states(earlier).withColumnRenamed("place", "known")
+    return (states.join(known, LISTING_STATE, "left")
+            .where(F.col("known").isNull() | (F.col("place") < F.col("known"))).drop("known"))
+
+
+def stream_dedup_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct listing state of the page stream once, dropping re-sent unchanged documents."""
     out = out_dir or new_work_dir(spark, "stream_dedup_documents")
-    _stream_documents(spark, data_dir, out, parts=("documents",))
-    docs = _all_documents(spark, out)
-    if docs is None:
+    _stream_documents(spark, data_dir, out, max_files_per_trigger=max_files_per_trigger, parts=(),
+                      state=BatchState("states", states_after))
+    states = read_batches(spark, out, "states")
+    if states is None:
         return spark.createDataFrame([], "market string, id string, fingerprint string, page_id bigint, position int")
-    return first_states_of(docs)
+    return first_states(states).select(*LISTING_STATE, "place.page_id", "place.position")
 
 
 # ---------------------------------------------------------------- raw tables
@@ -184,12 +221,16 @@ def page_ordered_state(initial: DataFrame, docs: DataFrame) -> DataFrame:
     return untouched.select(*RAW_COLUMNS).unionByName(written)
 
 
-def newest_rows(initial: DataFrame, written: DataFrame) -> DataFrame:
-    """The raw tables after all batches: each listing's rows from the last batch that wrote it, others as they were."""
+def last_written(written: DataFrame) -> DataFrame:
+    """Each listing's rows from the last batch that wrote it."""
     newest = written.groupBy("market", "id").agg(F.max("batch_id").alias("batch_id"))
-    kept = initial.join(newest, ["market", "id"], "left_anti")
-    return kept.select(*RAW_COLUMNS).unionByName(
-        written.join(newest, ["market", "id", "batch_id"], "left_semi").select(*RAW_COLUMNS))
+    return written.join(newest, ["market", "id", "batch_id"], "left_semi")
+
+
+def newest_rows(initial: DataFrame, written: DataFrame) -> DataFrame:
+    """The raw tables after all batches: listings that a batch wrote as last written, others as they were."""
+    kept = initial.join(written.select("market", "id").distinct(), ["market", "id"], "left_anti")
+    return kept.select(*RAW_COLUMNS).unionByName(last_written(written).select(*RAW_COLUMNS))
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,

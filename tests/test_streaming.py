@@ -94,11 +94,13 @@ def test_stream_reports_do_not_depend_on_batches(spark, tmp_path):
     folder = str(tmp_path / "landing")
     os.makedirs(folder)
     _landing(folder)
-    alerts = sorted(tuple(r) for r in page_stream.stream_price_drop_alerts(spark, folder, str(tmp_path / "a")).collect())
-    assert alerts == [("FOR SALE", "A", 3, 0, 100.0, 90.0), ("RENT", "R1", 5, 0, 1100.0, 1000.0)]
-    states = page_stream.stream_dedup_documents(spark, folder, str(tmp_path / "d")).collect()
-    assert sorted((r["id"], r["page_id"]) for r in states) == [
-        ("A", 1), ("A", 3), ("B", 1), ("R1", 2), ("R1", 4), ("R2", 2), ("R3", 4)]
+    for files in (None, 1):  # all files in one batch, then one by one, the second time from a stored state
+        for _ in range(2):
+            alerts = page_stream.stream_price_drop_alerts(spark, folder, str(tmp_path / f"a{files}"), files).collect()
+            assert sorted(map(tuple, alerts)) == [("FOR SALE", "A", 3, 0, 100.0, 90.0), ("RENT", "R1", 5, 0, 1100.0, 1000.0)]
+            states = page_stream.stream_dedup_documents(spark, folder, str(tmp_path / f"d{files}"), files).collect()
+            assert sorted((r["id"], r["page_id"]) for r in states) == [
+                ("A", 1), ("A", 3), ("B", 1), ("R1", 2), ("R1", 4), ("R2", 2), ("R3", 4)]
     activity = {(r["feed"], r["city"]): r for r in
                 page_stream.stream_city_activity(spark, folder, str(tmp_path / "c")).collect()}
     rent = activity[("rent_active", "Plano")]
@@ -115,3 +117,18 @@ def test_tables_of_part_files_stream_like_single_files(spark, tmp_path):
     landed.repartition(3).write.parquet(str(tmp_path / "folder" / "listing_pages.parquet"))
     results = [sorted(map(tuple, page_stream.stream_city_activity(spark, str(tmp_path / kind)).collect())) for kind in ("file", "folder")]
     assert results[0] and results[0] == results[1]
+
+
+def test_late_pages_correct_what_earlier_batches_stored(spark, tmp_path):
+    """The newest page lands first; each later landing belongs before it."""
+    folder, out = tmp_path / "landing", str(tmp_path / "out")
+    folder.mkdir()
+    landings = [(3, 80, _day(9)), (1, 100, _day(3)), (2, 80, _day(6))]
+    want = [([], [3]), ([(3, 100.0)], [1, 3]), ([(2, 100.0)], [1, 2])]
+    for (page_id, price, fetched_at), (alerts, states) in zip(landings, want):
+        _write(str(folder / f"listing_pages-{page_id}.parquet"), LISTING_PAGES,
+               [page(page_id, "sale_active", [doc(id="A", price=price)], fetched_at)])
+        got = page_stream.stream_price_drop_alerts(spark, str(folder), f"{out}/alerts").collect()
+        assert [(r["page_id"], r["old_price"]) for r in got] == alerts
+        got = page_stream.stream_dedup_documents(spark, str(folder), f"{out}/states").collect()
+        assert sorted(r["page_id"] for r in got) == states
