@@ -61,12 +61,17 @@ def empty_dimension(spark) -> DataFrame:
 
 
 def apply_versions(dim: DataFrame, events: DataFrame, event_time: str = "event_time",
-                   key: Sequence[str] = DIM_KEY, tracked: Sequence[str] = TRACKED) -> DataFrame:
+                   key: Sequence[str] = DIM_KEY, tracked: Sequence[str] = TRACKED,
+                   defer_insert: bool = False) -> DataFrame:
     """Apply merges at every ``event_time`` of ``events`` to ``dim`` and return the new dimension.
 
     ``events`` has the dimension's attribute columns (without id, dates and
     flag) plus ``event_time``: at most one row per key and time, no time
     earlier than the key's current version start.
+
+    ``defer_insert=True``, for events of a single time, only closes a changed
+    version; its successor opens with the next merge, and the key has no current
+    version until then.
     """
     attrs = [c for c in DIM_COLUMNS if c not in ("property_dim_id", "effective_start_date",
                                                  "effective_end_date", "is_current")]
@@ -85,6 +90,9 @@ def apply_versions(dim: DataFrame, events: DataFrame, event_time: str = "event_t
     kept = both.withColumn("_opens", opens).where(F.col("_opens"))
     nxt = F.lead("_t").over(order)
     versions = kept.withColumn("_next", nxt)
+    if defer_insert:
+        versions = (versions.withColumn("_follows", F.lag("_t").over(order).isNotNull())
+                    .where(F.col("_was_current") | ~F.col("_follows")))
     new_id = state_key(["listing_type", "id", "latitude", "longitude", *tracked, "_t"])
     out = versions.select(
         F.coalesce(F.col("property_dim_id"), new_id).alias("property_dim_id"), *attrs,

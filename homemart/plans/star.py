@@ -106,25 +106,41 @@ def _raw(spark: SparkSession, data_dir: str, market: str) -> DataFrame:
 
 
 def load_dimension(spark: SparkSession, data_dir: str, market: str, out_dir: str | None = None,
-                   runs=TWO_RUNS) -> DataFrame:
-    """Build a dimension from empty through the given runs, writing the table after each."""
+                   runs=TWO_RUNS, defer_insert: bool = False) -> DataFrame:
+    """Build a dimension from empty through the given runs, writing the table after each.
+
+    ``defer_insert=True`` opens the successor of a changed version one run late.
+    """
     out = out_dir or new_work_dir(spark, f"dim_{'sale' if market == FOR_SALE else 'rent'}")
     dim = empty_dimension(spark)
     raw = _raw(spark, data_dir, market)
     for i, (until, now) in enumerate(runs):
-        apply_versions(dim, dimension_events(raw, market, until, now)) \
+        apply_versions(dim, dimension_events(raw, market, until, now), defer_insert=defer_insert) \
             .write.mode("overwrite").parquet(f"{out}/run={i + 1}")
         dim = spark.read.parquet(f"{out}/run={i + 1}")
     return dim
 
 
+def run_events(raw: DataFrame, market: str, runs) -> DataFrame:
+    """The merge sources of all ``runs`` (in time order) from one pass over the raw rows.
+
+    A row counts for the first run that sees it.  A run without new rows of a key would
+    merge what the run before did, so it needs no event.
+    """
+    place = ["id", "latitude", "longitude"]
+    ingested = F.col("ingestion_timestamp")
+    seen_by = F.coalesce(*[F.when(F.lit(True) if until is None else ingested < _ts(until), _ts(now)) for until, now in runs])
+    rows = complete_rows(raw).select(*DIM_SOURCE_COLUMNS, seen_by.alias("event_time")).where("event_time IS NOT NULL")
+    latest = latest_per_key(rows, [*place, "event_time"], ["ingestion_timestamp", "price", "hash_value"])
+    # A row without ingestion time is older than any other, so it only counts where there is no other.
+    before = F.lag("event_time").over(Window.partitionBy(*place).orderBy("event_time"))
+    latest = latest.withColumn("_before", before).where(ingested.isNotNull() | F.col("_before").isNull())
+    return dimension_attributes(latest, market, keep=("event_time",))
+
+
 def dimension_through_runs(raw: DataFrame, market: str, runs=TWO_RUNS) -> DataFrame:
     """The dimension after the given runs, computed in one pass (no intermediate table)."""
-    events = None
-    for until, now in runs:
-        e = dimension_events(raw, market, until, now)
-        events = e if events is None else events.unionByName(e)
-    return apply_versions(empty_dimension(raw.sparkSession), events)
+    return apply_versions(empty_dimension(raw.sparkSession), run_events(raw, market, runs))
 
 
 def versions_valid_at(dim: DataFrame, when) -> DataFrame:

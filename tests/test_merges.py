@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from builders import doc, listing_row, listings_df, page, pages_df
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from homemart.operators.merge import replace_if_changed, upsert
 from homemart.operators.scd2 import END_OF_TIME, apply_versions, empty_dimension
 from homemart.plans.ingest import flattened, merge_rent, merge_sale
 from homemart.plans.crime import crime_mart_of
-from homemart.plans.star import FACT_SCHEMA, dimension_attributes, map_fact_source, merge_fact
+from homemart.plans.star import (FACT_SCHEMA, dimension_attributes, dimension_events, dimension_through_runs,
+                                 map_fact_source, merge_fact)
 
 NOW = dt.datetime(2025, 2, 1)
 
@@ -150,3 +152,30 @@ def test_fact_lookup_as_written_matches_every_version(spark):
                                    "id string, listing_type string, latitude double, longitude double")
     assert map_fact_source(source, dims).count() == 1
     assert map_fact_source(source, dims, all_versions=True).count() == 2
+
+
+def test_a_deferred_version_opens_with_the_next_merge(spark):
+    d = [dt.datetime(2024, 1, i) for i in range(1, 5)]
+    dim, open_prices = empty_dimension(spark), []
+    for time, price in zip(d, (100.0, 110.0, 110.0, 110.0)):
+        merged = apply_versions(dim, _events(spark, [("K", 33.0, -96.0, price, time)]), defer_insert=True)
+        dim = spark.createDataFrame(merged.collect(), dim.schema)
+        open_prices.append([r["price"] for r in dim.where("is_current").collect()])
+    assert open_prices == [[100.0], [], [110.0], [110.0]]
+    assert _versions(dim) == [("K", 33.0, 100.0, d[0], d[1], False), ("K", 33.0, 110.0, d[2], END_OF_TIME, True)]
+
+
+def test_all_runs_from_one_pass_equal_run_after_run(spark):
+    draw, start = random.Random(6), dt.datetime(2024, 1, 1)
+    rows = [listing_row("FOR SALE", id=f"K{draw.randrange(12)}", listing_type="Standard", price=float(draw.randrange(3)),
+                        ingestion_timestamp=draw.choice([None, start + dt.timedelta(days=draw.randrange(9))]))
+            for _ in range(60)] + [listing_row("FOR SALE", id="only", ingestion_timestamp=None)]
+    raw = listings_df(spark, "FOR SALE", rows)
+    for last in (None, start + dt.timedelta(days=8)):
+        runs = [(start + dt.timedelta(days=3), start + dt.timedelta(days=3)),
+                (start + dt.timedelta(days=6), start + dt.timedelta(days=6)), (last, start + dt.timedelta(days=9))]
+        dim = empty_dimension(spark)
+        for until, now in runs:
+            dim = spark.createDataFrame(apply_versions(dim, dimension_events(raw, "FOR SALE", until, now)).collect(), dim.schema)
+        got = dimension_through_runs(raw, "FOR SALE", runs)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, dim.collect()))
