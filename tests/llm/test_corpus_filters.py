@@ -155,6 +155,25 @@ def test_personal_data_adds_spelled_and_local_forms(spark):
     assert spans == {(400, "phone", "1 (555) 010-7788")}
 
 
+def test_personal_data_stays_with_its_document(spark, tmp_path):
+    # Made-up addresses; the files are split differently while the result is read.
+    rows = [(i, "a@b.com " * (i % 7)) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    splits = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "4096"}
+    before = {name: spark.conf.get(name) for name in splits}
+    try:
+        for name, value in splits.items():
+            spark.conf.set(name, value)
+        found = personal_data.document_personal_data(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert {r["doc_id"]: r["n_email"] for r in found.collect()} == {i: i % 7 for i, _ in rows}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_folds_of_odd_ids(spark):
     rows = spark.createDataFrame([(None,), (0,), (-5,)], "doc_id bigint").select("doc_id", fold(F.col("doc_id"), 3).alias("f")).collect()
     assert [r["f"] for r in rows] == [0, zlib.crc32(b"0") % 3, zlib.crc32(b"-5") % 3]
