@@ -155,6 +155,17 @@ def test_personal_data_adds_spelled_and_local_forms(spark):
     assert spans == {(400, "phone", "1 (555) 010-7788")}
 
 
+def test_personal_data_adds_local_numbers_without_brackets(spark):
+    # Made-up contacts: numbers with a country code, dates and part numbers teach the trees, then common local forms are judged.
+    rows = [f"call me on +1 555-{i:03d}-4567 today" for i in range(200)] + [f"call me on +49 30 1234{i:04d} today" for i in range(200)]
+    rows += [f"sent on 2024-05-{i % 30 + 1:02d} with part x{i:04d}0001234567{i:04d}z" for i in range(200)]
+    local = [number for i in range(100) for number in (f"555-{i:03d}-4567", f"030 123456{i:02d}", f"01 23 45 67 {i:02d}")]
+    docs = spark.createDataFrame(list(enumerate([*rows, *[f"call me on {number} today" for number in local]])), "row bigint, text string")
+    found = personal_data.personal_data(docs).where("NOT certain").collect()
+    assert {(s["row"] - len(rows), s["kind"], s["start"], s["end"]) for s in found} == {
+        (i, "phone", 11, 11 + len(number)) for i, number in enumerate(local)}
+
+
 def test_personal_data_stays_with_its_document(spark, tmp_path):
     # Made-up addresses; the files are split differently while the result is read.
     rows = [(i, "a@b.com " * (i % 7)) for i in range(400)]
