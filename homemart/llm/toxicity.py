@@ -59,21 +59,23 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.intercept, -50, 50))))
 
 
-def train(texts: list[str | None], toxic: list[int], min_count: int = 2, confidence: float = 3.5) -> ToxicityModel:
+def train(texts: list[str | None], toxic: list[int], min_count: int = 2, confidence: float = 3.5,
+          thinned: float = 0.0) -> ToxicityModel:
     """Fit both word models on four fifths of the texts and the calibration on the rest.
 
     Words and bigrams seen fewer than ``min_count`` times in both classes
     together are left to the back-off; expressions whose counts in the two
     classes differ by less than ``CONTRAST`` or by fewer than ``confidence``
     standard deviations take the shared estimate.  With one class missing, every text gets the share of the
-    class that is there.
+    class that is there.  ``thinned`` is the log of the share of toxic texts that
+    was sampled over that of ordinary ones; the calibration takes it back out.
     """
     labels = np.asarray(toxic, dtype=np.int64)
     held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
     model = _count([t for t, h in zip(texts, held) if not h], labels[~held], min_count, confidence)
     check = held if held.any() and len(set(labels[held])) == 2 else np.ones(len(texts), bool)
     evidence = np.array([model.evidence(t) for t, c in zip(texts, check) if c])
-    model.slope, model.intercept = _logistic(evidence, labels[check])
+    model.slope, model.intercept = _logistic(evidence, labels[check], thinned)
     return model
 
 
@@ -149,11 +151,11 @@ def _lookup(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndar
     return out
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a ridge-damped logistic curve (Newton's method), at the classes' own shares."""
+def _logistic(x: np.ndarray, y: np.ndarray, thinned: float) -> tuple[float, float]:
+    """Slope and intercept of a ridge-damped logistic curve (Newton's method), at the classes' shares before thinning."""
     share = (y.sum() + 1) / (len(y) + 2) if len(y) else 0.0
     if len(set(y.tolist())) < 2:
-        return 0.0, float(np.log(share / (1 - share))) if len(y) else -50.0
+        return 0.0, float(np.log(share / (1 - share))) - thinned if len(y) else -50.0
     scale = max(float(np.abs(x).max()), 1e-9)
     a = np.stack([x / scale, np.ones_like(x)], axis=1)
     beta = np.zeros(2)
@@ -161,7 +163,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         p = 1 / (1 + np.exp(-np.clip(a @ beta, -50, 50)))
         h = (a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2)
         beta = beta + np.linalg.solve(h, a.T @ (y - p) - 1e-3 * beta)
-    return float(beta[0] / scale), min(float(beta[1]), -0.1)  # a text without evidence is not called toxic
+    return float(beta[0] / scale), min(float(beta[1]) - thinned, -0.1)  # a text without evidence is not called toxic
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ToxicityModel:
@@ -169,18 +171,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) ->
 
     ``labels`` holds (doc_id, toxic 0/1); of repeated labels the highest counts
     and null ones are ignored.  Larger classes are thinned by a hash of the id,
-    so the same documents are taken on every run.
+    so the same documents are taken on every run, and the scores still follow the
+    classes' shares among all labels.
     """
-    marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
+    shares = {label: min(1.0, sample_rows / size) for label, size in sizes.items()}
     taken = F.lit(False)
-    for label, size in sizes.items():
-        share = int(min(1.0, sample_rows / size) * (1 << 20))
-        taken = taken | ((F.col("toxic") == label) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share))
+    for label, share in shares.items():
+        taken = taken | ((F.col("toxic") == label) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))))
     sample = F.broadcast(marked.where(taken))  # its size is bounded by sample_rows
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic").toPandas()
     rows = rows.drop_duplicates().sort_values(["doc_id", "text"], ignore_index=True)
-    return train(list(rows["text"]), [int(label > 0) for label in rows["toxic"]])
+    return train(list(rows["text"]), list(rows["toxic"]), thinned=float(np.log(shares.get(1, 1.0) / shares.get(0, 1.0))))
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:

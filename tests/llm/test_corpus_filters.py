@@ -75,6 +75,15 @@ def test_toxicity_fit_takes_each_document_once(spark):
     assert all((row["p"] >= 0.5) == (row["doc_id"] % 2 == 1) for row in scored)
 
 
+def test_toxicity_scores_do_not_depend_on_thinning(spark):
+    # Made-up texts, one in nine toxic; the invented insult is in most toxic and some ordinary ones.
+    rows = [(i, with_insult(ENGLISH[i % 3], i) if (i // 9) % 10 < (7 if i % 9 == 0 else 1) else ENGLISH[i % 3], None) for i in range(4500)]
+    docs, labels = docs_of(spark, rows), spark.createDataFrame([(i, int(i % 9 == 0)) for i, _, _ in rows], "doc_id bigint, toxic int")
+    every, thinned = (toxicity.fit_toxicity(docs, labels, sample_rows=n) for n in (4500, 500))
+    for model in (every, thinned):
+        assert np.mean([model.probability(text) for _, text, _ in rows]) == pytest.approx(1 / 9, abs=0.04)
+
+
 def repeated_by_hand(words):
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     twice = {w for w, n in Counter(windows).items() if n > 1}
