@@ -4,7 +4,8 @@ The mixture is a row of slots of equal word count.  Slot k looks up the point
 frac(k times the golden ratio) in the sources' cumulative shares; such points
 fill the unit interval evenly, so every stretch of the schedule has the wanted
 proportions.  The r-th slot of a source takes the r-th block of the source's
-shuffled words, and starts over when the source is used up.
+shuffled words, and starts over when the source is used up.  Sources that would
+get less than two slots or so give their exact number of words instead.
 """
 
 from __future__ import annotations
@@ -56,20 +57,28 @@ def mixture(docs: DataFrame, weights: list[float], share: float = 1.5, most_repe
         F.xxhash64("doc_id", F.lit("shuffle")).alias("shuffled")), "document-sizes")
     targets = stored(source_targets(sizes, weights, share, most_repeats), "source-targets")
 
-    slots = stored(_schedule(targets, block_words), "mixing-schedule")
+    few = F.col("target") < 2 * block_words
+    slots = stored(_schedule(targets.where(~few), block_words), "mixing-schedule")
     ranked = running_total(slots, "source", F.floor(F.col("slot") / STRIDE), ["slot"], F.lit(1), "rank")
     blocks_of = F.ceil(F.col("source_size") / block_words)
     uses = (ranked.withColumn("pass", F.floor(F.col("rank") / blocks_of)).where(F.col("pass") < most_repeats)
             .groupBy(F.col("source").alias("used_source"), (F.col("rank") % blocks_of).alias("used_block"))
-            .agg(F.count("*").alias("uses")))
+            .agg(F.count("*").alias("uses")).withColumn("until", F.lit(None).cast("long")))
+    # Each pass over a source with few words ends at its last word or where the target is met.
+    left = F.round("target").cast("long") - F.col("pass") * F.col("source_size")
+    exact = (targets.where(few).withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(int(most_repeats)))))
+             .withColumn("until", F.least("source_size", left)).where("until > 0")
+             .select(F.col("source").alias("used_source"), F.explode(F.sequence(F.lit(0), F.floor((F.col("until") - 1) / block_words))).alias("used_block"),
+                     F.lit(1).alias("uses"), "until"))
+    uses = uses.unionByName(exact)
 
     placed = running_total(sizes.where("size > 0"), "source", hash_slice(F.col("shuffled")), ["shuffled", "doc_id", "text_key", "row"],
                            F.col("size"), "start")
     end = F.col("start") + F.col("size")
     pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
-    words = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    taken = (pieces.withColumn("words", words)
-             .join(uses, F.col("source").eqNullSafe(F.col("used_source")) & (F.col("block") == F.col("used_block")))
+    words = F.least(end, (F.col("block") + 1) * block_words, "until") - F.greatest("start", F.col("block") * block_words)
+    taken = (pieces.join(uses, F.col("source").eqNullSafe(F.col("used_source")) & (F.col("block") == F.col("used_block")))
+             .withColumn("words", F.greatest(words, F.lit(0)))
              .groupBy("row").agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
     return (sizes.join(taken, "row", "left")
             .join(targets.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")))

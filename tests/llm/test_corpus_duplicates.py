@@ -135,6 +135,16 @@ def test_mixture_meets_its_targets(spark):
     assert mixed.columns == docs.columns and abs(mixed.selectExpr("sum(length(text)) / 2").first()[0] - 1.5 * total) < 0.05 * total
 
 
+def test_mixture_keeps_tiny_sources(spark):
+    rows = [(i, "w " * 100, "large") for i in range(400)] + [(1000 + i, "w " * (5 + i % 20), f"tiny{i // 2}") for i in range(200)]
+    taken, target = defaultdict(int), {}
+    for r in mixing.mixture(docs_of(spark, rows), [3, 1, 2], share=0.02).collect() + mixing.mixture(docs_of(spark, rows), [3, 1, 2]).collect():
+        key = (r["source_size"], r["target"], r["doc_id"] // 2 if r["doc_id"] >= 1000 else "large")
+        taken[key] += r["taken"]
+        target[key] = r["target"]
+    assert len(target) == 202 and all(taken[k] == round(target[k]) for k in target if k[2] != "large")
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_plan_places_every_piece_once(seed):
     rng = np.random.default_rng(seed)
