@@ -75,8 +75,8 @@ def tfidf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from far-apart seeds: the unit centroids and each vector's cosine to its own."""
+def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spherical k-means from far-apart seeds: the unit centroids that have members, each vector's centroid and its cosine to it."""
     centres = [vectors.mean(axis=0)]
     nearest = vectors @ (centres[0] / max(float(np.linalg.norm(centres[0])), 1e-9))
     centres = [vectors[int(nearest.argmax())]]
@@ -88,7 +88,9 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
         sums = np.stack([vectors[member == i].sum(axis=0) if (member == i).any() else centroids[i]
                          for i in range(len(centroids))])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centroids.astype(np.float32), (vectors @ centroids.T).max(axis=1)
+    cosine = vectors @ centroids.T
+    used, member = np.unique(cosine.argmax(axis=1), return_inverse=True)
+    return centroids[used].astype(np.float32), member, cosine.max(axis=1)
 
 
 @dataclass
@@ -145,10 +147,8 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample_rows: int = 300) ->
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
         texts = texts.sort_values(["doc_id", "text"])
         vectors = np.concatenate([tfidf(counts, idf) for counts in ngram_counts(list(texts["text"]))])
-        centres, cosine = cluster(vectors, clusters)
-        member = (vectors @ centres.T).argmax(axis=1)
-        accepted = [float(np.quantile(cosine[member == i], 0.01)) * 0.5 if (member == i).any() else 1.0
-                    for i in range(len(centres))]
+        centres, member, cosine = cluster(vectors, clusters)
+        accepted = [float(np.quantile(cosine[member == i], 0.01)) * 0.5 for i in range(len(centres))]
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "accepted": accepted, "centroid": [c.tobytes() for c in centres]})
 
     spark = docs.sparkSession
