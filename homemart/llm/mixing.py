@@ -110,10 +110,11 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, m
     without words are left out.
     """
     plan = mixture(docs, weights, share, most_repeats).where("taken > 0")
-    copies = (plan.groupBy(F.col("doc_id").alias("of_doc"), "text_key")
-              .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == copies["text_key"]))
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns]))
+    uses = (plan.groupBy("doc_id", "text_key")
+            .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("use.doc_id")) & (F.xxhash64("doc.text") == F.col("use.text_key"))
+    joined = docs.alias("doc").join(uses.alias("use"), same)
+    return joined.select(F.struct("doc.*").alias("doc"), F.explode(F.sequence(F.lit(1), F.col("use.copies")))).select("doc.*")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

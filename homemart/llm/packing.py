@@ -14,7 +14,7 @@ import os
 import zlib
 from base64 import b64decode
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from homemart.llm.ranks import hash_slice, running_total
 from homemart.llm.text import stored
@@ -37,6 +38,26 @@ def byte_tokenizer(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_MARK: END_MARK_ID})
 
 
+def text_encoder(rank_file: str) -> Callable[[str], list[int]]:
+    """The token ids of a text, as the rank file and the .json file of the same name both define them.
+
+    The rank file's encoder is several times faster, but cannot split runs of about
+    a million blanks; texts that it refuses go to the .json file's.
+    """
+    fast = byte_tokenizer(rank_file)
+    thorough: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not thorough:
+                thorough.append(Tokenizer.from_file(os.path.splitext(rank_file)[0] + ".json"))
+            return thorough[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int) -> DataFrame:
     """Tokenise every text, add id 0 and cut documents longer than ``capacity``.
 
@@ -45,11 +66,11 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int) -> DataFrame:
     little-endian 32-bit numbers).  A null text counts as empty.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_tokenizer(rank_file)
+        encode = text_encoder(rank_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), 0], dtype="<u4")
+                ids = np.array([*encode(text or ""), 0], dtype="<u4")
                 start = 0
                 for piece in range(-(-len(ids) // capacity)):
                     end = start + (capacity if piece else (len(ids) - 1) % capacity + 1)

@@ -1,39 +1,64 @@
 """Toxicity scores from two class-conditional Kneser-Ney word models.
 
-One bigram model is trained on toxic and one on ordinary texts.  Each backs off
-from its own bigrams to its own continuation counts and from there to the
-continuation counts of both classes together, so that an expression too rare to
-tell the classes apart adds almost nothing.  A text's evidence is the difference
-of the two log-likelihoods per word; a logistic curve fitted on texts that the
-counts have not seen turns it into a probability.
+One bigram model describes toxic and one ordinary texts.  Each takes its own
+discounted counts of a word or bigram and backs off to the counts of both
+classes together, the more so the less those counts differ beyond chance: an
+expression too rare to tell the classes apart adds almost nothing, yet no
+expression is left out.  A text's evidence is the difference of the two
+log-likelihoods per word; a logistic curve fitted on texts that the counts have
+not seen turns it into a probability.
+
+Words and bigrams are counted by Spark tasks.  Only numbers reach the driver:
+the counts of expressions found in several texts, and one value per sampled text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from homemart.llm.text import fold
+from homemart.llm.text import fold, stored
 
 _WORD = re.compile(r"[^\W\d_]+")
-RARE, START = 0, 1  # ids of words outside the vocabulary and of the text's start
+START, ANY = 1, 2  # stand before a text's first word, and for whatever comes before a word
 DISCOUNT = 0.75
-_NONE = np.zeros(0, np.int64)
+PARTS = 3  # the calibration scores each part of the sample with the counts of the others
 CONTRAST = 4.0  # topics and languages shift common words by less than this between the classes
+WORD_CERTAINTY, PAIR_CERTAINTY = (5.0, 8), (8.0, 8)  # standard deviations at which own counts weigh half, and steepness
+_ids: dict[str, int] = {}
+
+
+def word_ids(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words, in order."""
+    if len(_ids) > 1 << 20:
+        _ids.clear()
+    ids = []
+    for word in _WORD.findall(text.lower()) if text else ():
+        found = _ids.get(word)
+        if found is None:
+            found = _ids[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        ids.append(found)
+    return np.array(ids, np.uint64).view(np.int64)
+
+
+def pair_ids(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each pair of word hashes."""
+    return before * np.int64(0x1E3779B97F4A7C15) + words
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios (toxic over ordinary) of words and kept bigrams, and the calibration."""
+    """Log-likelihood ratios (toxic over ordinary) of words and bigrams, by sorted hash, and the calibration."""
 
-    vocabulary: dict[str, int]
+    words: np.ndarray
     word_ratio: np.ndarray
     pairs: np.ndarray
     pair_ratio: np.ndarray
@@ -42,100 +67,92 @@ class ToxicityModel:
 
     def evidence(self, text: str | None) -> float:
         """Mean log-likelihood ratio per word; 0 for a text without words."""
-        words = _WORD.findall(text.lower()) if text else []
-        if not words:
+        words = word_ids(text)
+        if not len(words):
             return 0.0
-        get = self.vocabulary.get
-        ids = np.fromiter((get(word, RARE) for word in words), np.int64, len(words))
-        before = np.concatenate(([START], ids[:-1]))
-        ratio = self.word_ratio[ids]
-        if len(self.pairs):
-            keys = before * len(self.word_ratio) + ids
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            ratio = np.where(self.pairs[at] == keys, self.pair_ratio[at], ratio)
-        return float(ratio.mean())
+        ratio = _lookup(words, self.words, self.word_ratio, 0.0)
+        return float(_lookup(pair_ids(np.concatenate(([START], words[:-1])), words), self.pairs, self.pair_ratio, ratio).mean())
 
     def probability(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.intercept, -50, 50))))
 
 
-def train(texts: list[str | None], toxic: list[int], min_count: int = 2, confidence: float = 3.5,
-          thinned: float = 0.0) -> ToxicityModel:
-    """Fit both word models on four fifths of the texts and the calibration on the rest.
+def _lookup(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+    """The value of every wanted key, ``default`` where the sorted keys lack it."""
+    if not len(keys):
+        return np.zeros(len(wanted)) + default
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
 
-    Words and bigrams seen fewer than ``min_count`` times in both classes
-    together are left to the back-off; expressions whose counts in the two
-    classes differ by less than ``CONTRAST`` or by fewer than ``confidence``
-    standard deviations take the shared estimate.  With one class missing, every text gets the share of the
-    class that is there.  ``thinned`` is the log of the share of toxic texts that
-    was sampled over that of ordinary ones; the calibration takes it back out.
-    """
-    labels = np.asarray(toxic, dtype=np.int64)
-    held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
-    model = _count([t for t, h in zip(texts, held) if not h], labels[~held], min_count, confidence)
-    check = held if held.any() and len(set(labels[held])) == 2 else np.ones(len(texts), bool)
-    evidence = np.array([model.evidence(t) for t, c in zip(texts, check) if c])
-    model.slope, model.intercept = _logistic(evidence, labels[check], thinned)
-    return model
 
+def expression_counts(sample: DataFrame) -> DataFrame:
+    """How often words follow each other in ``sample`` (part, text, toxic).
 
-def _count(texts: list[str | None], labels: np.ndarray, min_count: int, confidence: float) -> ToxicityModel:
-    ids: dict[str, int] = {}
-    sequences = [np.fromiter((ids.setdefault(w, len(ids) + 2) for w in _WORD.findall((t or "").lower())), np.int64)
-                 for t in texts]
-    total = np.bincount(np.concatenate([_NONE, *sequences]), minlength=len(ids) + 2)
-    kept = np.flatnonzero(total >= min_count)
-    renumber = np.zeros(len(total), np.int64)
-    renumber[kept] = np.arange(2, len(kept) + 2)
-    vocabulary = {word: int(renumber[i]) for word, i in ids.items() if renumber[i]}
-    size = len(kept) + 2
-
-    own = [[renumber[s] for s, y in zip(sequences, labels) if y == label and len(s)] for label in (0, 1)]
-    pairs_of = [[np.concatenate(([START], s[:-1])) * size + s for s in texts_] for texts_ in own]
-    keys, counts = zip(*[_tally(parts) for parts in pairs_of])
-    texts_of = [float((labels == label).sum()) for label in (0, 1)]
+    Rows: part, before, word, and for ordinary and toxic texts the occurrences
+    (n0, n1) and the texts that hold them (t0, t1).  Rows with ``before`` = ANY count words alone.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, text, toxic in zip(batch["part"], batch["text"], batch["toxic"]):
+                words = word_ids(text)
+                before = np.concatenate(([START], words[:-1]))[:len(words)]
+                _, first, n = np.unique(pair_ids(before, words), return_index=True, return_counts=True)
+                alone, times = np.unique(words, return_counts=True)
+                yield pd.DataFrame({"part": part, "before": np.concatenate((before[first], np.full(len(alone), ANY))),
+                                    "word": np.concatenate((words[first], alone)), "toxic": toxic, "n": np.concatenate((n, times))})
+
+    rows = sample.select("part", "text", "toxic").mapInPandas(count, "part int, before bigint, word bigint, toxic int, n bigint")
+    of_class = lambda value, label: F.sum(F.when(F.col("toxic") == label, value).otherwise(0))
+    return rows.groupBy("part", "before", "word").agg(
+        *[of_class(F.col("n"), k).alias(f"n{k}") for k in (0, 1)], *[of_class(F.lit(1), k).alias(f"t{k}") for k in (0, 1)])
+
+
+def likelihood_ratios(counts: DataFrame, texts: tuple[int, int], min_texts: int = 2) -> ToxicityModel:
+    """Both word models from the counts of ``texts`` ordinary and toxic texts, as log-ratios without calibration.
+
+    Words and bigrams found in fewer than ``min_texts`` texts are left to the back-off.
+    """
+    total = counts.groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "t0", "t1")])
+    alone = F.col("before") == ANY
+    words = (total.groupBy("word").agg(*[F.count_if(~alone & (F.col(f"n{k}") > 0)).alias(f"c{k}") for k in (0, 1)],
+                                       *[F.sum(F.when(alone, F.col(f"t{k}")).otherwise(0)).alias(f"t{k}") for k in (0, 1)])
+             .where(F.col("t0") + F.col("t1") >= min_texts).toPandas().sort_values("word"))
+    followed = (total.where(~alone).groupBy("before").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count("*").alias("types"))
+                .where("n0 + n1 > 1").toPandas().sort_values("before"))
+    pairs = total.where(~alone & (F.col("t0") + F.col("t1") >= min_texts)).toPandas()
 
     # Words: continuation counts (distinct words before them), which copied or repeated passages do not inflate.
-    continuation = [np.bincount(k % size, minlength=size).astype(float) for k in keys]
-    holding = [np.bincount(np.concatenate([_NONE, *map(np.unique, s)]), minlength=size) for s in own]
-    apart = _differ(*map(np.minimum, continuation, holding), *texts_of, confidence)
-    apart[[RARE, START]] = False
-    shared = (continuation[0] + continuation[1] + 1) / (sum(map(len, keys)) + size)
-    words = [np.where(apart, _discounted(c, shared), shared) for c in continuation]
-
-    # Bigrams: their own discounted counts where those tell the classes apart, else only the back-off.
-    pairs = np.union1d(*keys)
-    seen = [_lookup(pairs, k, n) for k, n in zip(keys, counts)]
-    evidence = []
-    for parts in pairs_of:
-        earlier = [np.searchsorted(pairs, p) * size + np.concatenate(([START], p[:-1] // size)) for p in parts]
-        contexts = np.bincount(_tally(earlier)[0] // size, minlength=len(pairs))
-        evidence.append(np.minimum(contexts, _lookup(pairs, *_tally([np.unique(p) for p in parts]))))
-    keep = _differ(*evidence, *texts_of, confidence) & (pairs % size != RARE) & (pairs // size != RARE)
-    before, after = pairs[keep] // size, pairs[keep] % size
-    pooled = np.maximum(sum(np.bincount(k // size, n, minlength=size) for k, n in zip(keys, counts)), 1)
-    back_off = np.minimum(DISCOUNT * np.bincount(pairs // size, minlength=size) / pooled, 1)
-    chances = []
-    for k, n, s, own in zip(keys, counts, seen, words):
-        history = np.maximum(np.bincount(k // size, n, minlength=size), 1)
-        chances.append(np.maximum(s[keep] - DISCOUNT, 0) / history[before] + back_off[before] * own[after])
-    return ToxicityModel(vocabulary, np.log(words[1]) - np.log(words[0]), pairs[keep],
-                         np.log(np.maximum(chances[1], 1e-12)) - np.log(np.maximum(chances[0], 1e-12)))
-
-
-def _tally(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all parts and how often each occurs."""
-    keys, counts = np.unique(np.concatenate([_NONE, *parts]), return_counts=True)
-    return keys, counts.astype(float)
-
-
-def _differ(ordinary: np.ndarray, toxic: np.ndarray, n_ordinary: float, n_toxic: float, confidence: float) -> np.ndarray:
-    """Whether an expression is, by the texts and contexts that hold it, CONTRAST times likelier in one class, and by more than chance explains."""
-    share = n_toxic / max(n_ordinary + n_toxic, 1)
+    ids = words["word"].to_numpy(np.int64)
+    seen = [words[f"c{k}"].to_numpy(float) for k in (0, 1)]
+    apart = _certainty(*[np.minimum(words[f"t{k}"].to_numpy(float), seen[k]) for k in (0, 1)], texts, *WORD_CERTAINTY)
+    shared = (seen[0] + seen[1] + 1) / (seen[0].sum() + seen[1].sum() + len(ids) + 1)
+    chance = [apart * _discounted(own, shared) + (1 - apart) * shared for own in seen]
+    word_ratio = np.log(chance[1]) - np.log(chance[0])
+
+    # Bigrams: their own discounted counts, and what those leave over by the words' chances.
+    before, after = pairs["before"].to_numpy(np.int64), pairs["word"].to_numpy(np.int64)
+    history = [_lookup(before, followed["before"].to_numpy(np.int64), followed[c].to_numpy(float), 1.0) for c in ("n0", "n1", "types")]
+    back_off = np.minimum(DISCOUNT * history[2] / np.maximum(history[0] + history[1], 1), 1)
+    joint = [np.maximum(pairs[f"n{k}"].to_numpy(float) - DISCOUNT, 0) / np.maximum(history[k], 1)
+             + back_off * _lookup(after, ids, chance[k], 1e-12) for k in (0, 1)]
+    apart = _certainty(pairs["t0"].to_numpy(float), pairs["t1"].to_numpy(float), texts, *PAIR_CERTAINTY)
+    pair_ratio = apart * (np.log(joint[1]) - np.log(joint[0])) + (1 - apart) * _lookup(after, ids, word_ratio, 0.0)
+    keys, at = np.unique(pair_ids(before, after), return_index=True)
+    return ToxicityModel(ids, word_ratio, keys, pair_ratio[at])
+
+
+def _certainty(ordinary: np.ndarray, toxic: np.ndarray, texts: tuple[int, int], half: float, steepness: int) -> np.ndarray:
+    """How far (0 to 1) the texts that hold an expression show that the classes use it differently.
+
+    Rises with the distance from the count that chance explains, in standard
+    deviations, and with the contrast between the classes.
+    """
+    share = texts[1] / max(sum(texts), 1)
     both = ordinary + toxic
-    beyond_chance = np.abs(toxic - share * both) > confidence * np.sqrt(np.maximum(both * share * (1 - share), 1e-9))
+    deviations = np.abs(toxic - share * both) / np.sqrt(np.maximum(both * share * (1 - share), 1e-9))
     in_toxic, in_ordinary = toxic * (1 - share), ordinary * share
-    return beyond_chance & (np.maximum(in_toxic, in_ordinary) >= CONTRAST * np.minimum(in_toxic, in_ordinary))
+    less_contrast = np.minimum(in_toxic, in_ordinary) * CONTRAST / np.maximum(np.maximum(in_toxic, in_ordinary), 1e-9)
+    return 1 / (1 + (half / np.maximum(deviations, 1e-9)) ** steepness) / (1 + less_contrast ** 4)
 
 
 def _discounted(own: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -144,13 +161,6 @@ def _discounted(own: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return np.maximum(own - DISCOUNT, 0) / mass + DISCOUNT * max((own > 0).sum(), 1) / mass * shared
 
 
-def _lookup(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of every wanted key, 0 where the sorted keys lack it."""
-    out = np.zeros(len(wanted))
-    out[np.searchsorted(wanted, keys)] = values
-    return out
-
-
 def _logistic(x: np.ndarray, y: np.ndarray, thinned: float) -> tuple[float, float]:
     """Slope and intercept of a ridge-damped logistic curve (Newton's method), at the classes' shares before thinning."""
     share = (y.sum() + 1) / (len(y) + 2) if len(y) else 0.0
@@ -163,7 +173,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, thinned: float) -> tuple[float, floa
         p = 1 / (1 + np.exp(-np.clip(a @ beta, -50, 50)))
         h = (a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2)
         beta = beta + np.linalg.solve(h, a.T @ (y - p) - 1e-3 * beta)
-    return float(beta[0] / scale), min(float(beta[1]) - thinned, -0.1)  # a text without evidence is not called toxic
+    return float(beta[0] / scale), float(beta[1]) - thinned
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ToxicityModel:
@@ -172,18 +182,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) ->
     ``labels`` holds (doc_id, toxic 0/1); of repeated labels the highest counts
     and null ones are ignored.  Larger classes are thinned by a hash of the id,
     so the same documents are taken on every run, and the scores still follow the
-    classes' shares among all labels.
+    classes' shares among all labels.  With one class missing, every text gets the
+    share of the class that is there.
     """
+    spark = docs.sparkSession
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
     shares = {label: min(1.0, sample_rows / size) for label, size in sizes.items()}
     taken = F.lit(False)
     for label, share in shares.items():
         taken = taken | ((F.col("toxic") == label) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))))
-    sample = F.broadcast(marked.where(taken))  # its size is bounded by sample_rows
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic").toPandas()
-    rows = rows.drop_duplicates().sort_values(["doc_id", "text"], ignore_index=True)
-    return train(list(rows["text"]), list(rows["toxic"]), thinned=float(np.log(shares.get(1, 1.0) / shares.get(0, 1.0))))
+    chosen = F.broadcast(marked.where(taken))  # its size is bounded by sample_rows
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").distinct()
+                    .select("text", "toxic", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int").alias("part")), "toxicity-sample")
+    texts = {(row["part"], row["toxic"]): row["count"] for row in sample.groupBy("part", "toxic").count().collect()}
+    held = lambda *parts: tuple(sum(texts.get((p, label), 0) for p in parts) for label in (0, 1))
+    counts = stored(expression_counts(sample), "toxicity-counts")
+
+    others = [[p for p in range(PARTS) if p != part] for part in range(PARTS)]
+    unseen = [likelihood_ratios(counts.where(F.col("part").isin(parts)), held(*parts)) for parts in others]
+    shared = spark.sparkContext.broadcast(unseen)
+
+    @pandas_udf("double")
+    def evidence(text: pd.Series, part: pd.Series) -> pd.Series:
+        return pd.Series([shared.value[p].evidence(t) for t, p in zip(text, part)], dtype="float64")
+
+    scored = sample.select(evidence("text", "part").alias("evidence"), "toxic").toPandas()  # numbers of the sampled rows
+    shared.unpersist()
+    model = likelihood_ratios(counts, held(*range(PARTS)))
+    model.slope, model.intercept = _logistic(scored["evidence"].to_numpy(float), scored["toxic"].to_numpy(int),
+                                             float(np.log(shares.get(1, 1.0) / shares.get(0, 1.0))))
+    return model
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:

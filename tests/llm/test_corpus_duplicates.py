@@ -172,3 +172,22 @@ def test_packed_pieces_hold_the_tokens(spark):
         assert zlib.crc32(np.array(part, "<u4").tobytes()) == r["ids_crc32"] and (r["piece"] == 0 or r["length"] == 64)
     assert sum(r["length"] for r in rows) == sum(map(len, ids)) + len(ids[4])
     assert packing.packed(docs_of(spark, []), os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_packing_of_very_long_blank_runs(spark, blank):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = f"start{blank * 2_000_000}end"
+    ids = [*Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids, 0]
+    rows = packing.packed(docs_of(spark, [(1, text, "s")]), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    assert sum(r["length"] for r in rows) == len(ids)
+    assert all(zlib.crc32(np.array(ids[r["start"]:r["start"] + r["length"]], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+
+
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    names = ["copies", "of_doc", "text_key", "taken", "size", "col", "doc", "use"]
+    docs = docs_of(spark, [(i, "w " * 50, f"s{i % 3}") for i in range(60)]).selectExpr("*", *[f"doc_id AS {name}" for name in names])
+    mixed = mixing.mixed_documents(docs, [3, 1, 2])
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert rows and all(r[name] == r["doc_id"] for r in rows for name in names)

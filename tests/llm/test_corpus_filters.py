@@ -52,21 +52,69 @@ def test_language_without_examples(spark):
     assert model.nearest(["some text"])["lang"][0] is None
 
 
-def test_toxicity_on_unseen_texts():
+def toxicity_model(spark, texts, labels):
+    return toxicity.fit_toxicity(docs_of(spark, [(i, text, None) for i, text in enumerate(texts)]),
+                                 spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, toxic int"))
+
+
+def test_toxicity_on_unseen_texts(spark):
     # Made-up sentences; a few invented insults stand for toxic expressions.
     filler = [f"{a} {b} {c}" for a in ENGLISH for b in ENGLISH for c in ENGLISH]
     texts = [with_insult(t, 7 * i) if i % 3 == 0 else t for i, t in enumerate(filler * 8)]
-    model = toxicity.train([*texts, None, ""], [int(i % 3 == 0) for i in range(len(texts))] + [0, 0])
+    model = toxicity_model(spark, [*texts, None, ""], [int(i % 3 == 0) for i in range(len(texts))] + [0, 0])
     assert model.probability(f"{ENGLISH[1]} what a blorp") > 0.5 > model.probability(ENGLISH[1])
     assert 0 <= model.probability(None) == model.probability("") < 0.5
 
 
 @pytest.mark.parametrize("labels", [[], [0] * 5, [1] * 5])
-def test_toxicity_with_a_class_missing(labels):
-    model = toxicity.train(["some words"] * len(labels), labels)
+def test_toxicity_with_a_class_missing(spark, labels):
+    model = toxicity_model(spark, ["some words"] * len(labels), labels)
     assert (model.probability("some words") >= 0.5) == (sum(labels) > 0)
 
 
+def test_toxicity_ratios_by_hand(spark):
+    """Both Kneser-Ney models written out with dictionaries; START stands before the first word."""
+    texts = [(with_insult(ENGLISH[i % 3], i), 1) if i % 4 == 0 else (ENGLISH[i % 3], 0) for i in range(60)] + [("", 0), ("once", 1)]
+    n_texts = [sum(y == k for _, y in texts) for k in (0, 1)]
+    pairs, holding = [Counter(), Counter()], [Counter(), Counter()]
+    for text, y in texts:
+        words = text.split()
+        here = list(zip(["START", *words], words))
+        pairs[y].update(here)
+        holding[y].update({*here, *words})
+    words = sorted({w for _, w in [*pairs[0], *pairs[1]] if holding[0][w] + holding[1][w] > 1})
+    before = [{w: len({b for b, v in pairs[k] if v == w}) for w in words} for k in (0, 1)]
+    share = n_texts[1] / sum(n_texts)
+
+    def certainty(ordinary, toxic, half, steep):
+        spread = math.sqrt((ordinary + toxic) * share * (1 - share))
+        low, high = sorted((toxic * (1 - share), ordinary * share))
+        return 1 / (1 + (half * spread / max(abs(toxic - share * (ordinary + toxic)), 1e-9)) ** steep) / (1 + (4 * low / high) ** 4)
+
+    total = [sum(before[k].values()) for k in (0, 1)]
+    chance, weight = [{}, {}], {w: certainty(*[min(holding[k][w], before[k][w]) for k in (0, 1)], 5, 8) for w in words}
+    for w in words:
+        shared = (before[0][w] + before[1][w] + 1) / (sum(total) + len(words) + 1)
+        for k in (0, 1):
+            own = max(before[k][w] - 0.75, 0) / total[k] + 0.75 * sum(n > 0 for n in before[k].values()) / total[k] * shared
+            chance[k][w] = weight[w] * own + (1 - weight[w]) * shared
+    wanted = {}
+    for b, w in {p for p in [*pairs[0], *pairs[1]] if holding[0][p] + holding[1][p] > 1}:
+        after = [sum(n for (x, _), n in pairs[k].items() if x == b) for k in (0, 1)]
+        back = min(1, 0.75 * len({p for p in [*pairs[0], *pairs[1]] if p[0] == b}) / sum(after))
+        own = [max(pairs[k][b, w] - 0.75, 0) / max(after[k], 1) + back * chance[k][w] for k in (0, 1)]
+        sure = certainty(holding[0][b, w], holding[1][b, w], 8, 8)
+        wanted[b, w] = sure * math.log(own[1] / own[0]) + (1 - sure) * math.log(chance[1][w] / chance[0][w])
+
+    sample = spark.createDataFrame([(0, text, y) for text, y in texts], "part int, text string, toxic int")
+    model = toxicity.likelihood_ratios(toxicity.expression_counts(sample), n_texts)
+    word_ratio = dict(zip(model.words.tolist(), model.word_ratio))
+    pair_ratio = dict(zip(model.pairs.tolist(), model.pair_ratio))
+    id_of = lambda w: np.array([toxicity.START]) if w == "START" else toxicity.word_ids(w)
+    assert word_ratio == pytest.approx({int(id_of(w)[0]): math.log(chance[1][w] / chance[0][w]) for w in words})
+    assert pair_ratio == pytest.approx({int(toxicity.pair_ids(id_of(b), id_of(w))[0]): r for (b, w), r in wanted.items()})
+
+
 def test_toxicity_fit_takes_each_document_once(spark):
     docs = docs_of(spark, [(i, with_insult(ENGLISH[i % 3], i) if i % 2 else ENGLISH[i % 3], None) for i in range(90)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(90)] + [(1, 0), (2, None), (None, 1)], "doc_id bigint, toxic int")
