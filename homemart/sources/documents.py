@@ -84,12 +84,23 @@ _MAP = "map<string,string>"
 
 # Stands before the text of a number while a body is parsed (a private-use character).
 _NUMBER_MARK = "\ue000"
+# Follows the body while it is parsed, so that text after the array's end is noticed.
+_END_MARK = "\ue001"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[\s,\]}])"
+# Spark would otherwise also take texts in single quotes and NaN, which JSON does not know.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _mark_numbers(body: Column) -> Column:
-    """Turn every number outside quoted text into a marked text."""
-    return F.regexp_replace(body, rf'\G((?:[^"0-9-]++|{_QUOTED})*+)(-?[0-9][0-9.eE+-]*+)', f'$1"{_NUMBER_MARK}$2"')
+    """Turn every number outside quoted text into a marked text, up to the first that JSON does not allow."""
+    return F.regexp_replace(body, rf'\G((?:[^"0-9-]++|{_QUOTED})*+)({_NUMBER})', f'$1"{_NUMBER_MARK}$2"')
+
+
+def array_elements(body: Column) -> Column:
+    """The elements of a text that is one valid JSON array, as JSON texts with marked numbers; else NULL."""
+    parts = F.from_json(F.concat(F.lit("["), _mark_numbers(body), F.lit(f',["{_END_MARK}"]]')), "array<array<string>>", _STRICT)
+    return F.when((F.size(parts) == 2) & (parts[1][0] == _END_MARK), parts[0])
 
 
 def _unmark_numbers(text: Column) -> Column:
@@ -105,19 +116,14 @@ def market_of_feed(feed: Column) -> Column:
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page_id (rows with the same page_id are copies).
 
-    Page bodies are large, so they are not shuffled to find copies: only
-    (page_id, row id) pairs are aggregated, and the ids that occur more than
-    once, with the row to keep, are joined back (broadcast when small).
+    Page bodies are large, so only those of repeated pages are shuffled: the ids that
+    occur more than once are found first and split the pages into two parts.
     """
     from homemart.operators.checks import bounded_broadcast
 
-    numbered = pages.withColumn("_rid", F.monotonically_increasing_id())
-    repeated = (numbered.groupBy("page_id")
-                .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_keep"))
-                .where(F.col("_n") > 1).select("page_id", "_keep"))
-    kept = numbered.join(bounded_broadcast(repeated), "page_id", "left") \
-        .where(F.col("_keep").isNull() | (F.col("_rid") == F.col("_keep")))
-    return kept.select(*pages.columns)
+    repeated = bounded_broadcast(pages.groupBy("page_id").count().where("count > 1").select("page_id"))
+    return (pages.join(repeated, "page_id", "left_anti")
+            .union(pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])).select(*pages.columns))
 
 
 def classify_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
@@ -133,7 +139,7 @@ def classify_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
     texts = F.col("document_texts")
     outcome = (F.when(~answered, "error").when(texts.isNull(), "malformed")
                .when(F.size(texts) == 0, "exhausted").otherwise("data"))
-    return (p.withColumn("document_texts", F.when(answered, F.from_json(_mark_numbers(F.col("body")), "array<string>")))
+    return (p.withColumn("document_texts", F.when(answered, array_elements(F.col("body"))))
             .withColumn("outcome", outcome)
             .withColumn("documents", F.when(texts.isNotNull(), F.size(texts).cast("bigint"))))
 

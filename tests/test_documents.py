@@ -158,3 +158,26 @@ def test_audit_ids_are_stable_per_page(spark):
 def test_numbers_and_dates_must_be_written_as_such(spark):
     found = _flat(spark, "sale_active", [doc(id="A", price="12d"), doc(id="B", removedDate=""), doc(id="C", price="1.5e3")])
     assert [found[i]["reason"] for i in range(3)] == ["price:not numeric", "removedDate:bad date", None]
+
+
+def test_bodies_must_be_one_valid_json_array(spark):
+    # Made-up bodies that look like listing pages but are not JSON.
+    broken = ['[{"id":"a","listedDate": 2024-01-01}]', '[{"id":"a","price": 007}]', '[{"id":"a","price": 1.2.3}]',
+              '[{"id":"a"}] trailing', '[{"id":"a"}]]', '[{"id":"a"}],[]', "[{'id':'a'}]", '[{"id":"a","price": NaN}]', '[{"id":"a"},]',
+              '{"id":"a"}', '"[]"', "null", "", '[{"id":"a"}', '[{"id":"a"}]}', '[{"id":"a","price": -}]', '[{"id":"a","price": 1.}]']
+    valid = [' [ ] ', '[{"id":"a","price":-0.50E+2 ,"x":[1,2]}]\n', '[{"id":"7 [,] 007","n":{"k":0}}, {"id":"b"}]', '[1, "text", null, [2]]']
+    rows = [page(i, "sale_active", None, T0, body=text) for i, text in enumerate(broken + valid)]
+    got = {r["page_id"]: (r["outcome"], r["documents"]) for r in D.classify_pages(pages_df(spark, rows)).collect()}
+    assert [got[i] for i in range(len(broken))] == [("malformed", None)] * len(broken)
+    assert [got[i][1] for i in range(len(broken), len(rows))] == [len(json.loads(text)) for text in valid]
+
+
+def test_repeated_pages_survive_another_file_split(spark, tmp_path):
+    rows = [page(i % 40, "sale_active", [doc(id=f"P-{i % 40}")], T0) for i in range(60)]
+    pages_df(spark, rows).repartition(7).write.parquet(str(tmp_path / "pages"))
+    for size in ("1k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        pages = D.distinct_pages(spark.read.parquet(str(tmp_path / "pages")))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128k" if size == "1k" else "128m")  # executors left or joined since
+        assert sorted(r["page_id"] for r in pages.select("page_id").collect()) == list(range(40))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
