@@ -162,10 +162,14 @@ def _discounted(own: np.ndarray, shared: np.ndarray) -> np.ndarray:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, thinned: float) -> tuple[float, float]:
-    """Slope and intercept of a ridge-damped logistic curve (Newton's method), at the classes' shares before thinning."""
+    """Slope and intercept of a ridge-damped logistic curve (Newton's method), at the classes' shares before thinning.
+
+    One ordinary text without evidence is added, so that a text is not called toxic where the labels are undecided.
+    """
     share = (y.sum() + 1) / (len(y) + 2) if len(y) else 0.0
     if len(set(y.tolist())) < 2:
         return 0.0, float(np.log(share / (1 - share))) - thinned if len(y) else -50.0
+    x, y = np.append(x, 0.0), np.append(y, 0)
     scale = max(float(np.abs(x).max()), 1e-9)
     a = np.stack([x / scale, np.ones_like(x)], axis=1)
     beta = np.zeros(2)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from homemart.llm import embedding_dedup, language, likelihood, line_dedup, mixing, packing, personal_data, quality, simhash, toxicity
+from homemart.llm import embedding_dedup, language, likelihood, line_dedup, mixing, packing, personal_data, quality, secret_scan, simhash, toxicity
 
 JOBS = [language.document_languages, toxicity.toxicity_scores, embedding_dedup.embedding_groups, line_dedup.line_dedup_digests,
         likelihood.document_likelihoods, simhash.document_fingerprint_groups, packing.packed_documents, quality.document_quality,
-        personal_data.document_personal_data, mixing.source_mixture, corpus_pipeline.run]
+        personal_data.document_personal_data, mixing.source_mixture, secret_scan.document_secrets, corpus_pipeline.run]
 
 
 def store(spark, folder, docs, labels, vectors):
