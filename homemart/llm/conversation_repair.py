@@ -284,8 +284,10 @@ def repaired_turns(turns: DataFrame, plan: DataFrame) -> DataFrame:
     """
     wanted = plan.select("conv_id", "segment", F.posexplode("kept").alias("place", "turn")).select("conv_id", "segment", "place", "turn.*")
     said = turns.select(_row_id(0).alias("id1"), _row_id(1).alias("id2"), F.col("role").alias("old_role"), "text").dropDuplicates(["id1", "id2"])
-    return wanted.join(said, ["id1", "id2"], "left").select(
-        "conv_id", "segment", "place", F.coalesce("role", "old_role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    place = ["conv_id", "segment", "place"]
+    inserted = wanted.where("id1 IS NULL").select(*place, "role", F.lit("").alias("text"))
+    return wanted.where("id1 IS NOT NULL").join(said, ["id1", "id2"]).select(
+        *place, F.coalesce("role", "old_role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text")).unionByName(inserted)
 
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:
