@@ -15,7 +15,7 @@ the counts of expressions found in several texts, and one value per sampled text
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,7 @@ DISCOUNT = 0.75
 PARTS = 3  # the calibration scores each part of the sample with the counts of the others
 CONTRAST = 4.0  # topics and languages shift common words by less than this between the classes
 WORD_CERTAINTY, PAIR_CERTAINTY = (5.0, 8), (8.0, 8)  # standard deviations at which own counts weigh half, and steepness
+NEGLIGIBLE = 3.0  # bigrams fewer standard deviations apart would weigh less than a thousandth
 _ids: dict[str, int] = {}
 
 
@@ -86,40 +87,51 @@ def _lookup(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: n
 
 
 def expression_counts(sample: DataFrame) -> DataFrame:
-    """How often words follow each other in ``sample`` (part, text, toxic).
+    """How often words follow each other in ``sample`` (part, text, toxic): one row per ``before`` and ``word``.
 
-    Rows: part, before, word, and for ordinary and toxic texts the occurrences
-    (n0, n1) and the texts that hold them (t0, t1).  Rows with ``before`` = ANY count words alone.
+    For every part p and class k (0 ordinary, 1 toxic), n<p>_<k> counts the occurrences and
+    t<p>_<k> the texts that hold them.  Rows with ``before`` = ANY count words alone.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for part, text, toxic in zip(batch["part"], batch["text"], batch["toxic"]):
                 words = word_ids(text)
                 before = np.concatenate(([START], words[:-1]))[:len(words)]
                 _, first, n = np.unique(pair_ids(before, words), return_index=True, return_counts=True)
                 alone, times = np.unique(words, return_counts=True)
-                yield pd.DataFrame({"part": part, "before": np.concatenate((before[first], np.full(len(alone), ANY))),
-                                    "word": np.concatenate((words[first], alone)), "toxic": toxic, "n": np.concatenate((n, times))})
+                rows.append((np.concatenate((before[first], np.full(len(alone), ANY))), np.concatenate((words[first], alone)),
+                             np.concatenate((n, times)), np.full(len(n) + len(times), 2 * part + toxic)))
+                if len(rows) == 64:
+                    yield pd.DataFrame(dict(zip(("before", "word", "n", "slot"), map(np.concatenate, zip(*rows)))))
+                    rows = []
+            if rows:
+                yield pd.DataFrame(dict(zip(("before", "word", "n", "slot"), map(np.concatenate, zip(*rows)))))
 
-    rows = sample.select("part", "text", "toxic").mapInPandas(count, "part int, before bigint, word bigint, toxic int, n bigint")
-    of_class = lambda value, label: F.sum(F.when(F.col("toxic") == label, value).otherwise(0))
-    return rows.groupBy("part", "before", "word").agg(
-        *[of_class(F.col("n"), k).alias(f"n{k}") for k in (0, 1)], *[of_class(F.lit(1), k).alias(f"t{k}") for k in (0, 1)])
+    rows = sample.select("part", "text", "toxic").mapInPandas(count, "before bigint, word bigint, n bigint, slot int")
+    slots = [(f"{p}_{k}", F.col("slot") == 2 * p + k) for p in range(PARTS) for k in (0, 1)]
+    return rows.groupBy("before", "word").agg(*[F.coalesce(F.sum(F.when(here, F.col("n"))), F.lit(0)).alias(f"n{name}") for name, here in slots],
+                                              *[F.count_if(here).alias(f"t{name}") for name, here in slots])
 
 
-def likelihood_ratios(counts: DataFrame, texts: tuple[int, int], min_texts: int = 2) -> ToxicityModel:
-    """Both word models from the counts of ``texts`` ordinary and toxic texts, as log-ratios without calibration.
+def likelihood_ratios(counts: DataFrame, parts: Sequence[int], texts: tuple[int, int], min_texts: int = 2) -> ToxicityModel:
+    """Both word models from the counts of these parts' ``texts`` ordinary and toxic texts, as log-ratios without calibration.
 
-    Words and bigrams found in fewer than ``min_texts`` texts are left to the back-off.
+    Words and bigrams found in fewer than ``min_texts`` texts are left to the back-off, and so are bigrams whose own
+    counts would weigh next to nothing.
     """
-    total = counts.groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "t0", "t1")])
+    total = counts.select("before", "word", *[sum((F.col(f"{c}{p}_{k}") for p in parts), F.lit(0)).alias(f"{c}{k}") for c in "nt" for k in (0, 1)])
     alone = F.col("before") == ANY
     words = (total.groupBy("word").agg(*[F.count_if(~alone & (F.col(f"n{k}") > 0)).alias(f"c{k}") for k in (0, 1)],
                                        *[F.sum(F.when(alone, F.col(f"t{k}")).otherwise(0)).alias(f"t{k}") for k in (0, 1)])
              .where(F.col("t0") + F.col("t1") >= min_texts).toPandas().sort_values("word"))
-    followed = (total.where(~alone).groupBy("before").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count("*").alias("types"))
-                .where("n0 + n1 > 1").toPandas().sort_values("before"))
-    pairs = total.where(~alone & (F.col("t0") + F.col("t1") >= min_texts)).toPandas()
+    share = texts[1] / max(sum(texts), 1)
+    both = F.col("t0") + F.col("t1")
+    telling = F.abs(F.col("t1") - share * both) > NEGLIGIBLE * F.sqrt(both * share * (1 - share))
+    pairs = total.where(~alone & (both >= min_texts) & telling)
+    followed = (total.where(~alone).groupBy(F.col("before").alias("of")).agg(
+        F.sum("n0").alias("f0"), F.sum("n1").alias("f1"), F.count_if(F.col("n0") + F.col("n1") > 0).alias("types")))
+    pairs = pairs.join(followed, F.col("before") == F.col("of")).drop("of").toPandas()
 
     # Words: continuation counts (distinct words before them), which copied or repeated passages do not inflate.
     ids = words["word"].to_numpy(np.int64)
@@ -131,7 +143,7 @@ def likelihood_ratios(counts: DataFrame, texts: tuple[int, int], min_texts: int
 
     # Bigrams: their own discounted counts, and what those leave over by the words' chances.
     before, after = pairs["before"].to_numpy(np.int64), pairs["word"].to_numpy(np.int64)
-    history = [_lookup(before, followed["before"].to_numpy(np.int64), followed[c].to_numpy(float), 1.0) for c in ("n0", "n1", "types")]
+    history = [pairs[c].to_numpy(float) for c in ("f0", "f1", "types")]
     back_off = np.minimum(DISCOUNT * history[2] / np.maximum(history[0] + history[1], 1), 1)
     joint = [np.maximum(pairs[f"n{k}"].to_numpy(float) - DISCOUNT, 0) / np.maximum(history[k], 1)
              + back_off * _lookup(after, ids, chance[k], 1e-12) for k in (0, 1)]
@@ -204,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) ->
     counts = stored(expression_counts(sample), "toxicity-counts")
 
     others = [[p for p in range(PARTS) if p != part] for part in range(PARTS)]
-    unseen = [likelihood_ratios(counts.where(F.col("part").isin(parts)), held(*parts)) for parts in others]
+    unseen = [likelihood_ratios(counts, parts, held(*parts)) for parts in others]
     shared = spark.sparkContext.broadcast(unseen)
 
     @pandas_udf("double")
@@ -213,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) ->
 
     scored = sample.select(evidence("text", "part").alias("evidence"), "toxic").toPandas()  # numbers of the sampled rows
     shared.unpersist()
-    model = likelihood_ratios(counts, held(*range(PARTS)))
+    model = likelihood_ratios(counts, range(PARTS), held(*range(PARTS)))
     model.slope, model.intercept = _logistic(scored["evidence"].to_numpy(float), scored["toxic"].to_numpy(int),
                                              float(np.log(shares.get(1, 1.0) / shares.get(0, 1.0))))
     return model

@@ -74,7 +74,7 @@ def test_toxicity_with_a_class_missing(spark, labels):
 
 def test_toxicity_ratios_by_hand(spark):
     """Both Kneser-Ney models written out with dictionaries; START stands before the first word."""
-    texts = [(with_insult(ENGLISH[i % 3], i), 1) if i % 4 == 0 else (ENGLISH[i % 3], 0) for i in range(60)] + [("", 0), ("once", 1)]
+    texts = [(f"what a blorp {ENGLISH[i % 3]}", 1) if i % 4 == 0 else (ENGLISH[i % 3], 0) for i in range(60)] + [("", 0), ("once", 1)]
     n_texts = [sum(y == k for _, y in texts) for k in (0, 1)]
     pairs, holding = [Counter(), Counter()], [Counter(), Counter()]
     for text, y in texts:
@@ -102,12 +102,16 @@ def test_toxicity_ratios_by_hand(spark):
     for b, w in {p for p in [*pairs[0], *pairs[1]] if holding[0][p] + holding[1][p] > 1}:
         after = [sum(n for (x, _), n in pairs[k].items() if x == b) for k in (0, 1)]
         back = min(1, 0.75 * len({p for p in [*pairs[0], *pairs[1]] if p[0] == b}) / sum(after))
+        both = holding[0][b, w] + holding[1][b, w]
+        if abs(holding[1][b, w] - share * both) <= 3 * math.sqrt(both * share * (1 - share)):
+            continue  # its own counts weigh next to nothing
         own = [max(pairs[k][b, w] - 0.75, 0) / max(after[k], 1) + back * chance[k][w] for k in (0, 1)]
         sure = certainty(holding[0][b, w], holding[1][b, w], 8, 8)
         wanted[b, w] = sure * math.log(own[1] / own[0]) + (1 - sure) * math.log(chance[1][w] / chance[0][w])
 
-    sample = spark.createDataFrame([(0, text, y) for text, y in texts], "part int, text string, toxic int")
-    model = toxicity.likelihood_ratios(toxicity.expression_counts(sample), n_texts)
+    assert wanted
+    sample = spark.createDataFrame([(i % toxicity.PARTS, text, y) for i, (text, y) in enumerate(texts)], "part int, text string, toxic int")
+    model = toxicity.likelihood_ratios(toxicity.expression_counts(sample), range(toxicity.PARTS), n_texts)
     word_ratio = dict(zip(model.words.tolist(), model.word_ratio))
     pair_ratio = dict(zip(model.pairs.tolist(), model.pair_ratio))
     id_of = lambda w: np.array([toxicity.START]) if w == "START" else toxicity.word_ids(w)
