@@ -34,20 +34,25 @@ PARTS = 3  # the calibration scores each part of the sample with the counts of t
 CONTRAST = 4.0  # topics and languages shift common words by less than this between the classes
 WORD_CERTAINTY, PAIR_CERTAINTY = (5.0, 8), (8.0, 8)  # standard deviations at which own counts weigh half, and steepness
 NEGLIGIBLE = 3.0  # bigrams fewer standard deviations apart would weigh less than a thousandth
-_ids: dict[str, int] = {}
+
+
+class _WordIds(dict):
+    """Hashes of the words seen so far."""
+
+    def __missing__(self, word: str) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+
+_ids = _WordIds()
 
 
 def word_ids(text: str | None) -> np.ndarray:
     """64-bit hashes of a text's words, in order."""
     if len(_ids) > 1 << 20:
         _ids.clear()
-    ids = []
-    for word in _WORD.findall(text.lower()) if text else ():
-        found = _ids.get(word)
-        if found is None:
-            found = _ids[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        ids.append(found)
-    return np.array(ids, np.uint64).view(np.int64)
+    words = _WORD.findall(text.lower()) if text else []
+    return np.fromiter(map(_ids.__getitem__, words), np.uint64, len(words)).view(np.int64)
 
 
 def pair_ids(before: np.ndarray, words: np.ndarray) -> np.ndarray:
