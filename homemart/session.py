@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics, zone-less reading of the
 # listing timestamps, and adaptive execution for skewed keys.
@@ -68,3 +68,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/homemart/{job}/{uuid.uuid4().hex}"
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """Write a frame to a fresh work folder and read it back, so later steps never compute it again."""
+    path = new_work_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
