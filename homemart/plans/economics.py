@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from homemart.functions.counties import COUNTY_GROUPS
 from homemart.operators.checks import bounded_broadcast
+from homemart.operators.effects import two_way_effects
 from homemart.operators.quantiles import exact_percentiles
+from homemart.plans.crime import crime_rate_by_county
 from homemart.plans.listings import FOR_SALE, RENT, current_listings
 from homemart.session import new_work_dir
 from homemart.sources.tables import read_table
@@ -192,3 +194,18 @@ def crime_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.stddev_samp(x).over(everything) * F.stddev_samp(y).over(everything))
     return both.select("county_name", "year", "rate", "avg_sale_price", "listings",
                        F.when(n >= 3, corr).alias("correlation"))
+
+
+PRICE_TERMS = ("log_square_footage", "bedrooms", "bathrooms", "crime_rate")
+
+
+def crime_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crime, size and rooms relate to log asking prices, with place and month held fixed."""
+    rates = crime_rate_by_county(spark, data_dir).join(read_table(spark, data_dir, "counties").select("county_id", "county_name").distinct(), "county_name")
+    rates = F.broadcast(rates.where("rate IS NOT NULL").select("county_id", "year", F.col("rate").alias("crime_rate")))  # a row per county and year
+    homes = (current_listings(spark, data_dir).where((F.col("market") == FOR_SALE) & F.col("county_id").isin(1, 2, 3))
+             .where("price > 0 AND square_footage > 0 AND listed_date IS NOT NULL").withColumn("year", F.year("listed_date")).join(rates, ["county_id", "year"]))
+    rows = homes.select("city", F.trunc("listed_date", "month").alias("month"), F.log("price").alias("log_price"),
+                        F.log("square_footage").alias("log_square_footage"), "bedrooms", "bathrooms", "crime_rate")
+    factors, used = two_way_effects(rows, "log_price", PRICE_TERMS, "city", "month")
+    return spark.createDataFrame([(term, factor, used) for term, factor in zip(PRICE_TERMS, factors)], "term string, coefficient double, listings bigint")

@@ -166,3 +166,26 @@ def ingest_lag_report(spark: SparkSession, data_dir: str, late_hours: float = 16
     med = exact_percentiles(rows, keys, "lag_hours", {"median_lag_hours": 0.5})
     return join_null_safe(stats, med, keys, "left").select(
         *keys, "rows", "median_lag_hours", "max_lag_hours", "late_rows", "early_rows")
+
+
+def share_remaining(listings: DataFrame) -> DataFrame:
+    """Kaplan-Meier curve per market and county: the share still on the market after each number of days.
+
+    ``listings`` holds market, county_id, status and the listed, removed and last seen dates.  A listing
+    that was not removed counts as long as it was seen.  Listings without dates or with negative days are left out.
+    """
+    left = F.coalesce((F.col("status") == "Inactive") & F.col("removed_date").isNotNull(), F.lit(False))
+    end = F.when(left, F.col("removed_date")).otherwise(F.col("last_seen_date"))
+    group = ["market", "county_id"]
+    per_day = (listings.select(*group, F.datediff(end, "listed_date").alias("days"), left.alias("left")).where("days >= 0")
+               .groupBy(*group, "days").agg(F.count("*").alias("ended"), F.count_if("left").alias("left_market")))
+    longer = Window.partitionBy(*group).orderBy(F.desc("days"))
+    shorter = Window.partitionBy(*group).orderBy("days")
+    return (per_day.withColumn("at_risk", F.sum("ended").over(longer)).where("left_market > 0")
+            .withColumn("share_remaining", F.product(1 - F.col("left_market") / F.col("at_risk")).over(shorter))
+            .select(*group, "days", "at_risk", "left_market", "share_remaining"))
+
+
+def time_on_market_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listings still on the market after each number of days, per market and county."""
+    return share_remaining(current_listings(spark, data_dir))
