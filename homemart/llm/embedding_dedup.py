@@ -1,7 +1,9 @@
 """Near-duplicate vectors by cosine, compared in tiles along principal axes.
 
-Vectors are rotated so that the axes with the most variance come first.  A tile
-adds up the products of the leading axes and bounds what the others can still
+Vectors are rotated so that the axes with the most variance come first.  Halving the
+vectors along one leading axis after another gives blocks of neighbours.  Unit vectors with
+a high cosine are close on every axis, so two blocks that are too far apart hold no pair
+and are never brought together.  A tile, one block or two, adds up the products of the leading axes and bounds what the others can still
 add by the length of the vectors' remainders; pairs that cannot reach the
 threshold any more are left out of the next step.  Pairs that reach the end are
 decided by the cosine of the original vectors in double precision.
@@ -9,6 +11,9 @@ decided by the cosine of the original vectors in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import PCA
@@ -17,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homemart.llm.text import stored
-from homemart.llm.tiles import spanning_links, tiled
+from homemart.llm.tiles import spanning_links
 from homemart.operators.components import connected_components
 
+LEADING = 8  # axes along which vectors are halved and blocks compared
 SLACK = 1e-9  # rounding allowance of the bounds; the final decision has none
 
 
@@ -56,6 +62,84 @@ def close_pairs(vectors: np.ndarray, axes: np.ndarray, rows: np.ndarray, others:
     return i[cosine >= threshold], j[cosine >= threshold]
 
 
+@dataclass
+class Halving:
+    """Splits along the leading axes: node i sends values of ``axis[i]`` up to ``middle[i]`` to node 2i+1, others to 2i+2."""
+
+    axis: np.ndarray
+    middle: np.ndarray
+
+    def leaf(self, places: np.ndarray) -> np.ndarray:
+        """The leaf of every row of coordinates."""
+        node = np.zeros(len(places), np.int64)
+        for _ in range(len(self.axis).bit_length()):
+            node = 2 * node + 1 + (places[np.arange(len(places)), self.axis[node]] > self.middle[node])
+        return node
+
+
+def halve(places: np.ndarray, depth: int) -> Halving:
+    """Halve sampled coordinates ``depth`` times, each time along the axis on which a part is widest."""
+    axis, middle = np.zeros((1 << depth) - 1, np.int64), np.zeros((1 << depth) - 1)
+    parts = {0: places}
+    for node in range(len(axis)):
+        part = parts.pop(node)
+        if len(part):
+            axis[node] = np.argmax(part.max(axis=0) - part.min(axis=0))
+            middle[node] = np.median(part[:, axis[node]])
+        above = part[:, axis[node]] > middle[node]
+        parts[2 * node + 1], parts[2 * node + 2] = part[~above], part[above]
+    return Halving(axis, middle)
+
+
+def neighbouring_tiles(vectors: DataFrame, axes: dict[int, np.ndarray], threshold: float, tile_rows: int, sample_rows: int = 50_000) -> DataFrame:
+    """Deal vectors into tiles so that every two with a cosine of ``threshold`` or more meet in one.
+
+    ``vectors`` holds label, dims, embedding and h1 (a hash).  Adds ``tile``, ``block`` and ``within`` (a tile of one block
+    compares all its members, one of two blocks only members of different blocks).  Where to halve is read off
+    at most about ``sample_rows`` vectors of a label; the bounds of the blocks cover all.
+    """
+    key = ["label", "dims"]
+    sizes = {(r["label"], r["dims"]): r["count"] for r in vectors.groupBy(*key).count().where("count > 1").collect()}  # one row per label
+
+    def leading(batch: pd.DataFrame) -> np.ndarray:
+        matrix = np.stack(batch["embedding"].to_numpy()).astype(np.float64)
+        turned = (matrix / np.linalg.norm(matrix, axis=1)[:, None]) @ axes[matrix.shape[1]][:, :LEADING]
+        return np.pad(turned, ((0, 0), (0, LEADING - turned.shape[1])))
+
+    splits = {}
+    for group, size in sizes.items():
+        if size > tile_rows:
+            part = vectors.where((F.col("label") == group[0]) & (F.col("dims") == group[1]))
+            share = min(1.0, sample_rows / size)
+            sampled = part.where(F.pmod("h1", F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("embedding").toPandas()
+            if len(sampled):
+                splits[group] = halve(leading(sampled), (-(-size // tile_rows) - 1).bit_length())
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, rows in batch.groupby(key):
+                spots = leading(rows)
+                leaf = splits[group].leaf(spots) if group in splits else np.zeros(len(rows), np.int64)
+                yield rows.assign(leaf=leaf, spot=list(spots))
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
+    placed = stored(vectors.mapInPandas(place, f"{columns}, leaf bigint, spot array<double>"), "placed-vectors")
+    # Vectors that no axis tells apart can still crowd a leaf, which is then cut by their hash.
+    crowd = placed.groupBy(*key, "leaf").agg(F.ceil(F.count("*") / tile_rows).alias("cuts"))
+    member = stored(placed.join(F.broadcast(crowd), [*key, "leaf"])  # one row per leaf
+                    .withColumn("block", F.col("leaf") * (1 << 20) + F.pmod(F.shiftright("h1", 20), F.col("cuts"))).drop("leaf", "cuts"), "vector-blocks")
+    edges = [f(F.col("spot")[i]).alias(f"{name}{i}") for i in range(LEADING) for name, f in (("low", F.min), ("high", F.max))]
+    boxes = stored(member.groupBy(*key, "block").agg(*edges), "block-bounds")
+    gap = lambda i: F.greatest(F.col(f"a.low{i}") - F.col(f"b.high{i}"), F.col(f"b.low{i}") - F.col(f"a.high{i}"), F.lit(0.0))
+    apart = sum((F.pow(gap(i), 2) for i in range(LEADING)), F.lit(0.0))
+    near = (boxes.alias("a").join(boxes.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in key] + [F.col("a.block") <= F.col("b.block")])
+            .where(apart <= 2 - 2 * threshold + SLACK).select("a.label", "a.dims", F.col("a.block").alias("one"), F.col("b.block").alias("two"))
+            .withColumn("tile", F.xxhash64("one", "two")))
+    near = stored(near, "near-blocks")
+    meetings = near.select(*key, "tile", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"), (F.col("one") == F.col("two")).alias("within"))
+    return member.drop("spot").join(meetings, [*key, "block"])
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2048) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``threshold``.
 
@@ -93,7 +177,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tile_row
         linked = counted > 0
         return pd.DataFrame({"node": ids[linked], "n": counted[linked], "root": ids[root[linked]]})
 
-    dealt = tiled(copies.withColumn("dims", F.size("embedding")), ["label", "dims"], F.col("h1"), tile_rows)
+    dealt = neighbouring_tiles(copies.withColumn("dims", F.size("embedding")), axes, threshold, tile_rows)
     found = stored(dealt.groupBy("label", "dims", "tile").applyInPandas(compare, "node bigint, n bigint, root bigint"), "vector-links")
     groups = connected_components(found.select("node", "root"))
     counts = found.groupBy(F.col("node").alias("first_id")).agg(F.sum("n").alias("n"))

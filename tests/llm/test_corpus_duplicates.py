@@ -117,6 +117,24 @@ def test_close_vectors(spark, tile_rows):
         i: (sum(a == i for a, _ in close), c, c == i) for i, c in wanted.items()}
 
 
+def test_far_blocks_of_vectors_are_not_compared(spark):
+    rng = np.random.default_rng(9)
+    spread = rng.normal(size=(3000, 3)) @ rng.normal(size=(3, 6))  # three directions in six components
+    spread[:600] = spread[0] + rng.normal(size=(600, 6)) * 1e-9  # hardly told apart by any axis
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(spread)]
+    vectors = spark.createDataFrame(rows, "first_id bigint, embedding array<double>, label int").selectExpr("*", "size(embedding) AS dims", "xxhash64(embedding) AS h1")
+    axes = np.linalg.svd(spread)[2].T
+    tiles = embedding_dedup.neighbouring_tiles(vectors, {6: axes}, 0.98, tile_rows=60).select("first_id", "tile", "block", "within").toPandas()
+    blocks = tiles["block"].nunique()
+    compared = tiles["tile"].nunique()
+    assert blocks >= 50 and compared < 0.35 * blocks * (blocks + 1) / 2
+    assert tiles.groupby("tile").size().max() <= 4 * 60
+    unit = spread / np.linalg.norm(spread, axis=1, keepdims=True)
+    members = tiles.groupby("first_id")["tile"].agg(set)
+    i, j = np.nonzero(np.triu(unit @ unit.T >= 0.98, 1))
+    assert len(i) > 1000 and all(members[a] & members[b] for a, b in zip(i.tolist(), j.tolist()))
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "w " * (20 + i % 90), f"s{i % 4}" if i % 5 else None) for i in range(600)] + [(1000, None, "s0"), (1001, "", "new"), (1, "w " * 21, "s1")]
     docs = docs_of(spark, rows)
