@@ -8,7 +8,6 @@ its votes together make it more likely good than bad.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from homemart.llm.text import BLANKS, ascii_words, stored
 
 SYMBOLS = "#*$%&|<>"
-WINDOW = 5
 FALSE_ALARMS = 0.001
 
 # Name, highest value that looks good, lowest value that looks bad.
@@ -37,16 +35,22 @@ RULES = [
 
 def _repeated_words(words: list[str]) -> int:
     """Words inside five-word windows that occur at least twice, the first occurrence included."""
-    windows = list(zip(*(words[i:] for i in range(WINDOW))))
-    if len(set(windows)) == len(windows):
+    if len(words) < 5 or len(set(words)) == len(words):
         return 0
-    counts = Counter(windows)
-    covered, until = 0, 0
-    for at, window in enumerate(windows):
-        if counts[window] > 1:
-            covered += at + WINDOW - max(at, until)
-            until = at + WINDOW
-    return covered
+    numbers: dict[str, int] = {}
+    one = np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int64, len(words))
+
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """One number for every different pair."""
+        return np.unique(left * (right.max() + 1) + right, return_inverse=True)[1]
+
+    two = joined(one[:-1], one[1:])
+    five = joined(joined(two[:-2], two[2:])[:-1], one[4:]) if len(two) > 3 else one[:0]
+    starts = np.flatnonzero(np.bincount(five)[five] > 1)
+    covered = np.zeros(len(words) + 1, np.int64)
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + 5, -1)
+    return int((np.cumsum(covered) > 0).sum())
 
 
 def _repetition(words: list[str]) -> float:
@@ -79,29 +83,27 @@ def measures(text: str | None) -> tuple[int, int, int, int, int, str]:
     return n, chars, symbols, repeated_lines, repeated_words, votes
 
 
-def posteriors(patterns: list[str], counts: list[int], rounds: int = 100) -> np.ndarray:
+def posteriors(patterns: list[str], counts: list[int], trust: float = 10.0, rounds: int = 200) -> np.ndarray:
     """Probability that texts with each vote pattern are good, by expectation-maximisation.
 
-    Abstentions count as missing.  Every rule has its own chance of a good vote on
-    good and on bad texts.  Most rules see nothing wrong with most bad texts, but
-    their limits are set so that a bad vote on a good text is rare: at most
-    ``FALSE_ALARMS`` of the good texts.  Without that bound the estimate could
-    take the most common fault for a property of good texts.
+    Abstentions count as missing.  Every rule has its own chance of a good vote on good and on bad
+    texts, estimated from all votes.  The rules' limits are set so that a bad vote on a good text is
+    rare; this knowledge, ``FALSE_ALARMS``, enters the estimates as ``trust`` times as many made-up votes as there
+    are texts.  With much less of it, the votes alone would take the most common fault for a property of good texts.
     """
     votes = np.array([[{"+": 1.0, "-": -1.0, "0": 0.0}[v] for v in p] for p in patterns]).reshape(len(patterns), len(RULES))
     weight = np.asarray(counts, dtype=float)
     up, down = votes > 0, votes < 0
-    start = (1 - FALSE_ALARMS, 0.7)
-    chance = np.tile(np.array(start)[:, None], (1, votes.shape[1]))  # of a good vote, on good and on bad texts
+    expected, made_up = (1 - FALSE_ALARMS, 0.7), (trust * weight.sum() + 2, 2)  # of a good vote, on good and on bad texts
+    chance = np.tile(np.array(expected)[:, None], (1, votes.shape[1]))
     prior = 0.85
     for _ in range(rounds):
         log = up @ np.log(chance).T + down @ np.log(1 - chance).T + np.log([prior, 1 - prior])
         good = 1 / (1 + np.exp(np.clip(log[:, 1] - log[:, 0], -500, 500)))
         for row, share in enumerate((good, 1 - good)):
             mass = weight * share
-            estimate = (mass @ up + 2 * start[row]) / (mass @ (up | down) + 2)
-            chance[row] = np.clip(estimate, (1 - FALSE_ALARMS, 0.01)[row], (1 - 1e-5, 0.95)[row])
-        prior = float(np.clip((weight @ good + 1) / (weight.sum() + 2), 0.01, 0.99))
+            chance[row] = (mass @ up + made_up[row] * expected[row]) / (mass @ (up | down) + made_up[row])
+        prior = float((weight @ good + 1) / (weight.sum() + 2))
     return good
 
 

@@ -152,6 +152,25 @@ def test_quality_measures(text):
     assert lines == len(kept) - len(set(kept)) and len(votes) == len(quality.RULES)
 
 
+def test_quality_posteriors_by_hand():
+    """Expectation-maximisation over single texts with plain loops."""
+    votes = ["+" * 8] * 40 + ["-" + "+" * 7] * 4 + ["--" + "+" * 5 + "0"] * 3 + ["0" * 8] * 2 + ["+-0+-+++"] * 2
+    chance, prior, trust = [[0.999] * 8, [0.7] * 8], 0.85, 10 * len(votes) + 2
+    for _ in range(200):
+        odds = []
+        for vote in votes:
+            likely = [p * math.prod(c if v == "+" else 1 - c for v, c in zip(vote, of) if v != "0") for p, of in zip((prior, 1 - prior), chance)]
+            odds.append(likely[0] / sum(likely))
+        for row, (start, made_up) in enumerate(((0.999, trust), (0.7, 2))):
+            share = [p if row == 0 else 1 - p for p in odds]
+            chance[row] = [(sum(s for s, v in zip(share, votes) if v[i] == "+") + made_up * start)
+                           / (sum(s for s, v in zip(share, votes) if v[i] != "0") + made_up) for i in range(8)]
+        prior = (sum(odds) + 1) / (len(votes) + 2)
+    patterns = sorted(set(votes))
+    found = dict(zip(patterns, quality.posteriors(patterns, [votes.count(p) for p in patterns])))
+    assert [found[vote] for vote in votes] == pytest.approx(odds)
+
+
 def test_quality_finds_faults_of_different_kinds(spark):
     good = [(i, f"{ENGLISH[i % 3]}, {i} and {ENGLISH[(i + 1) % 3]}.", None) for i in range(300)]
     shouting = [(1000 + i, f"{ENGLISH[i % 3].upper().replace(' ', '!! ')}!! {i}", None) for i in range(20)]
