@@ -49,7 +49,7 @@ _ids = _WordIds()
 
 def word_ids(text: str | None) -> np.ndarray:
     """64-bit hashes of a text's words, in order."""
-    if len(_ids) > 1 << 20:
+    if len(_ids) > 1 << 17:  # some 30 MB
         _ids.clear()
     words = _WORD.findall(text.lower()) if text else []
     return np.fromiter(map(_ids.__getitem__, words), np.uint64, len(words)).view(np.int64)
