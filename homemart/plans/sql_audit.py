@@ -88,3 +88,27 @@ cand AS (
 )
 SELECT feed, city, page_offset, CAST(n - page_offset AS INTEGER) AS position, id
 FROM cand WHERE n > page_offset AND n <= page_offset + 500"""
+
+INGEST_RUNS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM audit_log),
+g AS (SELECT *, CASE WHEN ingestion_timestamp - lag(ingestion_timestamp) OVER (PARTITION BY feed ORDER BY ingestion_timestamp)
+                          < INTERVAL 1 HOUR THEN 0 ELSE 1 END AS starts FROM a),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY feed ORDER BY ingestion_timestamp) AS run FROM g)
+SELECT feed, min(ingestion_timestamp) AS run_start, max(ingestion_timestamp) AS run_end, count(*) AS attempts,
+       count(DISTINCT city) AS cities, count(*) FILTER (WHERE status = 'Failed') AS failures,
+       CAST(coalesce(sum(record_count) FILTER (WHERE status = 'Success'), 0) AS BIGINT) AS records
+FROM r GROUP BY feed, run"""
+
+ANSWERED_REQUESTS_SQL = "WITH " + OUTCOMES_CTE + ", " + PLAN_CTE + """,
+landed AS (
+SELECT o.feed, o.city, o.page_offset, count(*) AS attempts, count(*) FILTER (WHERE outcome IN ('error', 'malformed')) AS failed,
+       max(struct_pack(f := p.fetched_at, i := o.page_id, d := documents)) FILTER (WHERE outcome IN ('data', 'exhausted')) AS best
+FROM outcomes o JOIN p ON o.page_id = p.page_id GROUP BY o.feed, o.city, o.page_offset),
+planned AS (SELECT DISTINCT feed, city, page_offset FROM plan WHERE action <> 'SKIP'),
+requests AS (SELECT feed, city, page_offset FROM landed UNION SELECT * FROM planned)
+SELECT r.feed, r.city, r.page_offset, q.feed IS NOT NULL AS planned, coalesce(attempts, 0) AS attempts, coalesce(failed, 0) AS failed_attempts,
+       best.i AS page_id, best.f AS fetched_at, best.d AS documents,
+       CASE WHEN best IS NOT NULL THEN 'ANSWERED' WHEN attempts > 0 THEN 'FAILED' ELSE 'OPEN' END AS state
+FROM requests r
+LEFT JOIN landed l ON r.feed IS NOT DISTINCT FROM l.feed AND r.city IS NOT DISTINCT FROM l.city AND r.page_offset IS NOT DISTINCT FROM l.page_offset
+LEFT JOIN planned q ON r.feed IS NOT DISTINCT FROM q.feed AND r.city IS NOT DISTINCT FROM q.city AND r.page_offset IS NOT DISTINCT FROM q.page_offset"""

@@ -267,3 +267,14 @@ near AS (SELECT a.id, count(*) AS comparables, median(b.price_per_sqft) AS media
 SELECT id, property_type, price_per_sqft, coalesce(comparables, 0) AS comparables, median_price_per_sqft,
        price_per_sqft / median_price_per_sqft AS ratio
 FROM homes LEFT JOIN near USING (id)"""
+
+TIME_ON_MARKET_CURVE_SQL = "WITH " + CURRENT_LISTINGS_CTE + """,
+d AS (SELECT market, county_id, coalesce(status = 'Inactive' AND removed_date IS NOT NULL, false) AS gone,
+             date_diff('day', CAST(listed_date AS DATE), CAST(CASE WHEN gone THEN removed_date ELSE last_seen_date END AS DATE)) AS days
+      FROM current_listings),
+e AS (SELECT market, county_id, days, count(*) AS ended, count(*) FILTER (WHERE gone) AS left_market
+      FROM d WHERE days >= 0 GROUP BY market, county_id, days),
+r AS (SELECT *, CAST(sum(ended) OVER (PARTITION BY market, county_id ORDER BY days DESC) AS BIGINT) AS at_risk FROM e)
+SELECT market, county_id, CAST(days AS INTEGER) AS days, at_risk, left_market,
+       product(1 - left_market / at_risk) OVER (PARTITION BY market, county_id ORDER BY days) AS share_remaining
+FROM r WHERE left_market > 0"""
