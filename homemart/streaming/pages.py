@@ -9,9 +9,11 @@ from the durable per-batch outputs and does not depend on how pages fall
 into batches or on restarts.
 
 ``stream_page_ingest`` also keeps the raw sale and rent tables up to date
-after every batch: it recomputes the rows of the listings the batch touched
-from all their documents so far and writes only those; a reader takes each
-listing from the last batch that wrote it.  The result equals applying the batch ingest page by page in
+after every batch: from the times and fingerprints of all documents so far it finds
+which document each touched listing comes from, and writes the listings for
+which that is another one than before.  Whole documents are read only from the batches that
+hold such a one.  A reader takes each listing from the last batch that wrote it.
+The result equals applying the batch ingest page by page in
 fetch order with each page's fetch time as run time.
 """
 
@@ -190,35 +192,30 @@ def stream_dedup_documents(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # ---------------------------------------------------------------- raw tables
 
-def page_ordered_state(initial: DataFrame, docs: DataFrame) -> DataFrame:
-    """Raw rows of the listings in ``docs`` after applying their pages one by one in fetch order.
+PLACE = ["market", "id", "fetched_at", "page_id", "position", "last_seen_date", "hash_value", "batch_id"]
 
-    ``initial`` holds the stored rows (combined shape, with market) of the
-    same listings.  Sale: the document of the last page wins.  Rent: a page's
-    document replaces the rows only when its fingerprint differs from the
-    stored one, so the final row is the document that started the last run
-    of equal fingerprints, or the stored rows if no document changed them.
-    Each written row's ingestion time is its page's fetch time.
+
+def current_documents(initial: DataFrame, places: DataFrame) -> DataFrame:
+    """The document that each listing's raw row comes from after applying all pages one by one in fetch order.
+
+    ``places`` holds the ``PLACE`` columns of the listings' documents, ``initial`` their
+    stored rows (combined shape, with market).  Sale: the document of the last page
+    wins.  Rent: a page's document replaces the rows only when its fingerprint differs
+    from the stored one, so it is the document that started the last run of equal
+    fingerprints, and none if no document changed the stored rows.
     """
-    per_page = latest_per_key(docs, ["market", "id", "page_id"], ["last_seen_date", "position"]) \
-        .withColumn("ingestion_timestamp", F.col("fetched_at"))
-    sale_docs = per_page.where(F.col("market") == D.FOR_SALE)
-    sale_final = latest_per_key(sale_docs, ["market", "id"], ["fetched_at", "page_id"])
+    per_page = latest_per_key(places, ["market", "id", "page_id"], ["last_seen_date", "position"])
+    sale = latest_per_key(per_page.where(F.col("market") == D.FOR_SALE), ["market", "id"], ["fetched_at", "page_id"])
 
-    rent_docs = per_page.where(F.col("market") == D.RENT)
     stored = (initial.where(F.col("market") == D.RENT).groupBy("market", "id")
               .agg(F.count_distinct("hash_value").alias("_k"), F.max("hash_value").alias("_h")))
     stored = stored.select("market", "id", F.when(F.col("_k") == 1, F.col("_h")).otherwise(F.lit(_MIXED)).alias("_h0"))
     w = Window.partitionBy("market", "id").orderBy("fetched_at", "page_id")
-    with_prev = rent_docs.join(stored, ["market", "id"], "left").withColumn(
+    with_prev = per_page.where(F.col("market") == D.RENT).join(stored, ["market", "id"], "left").withColumn(
         "_prev", F.coalesce(F.lag("hash_value").over(w), F.col("_h0")))
     changes = with_prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_value")))
-    rent_final = latest_per_key(changes.drop("_h0", "_prev"), ["market", "id"], ["fetched_at", "page_id"])
-
-    written = sale_final.select(*RAW_COLUMNS).unionByName(rent_final.select(*RAW_COLUMNS)) \
-        .withColumn("history", D.spaced_json(F.col("history")))
-    untouched = initial.join(written.select("market", "id"), ["market", "id"], "left_anti")
-    return untouched.select(*RAW_COLUMNS).unionByName(written)
+    rent = latest_per_key(changes, ["market", "id"], ["fetched_at", "page_id"])
+    return sale.select(*PLACE).unionByName(rent.select(*PLACE))
 
 
 def last_written(written: DataFrame) -> DataFrame:
@@ -235,17 +232,31 @@ def newest_rows(initial: DataFrame, written: DataFrame) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the page stream into the raw sale and rent tables; a batch writes only the listings it touches."""
+    """Ingest the page stream into the raw sale and rent tables; a batch writes only the listings it changes."""
     out = out_dir or new_work_dir(spark, "stream_page_ingest")
     initial = combine_markets(read_table(spark, data_dir, "sale_listings"),
                               read_table(spark, data_dir, "rent_listings"))
 
-    def write_touched(batch_id: int) -> None:
-        touched = spark.read.parquet(batch_path(out, "documents", batch_id)).select("market", "id").distinct()
-        docs = _all_documents(spark, out, through=batch_id).join(touched, ["market", "id"], "left_semi")
-        _write(page_ordered_state(initial.join(touched, ["market", "id"], "left_semi"), docs), out, "listings", batch_id)
-
-    _stream_documents(spark, data_dir, out, after_batch=write_touched,
+    def write_changed(batch_id: int) -> None:
+        docs = _all_documents(spark, out, through=batch_id)
+        touched = docs.where(F.col("batch_id") == batch_id).select("market", "id").distinct()
+        before = initial.join(touched, ["market", "id"], "left_semi")
+        places = docs.select(*PLACE).join(touched, ["market", "id"], "left_semi").persist()
+        document = ["batch_id", "page_id", "position"]
+        known = current_documents(before, places.where(F.col("batch_id") < batch_id))
+        changed = current_documents(before, places).join(known, document, "left_anti").select(*document).persist()
+        try:
+            # Mostly this batch alone; a late page can bring back a document of an earlier one.
+            batches = [row[0] for row in changed.select("batch_id").distinct().collect()]
+            rows = (docs.where(F.col("batch_id").isin(batches)).join(changed, document, "left_semi")
+                    .withColumn("ingestion_timestamp", F.col("fetched_at"))
+                    .withColumn("history", D.spaced_json(F.col("history"))))
+            _write(rows.select(*RAW_COLUMNS), out, "listings", batch_id)
+        finally:
+            changed.unpersist()
+            places.unpersist()
+
+    _stream_documents(spark, data_dir, out, after_batch=write_changed,
                       max_files_per_trigger=max_files_per_trigger)
     written = read_batches(spark, out, "listings")
     final = initial if written is None else newest_rows(initial, written)

@@ -84,6 +84,9 @@ def test_stream_ingest_matches_page_by_page(spark, tmp_path):
     r1 = [r for r in got if r[1] == "R1"]
     assert r1[0][2] == 1000.0 and r1[0][7] == _day(12)
     assert [r for r in got if r[1] == "R2"][0][7] == dt.datetime(2025, 1, 1)
+    # The second file sends R1 unchanged; the late page of the third puts another price before that.
+    written = spark.read.parquet(os.path.join(out, "listings")).select("batch_id", "id").collect()
+    assert sorted(map(tuple, written))[-3:] == [(1, "A"), (2, "R1"), (2, "R3")]
     restarted = sorted(tuple(r) for r in page_stream.stream_page_ingest(spark, folder, out).collect())
     assert restarted == want
     one_batch = sorted(tuple(r) for r in page_stream.stream_page_ingest(spark, folder, str(tmp_path / "b")).collect())
