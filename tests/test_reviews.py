@@ -133,6 +133,16 @@ def test_comparables_match_pairwise_distances(spark):
     assert want["140"][0] == want["142"][0] == 1 and want["146"][0] == 0
 
 
+def test_crowded_comparables_are_not_paired_up(spark, monkeypatch):
+    """Made-up homes close together: each finds all others, and no join brings the pairs of them together."""
+    monkeypatch.setattr("homemart.plans.comparables.TILED_FROM", 100)
+    homes = spark.range(600).selectExpr("string(id) id", "'Condo' property_type", "33 + id * 1e-5 latitude", "-96.7D longitude",
+                                        "double(id + 1) price", "1 square_footage", "'Active' status")
+    found = comparables_of(homes)
+    assert {(r["comparables"], r["median_price_per_sqft"]) for r in found.collect()} == {(599, 300.0), (599, 301.0)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_daily_inventory_matches_a_count_day_by_day(spark):
     draw, first, last = random.Random(5), dt.date(2025, 1, 1), dt.date(2025, 2, 9)
     rows = []
