@@ -10,10 +10,8 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from homemart.session import new_work_dir
 from homemart.sources.tables import read_table, table_path
@@ -94,11 +92,11 @@ def _names(name: Column, agent: str) -> Column:
 
 
 def erase_from_pages(pages: DataFrame, agent: str) -> DataFrame:
-    """Landed pages without the agent's values."""
-    @pandas_udf("string")
-    def erased(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda body: without_agent(body, agent), na_action="ignore")
+    """Landed pages without the agent's values.
 
+    Bodies are large.  A plain function gets them a hundred at a time, where one over Arrow gets ten thousand at once.
+    """
+    erased = F.udf(lambda body: without_agent(body, agent), "string", useArrow=False)
     return pages.withColumn("body", erased("body"))
 
 

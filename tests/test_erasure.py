@@ -7,7 +7,7 @@ import json
 
 from builders import doc, listing_row, listings_df, page, pages_df
 
-from homemart.plans.erasure import erase_agent, without_agent
+from homemart.plans.erasure import erase_agent, erase_from_pages, without_agent
 from homemart.sources.tables import AUDIT_LOG, read_table
 
 # An invented agent and made-up contact details.
@@ -39,3 +39,8 @@ def test_tables_are_written_without_the_agent(spark, tmp_path):
     kept = {r["id"]: (r["listing_agent_name"], r["listing_agent_phone"]) for r in read_table(spark, str(tmp_path / "out"), "sale_listings").collect()}
     assert kept == {"0": ("", ""), "1": ("", ""), "2": ("", ""), "3": ("Bob", "555"), "4": (None, "555"), "5": ("", "555")}
     assert {r[2] for r in rows("out", "again")} == {0}
+
+
+def test_page_bodies_are_not_gathered_in_large_batches(spark):
+    pages = pages_df(spark, [page(1, "sale_active", [doc()], dt.datetime(2025, 1, 1))])
+    assert "ArrowEvalPython" not in erase_from_pages(pages, "Ann")._jdf.queryExecution().executedPlan().toString()
