@@ -113,33 +113,34 @@ def _features() -> dict[str, Column]:
     }
 
 
-def added_spans(spans: DataFrame, sample_rows: int = 20_000, precision: float = 0.98) -> DataFrame:
+def added_spans(spans: DataFrame, precision: float = 0.98, folds: int = 3) -> DataFrame:
     """The loose spans that boosted trees take for personal data.
 
-    ``spans`` are candidates with ``accepted``.  The trees learn from about
-    ``sample_rows`` strict spans, and from phone numbers also as they look without
-    their country code.  A third of those is kept back; the score needed
-    to add a span is the lowest above which ``precision`` of the kept-back spans
-    were accepted ones.  Without accepted and refused spans nothing is added.
+    ``spans`` are candidates with ``accepted``.  The trees learn from all strict
+    spans, and from phone numbers also as they look without their country code;
+    spans of equal features are counted first, so few rows are left to learn from.
+    Each fold of them is also scored by trees that have not seen it.  The score needed
+    to add a span is the lowest above which ``precision`` of those were accepted
+    ones.  Without accepted and refused spans in two folds nothing is added.
     """
     features = _features()
     known = spans.where(F.col("accepted").isNotNull() & (F.char_length("match") >= 7) & _instructive())
-    total = known.count()
-    drawn = F.pmod(F.xxhash64("row", "start", "generator"), F.lit(1 << 20))
     local = F.when(F.col("generator") == "phone", F.regexp_replace("match", r"^\+[0-9]{1,3}[\x20.-]+", ""))
     forms = F.array_distinct(F.array_compact(F.array("match", F.when(F.regexp_count(local, F.lit("[0-9]")) >= 9, local))))
-    sample = stored(known.where(drawn < int(min(1.0, sample_rows / max(total, 1)) * (1 << 20)))
-                    .withColumn("match", F.explode(forms))
-                    .select(F.col("accepted").cast("double").alias("label"), (drawn % 3 == 0).alias("kept_back"),
-                            *[value.alias(name) for name, value in features.items()]), "span-sample")
+    seen_forms = stored(known.withColumn("match", F.explode(forms))
+                        .select(F.col("accepted").cast("double").alias("label"), F.pmod(F.xxhash64("row", "start", "generator"), F.lit(folds)).alias("fold"),
+                                *[value.alias(name) for name, value in features.items()])
+                        .groupBy("label", "fold", *features).agg(F.count("*").cast("double").alias("times")), "span-forms")
     loose = spans.where(F.col("accepted").isNull())
-    if sample.where("NOT kept_back").agg(F.count_distinct("label")).first()[0] < 2:
+    spread = [r[1] for r in seen_forms.groupBy("label").agg(F.count_distinct("fold")).collect()]
+    if len(spread) < 2 or min(spread) < 2:
         return loose.limit(0)
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(assemble.transform(sample.where("NOT kept_back")).coalesce(1))
+    learned = lambda rows: GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="times").fit(assemble.transform(rows).coalesce(1))
     score = F.floor(vector_to_array(F.col("probability"))[1] * 100)
-    by_score = sorted(trees.transform(assemble.transform(sample.where("kept_back"))).groupBy(score.alias("score"))
-                      .agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect(), reverse=True)  # at most 101 rows
+    scored = [learned(seen_forms.where(F.col("fold") != i)).transform(assemble.transform(seen_forms.where(F.col("fold") == i))) for i in range(folds)]
+    by_score = sorted(reduce(DataFrame.union, scored).groupBy(score.alias("score"))
+                      .agg(F.sum("times").alias("n"), F.sum(F.col("label") * F.col("times")).alias("right")).collect(), reverse=True)  # at most 101 rows
     seen = right = 0
     needed = None
     for row in by_score:
@@ -148,7 +149,7 @@ def added_spans(spans: DataFrame, sample_rows: int = 20_000, precision: float =
             needed = row["score"]
     if needed is None:
         return loose.limit(0)
-    judged = trees.transform(assemble.transform(loose.select("*", *[value.alias(name) for name, value in features.items()])))
+    judged = learned(seen_forms).transform(assemble.transform(loose.select("*", *[value.alias(name) for name, value in features.items()])))
     return judged.where(score >= needed).select(*spans.columns)
 
 

@@ -246,6 +246,17 @@ def test_personal_data_adds_local_numbers_without_brackets(spark):
         (i, "phone", 11, 11 + len(number)) for i, number in enumerate(local)}
 
 
+def test_personal_data_is_learned_from_every_span(spark):
+    """Made-up numbers: six refused ones among 60,000 accepted are enough to learn from, whichever rows they are in."""
+    share = F.pmod(F.xxhash64("row", F.lit(0).cast("bigint"), F.lit("phone")), F.lit(1 << 20)) / (1 << 20)
+    rows = spark.range(60_000).select(F.col("id").alias("row"), F.lit("phone").alias("generator"), F.lit(0).cast("bigint").alias("start"))
+    refused = [r[0] for r in rows.where(share > 0.5).orderBy("row").limit(6).collect()]
+    strict = rows.withColumn("accepted", ~F.col("row").isin(refused)).withColumn("match", F.expr("if(accepted, '+44 20 7946 0958', '+1.2.3.4.5')"))
+    loose = spark.createDataFrame([(-1, "number", 0, None, "20 7946 0958")], "row bigint, generator string, start bigint, accepted boolean, match string")
+    spans = strict.unionByName(loose).withColumns({"end": F.char_length("match").cast("bigint"), "before": F.lit("call "), "after": F.lit(" ")})
+    assert [r["row"] for r in personal_data.added_spans(spans).collect()] == [-1]
+
+
 def test_personal_data_stays_with_its_document(spark, tmp_path):
     # Made-up addresses; the files are split differently while the result is read.
     rows = [(i, "a@b.com " * (i % 7)) for i in range(400)]
