@@ -9,13 +9,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from builders import page, pages_df
 from pyspark.sql import functions as F
 
 from homemart.operators.effects import two_way_effects
 from homemart.plans.breaks import segments
-from homemart.plans.dependencies import dependencies
+from homemart.plans.dependencies import _counter, _judged, dependencies
 from homemart.plans.drift import schema_drift
 from homemart.plans.market import share_remaining
 from homemart.plans.requests import answered_requests_of, best_requests
@@ -104,6 +105,27 @@ def test_dependencies_by_brute_force(spark):
     assert dependencies(table.limit(0), columns).count() == 0
 
 
+def test_rules_over_rare_and_common_values(spark):
+    rng = random.Random(3)
+    rows = [(str(i // 3), None if rng.random() < 0.4 else str(rng.randrange(900)), rng.choice("xyz"), str(i // 3 % 400) if i % 7 else "none") for i in range(3000)]
+    rules = [(givens, c) for size in range(4) for givens in combinations(range(4), size) for c in range(4) if c not in givens]
+    wanted = {}
+    for i, (givens, dependent) in enumerate(rules):
+        groups = defaultdict(Counter)
+        for row in rows:
+            groups[tuple(row[c] for c in givens)][row[dependent]] += 1
+        wanted[i] = (len(groups), sum(max(g.values()) for g in groups.values()))
+    table = spark.createDataFrame(rows, "a string, b string, c string, d string").repartition(3)
+    assert _judged(table, len(rows), table.columns, rules) == wanted
+
+
+def test_whole_groups_leave_a_task_as_one_count_per_rule():
+    codes = np.stack([np.arange(5000) // 2, np.arange(5000), np.arange(5000) % 2], axis=1)
+    batch = pa.record_batch({"dealt_by": pa.array(np.zeros(5000, np.int32)), "codes": pa.array(codes.tolist())})
+    counts = [row for part in _counter([((0,), 1), ((0, 2), 1), ((0,), 2)], [np.array([], np.int64)] * 3)([batch]) for row in part.to_pylist()]
+    assert [(r["rule"], r["groups"], r["n"]) for r in counts] == [(0, 2500, 2500), (2, 2500, 2500), (1, 5000, 5000)]
+
+
 def test_fixed_effects_equal_a_dense_fit(spark):
     rng = np.random.default_rng(8)
     n = 600
