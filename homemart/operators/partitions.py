@@ -61,8 +61,9 @@ def _write(rows: DataFrame, key: str, partitions: int, folder: str) -> None:
 
 def store_partitioned(table: DataFrame, key: str, partitions: int, folder: str) -> StoredTable:
     """Write a whole table for the first time."""
-    rows = {r[0]: r[1] for r in table.groupBy(partition_of(key, partitions)).count().collect()}  # one row per partition
     _write(table, key, partitions, folder)
+    stored = table.sparkSession.read.schema(f"{_columns(table)}, partition int").parquet(folder)  # counted there, so that the table is computed once
+    rows = {r[0]: r[1] for r in stored.groupBy("partition").count().collect()}  # one row per partition
     return StoredTable(_columns(table), {p: f"{folder}/partition={p}" for p in rows}, rows)
 
 

@@ -44,3 +44,18 @@ def test_partitioned_run_equals_the_full_run(spark, tmp_path):
     assert all(not c.rewritten and not c.rows_gone and not c.rows_added for c in nothing.values())
     assert sorted(os.listdir(tmp_path / "again")) == ["audit_log", "quarantine", "state"]
     assert P.load_state(spark, again)[0] == state
+
+
+def test_a_table_is_computed_once_to_be_stored(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(300).selectExpr("cast(id as string) id").mapInArrow(counted, "id string")
+    stored = P.store_partitioned(table, "id", 8, str(tmp_path / "table"))
+    assert computed.value == 300 == sum(stored.rows.values()) == stored.read(spark).count()
+    assert set(stored.rows) == set(stored.folders) == set(range(8))
+    assert P.store_partitioned(table.limit(0), "id", 8, str(tmp_path / "none")).rows == {}
