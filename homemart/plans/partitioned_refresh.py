@@ -17,7 +17,7 @@ from homemart.operators.partitions import Change, StoredTable, partition_of, rep
 from homemart.operators.scd2 import apply_versions, empty_dimension
 from homemart.plans.ingest import DEFAULT_RUN_TIME, audit_rows_of, chosen_documents, flattened_classified, merge_rent, merge_sale
 from homemart.plans.listings import FOR_SALE, RENT, combine_markets
-from homemart.plans.star import FACT_SCHEMA, dimension_events, fact_events, map_fact_source, merge_fact
+from homemart.plans.star import dimension_events, empty_fact, fact_events, map_fact_source, merge_fact
 from homemart.session import new_work_dir
 from homemart.sources import documents as D
 from homemart.sources.tables import read_table
@@ -59,7 +59,7 @@ def first_state(spark: SparkSession, data_dir: str, now: dt.datetime, partitions
         state[DIMENSIONS[market]] = store_partitioned(versions, "id", partitions, f"{folder}/{DIMENSIONS[market]}")
     dims = state[DIMENSIONS[FOR_SALE]].read(spark).unionByName(state[DIMENSIONS[RENT]].read(spark))
     source = map_fact_source(fact_events(combine_markets(raw[FOR_SALE], raw[RENT]), None), dims)
-    fact = merge_fact(spark.createDataFrame([], FACT_SCHEMA), source, now)
+    fact = merge_fact(empty_fact(spark), source, now)
     state[FACT] = store_partitioned(fact, "id", partitions, f"{folder}/{FACT}")
     read_table(spark, data_dir, "audit_log").write.parquet(f"{folder}/audit_log")
     return save_state(spark, state, [f"{folder}/audit_log"], folder)

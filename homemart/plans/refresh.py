@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homemart.operators.scd2 import apply_versions, empty_dimension
 from homemart.plans.ingest import DEFAULT_RUN_TIME, audit_rows_of, flattened_classified, merge_rent, merge_sale
 from homemart.plans.listings import FOR_SALE, RENT, combine_markets
-from homemart.plans.star import FACT_SCHEMA, dimension_events, fact_events, map_fact_source, merge_fact
+from homemart.plans.star import dimension_events, empty_fact, fact_events, map_fact_source, merge_fact
 from homemart.session import new_work_dir
 from homemart.sources import documents as D
 from homemart.sources.tables import read_table, table_path
@@ -62,7 +62,7 @@ def refresh_star(spark: SparkSession, pages: DataFrame, state_dir: str, now: dt.
         previous = empty_dimension(spark) if first_run else spark.read.parquet(table_path(state_dir, name))
         dims.append(written(apply_versions(previous, dimension_events(raw, market, None, now)), name))
 
-    fact = spark.createDataFrame([], FACT_SCHEMA) if first_run else spark.read.parquet(table_path(state_dir, "fact_listings"))
+    fact = empty_fact(spark) if first_run else spark.read.parquet(table_path(state_dir, "fact_listings"))
     mapped = map_fact_source(fact_events(combine_markets(sale, rent), None), dims[0].unionByName(dims[1]))
     written(merge_fact(fact, mapped, now), "fact_listings")
     return out

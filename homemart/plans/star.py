@@ -331,6 +331,11 @@ def map_fact_source(source: DataFrame, dims: DataFrame, all_versions: bool = Fal
             .withColumn("property_dim_id", F.coalesce("_sale_key", "_rent_key")).drop("_sale_key", "_rent_key"))
 
 
+def empty_fact(spark: SparkSession) -> DataFrame:
+    """A fact without rows, which Spark knows to be empty before it plans a merge, so that nothing is shuffled for it."""
+    return spark.createDataFrame([], FACT_SCHEMA).limit(0)
+
+
 def merge_fact(fact: DataFrame, mapped: DataFrame, now, null_safe: bool = True) -> DataFrame:
     """Insert new fact keys and update rows whose compared columns changed.
 
@@ -339,16 +344,17 @@ def merge_fact(fact: DataFrame, mapped: DataFrame, now, null_safe: bool = True)
     to or from NULL is not seen.
     """
     src = mapped.withColumn("fact_id", state_key(list(FACT_KEY))).withColumn("ingestion_timestamp", _ts(now))
-    s = src.select(*[F.col(c).alias(f"s_{c}") for c in FACT_COLUMNS])
-    t = fact.select(*[F.col(c).alias(f"t_{c}") for c in FACT_COLUMNS])
+    # Ids travel as bytes, half as long as their digits.
+    side = lambda rows, name: rows.select(*[(F.unhex(c) if c == "fact_id" else F.col(c)).alias(f"{name}_{c}") for c in FACT_COLUMNS])
+    s, t = side(src, "s"), side(fact, "t")
     j = t.join(s, F.col("t_fact_id") == F.col("s_fact_id"), "full_outer")
     changed = F.lit(False)
     for c in FACT_COMPARED:
         t, src = F.col(f"t_{c}"), F.col(f"s_{c}")
         changed = changed | (~t.eqNullSafe(src) if null_safe else F.coalesce(t != src, F.lit(False)))
     take_source = F.col("s_fact_id").isNotNull() & (F.col("t_fact_id").isNull() | changed)
-    return j.select(*[F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-                      for c in FACT_COLUMNS])
+    merged = j.select(*[F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in FACT_COLUMNS])
+    return merged.withColumn("fact_id", F.lower(F.hex("fact_id")))
 
 
 def load_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs=TWO_RUNS) -> DataFrame:
@@ -364,7 +370,7 @@ def load_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     for market, raw, name in ((FOR_SALE, sale_raw, "dim_sale"), (RENT, rent_raw, "dim_rent")):
         dimension_through_runs(raw, market, runs).write.mode("overwrite").parquet(f"{out}/{name}")
     dims = spark.read.parquet(f"{out}/dim_sale").unionByName(spark.read.parquet(f"{out}/dim_rent"))
-    fact = spark.createDataFrame([], FACT_SCHEMA)
+    fact = empty_fact(spark)
     for until, now in runs:
         fact = merge_fact(fact, map_fact_source(fact_events(both, until), versions_valid_at(dims, now)), now)
     fact.write.mode("overwrite").parquet(f"{out}/fact")

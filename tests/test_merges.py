@@ -13,7 +13,7 @@ from homemart.operators.scd2 import END_OF_TIME, apply_versions, empty_dimension
 from homemart.plans.ingest import flattened, merge_rent, merge_sale
 from homemart.plans.crime import crime_mart_of
 from homemart.plans.star import (FACT_SCHEMA, dimension_attributes, dimension_events, dimension_through_runs,
-                                 map_fact_source, merge_fact)
+                                 empty_fact, map_fact_source, merge_fact)
 
 NOW = dt.datetime(2025, 2, 1)
 
@@ -179,3 +179,9 @@ def test_all_runs_from_one_pass_equal_run_after_run(spark):
             dim = spark.createDataFrame(apply_versions(dim, dimension_events(raw, "FOR SALE", until, now)).collect(), dim.schema)
         got = dimension_through_runs(raw, "FOR SALE", runs)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, dim.collect()))
+
+
+def test_first_fact_is_planned_without_a_join(spark):
+    source = spark.createDataFrame([], FACT_SCHEMA)
+    plan = merge_fact(empty_fact(spark), source, NOW)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
