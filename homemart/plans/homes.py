@@ -39,36 +39,54 @@ def _compared(a: Column, b: Column, level: Column) -> Column:
 
 
 def _candidates(records: DataFrame, neighbours: int) -> DataFrame:
-    """Pairs of records (a, b) that share a key and stand close to each other in the order of their addresses."""
+    """Pairs of records (x, y) that share a key and stand close to each other in the order of their addresses.
+
+    A pair comes once for every key that brings it together, with all compared columns, so it needs no join.
+    """
     lat, lon = _known(F.col("latitude")), _known(F.col("longitude"))
-    grids = [F.concat_ws("/", F.lit(f"place {i}{j}"), F.floor(lat / CELL_DEGREES + i / 2), F.floor(lon / CELL_DEGREES + j / 2),
-                         "square_footage", "year_built") for i in (0, 1) for j in (0, 1)]
+    grids = [F.xxhash64(F.lit(f"place {i}{j}"), F.floor(lat / CELL_DEGREES + i / 2), F.floor(lon / CELL_DEGREES + j / 2),
+                        F.concat_ws("/", "square_footage", "year_built")) for i in (0, 1) for j in (0, 1)]
     located = lat.isNotNull() & lon.isNotNull() & _known(F.col("square_footage")).isNotNull()
-    keys = F.array(F.when(F.col("numbers").contains(" "), F.concat(F.lit("numbers "), F.col("numbers"))), *[F.when(located, g) for g in grids])
-    keyed = records.select("record", F.upper("address").alias("text"), F.explode(F.array_compact(keys)).alias("key"))
-    following = Window.partitionBy("key").orderBy("text", "record").rowsBetween(1, neighbours)
-    return (keyed.select(F.col("record").alias("a"), F.collect_list("record").over(following).alias("next"))
-            .select("a", F.explode("next").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    keys = F.array(F.when(F.col("numbers").contains(" "), F.xxhash64("numbers")), *[F.when(located, g) for g in grids])
+    # Text and record come first, as the order of whole structs is that of their first fields.
+    compared = F.struct(F.upper("address").alias("text"), "record", "numbers", *COMPARED[1:])
+    keyed = records.select(compared.alias("x"), F.array_compact(keys).alias("keys")).select("x", F.explode("keys").alias("key"))
+    following = Window.partitionBy("key").orderBy("x").rowsBetween(1, neighbours)
+    found = keyed.select("x", F.collect_list("x").over(following).alias("next")).select("x", F.explode("next").alias("y"))
+    ordered = F.col("x.record") < F.col("y.record")
+    return found.select(F.when(ordered, F.col("x")).otherwise(F.col("y")).alias("x"), F.when(ordered, F.col("y")).otherwise(F.col("x")).alias("y"))
 
 
 def _levels(pairs: DataFrame) -> DataFrame:
+    """How well the records of each pair (x, y) agree; pairs with different numbers are left out."""
     a, b = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    typos = F.levenshtein(F.upper(a("address")), F.upper(b("address")))
     metres = METRES_PER_DEGREE * F.sqrt(F.pow(a("latitude") - b("latitude"), 2)
                                         + F.pow((a("longitude") - b("longitude")) * F.cos(F.radians(a("latitude"))), 2))
     place = lambda side: _known(side("latitude")) + _known(side("longitude"))
     area = lambda side: _known(side("square_footage"))
     equal = lambda c: _compared(_known(a(c)), _known(b(c)), (a(c) != b(c)).cast("int"))
     step = lambda value, *limits: sum((F.when(value > limit, 1).otherwise(0) for limit in limits), F.lit(0))
-    return pairs.select(
-        "a", "b", (a("numbers") == b("numbers")).alias("same_numbers"),
-        _compared(a("address"), b("address"), step(typos, 0, 3, 7)).alias("text_level"),
-        _compared(place(a), place(b), step(metres, 60, 120, 1000)).alias("place_level"),
+    # Counting typos takes longest, so it is done once a pair and ends at the last limit, beyond which it gives -1.
+    measured = (pairs.where(F.coalesce(a("numbers") == b("numbers"), F.lit(True)))
+                .select("x", "y", F.levenshtein(a("text"), b("text"), 7).alias("typos"), metres.alias("metres")))
+    return measured.select(
+        a("record").alias("a"), b("record").alias("b"),
+        F.when(F.col("typos").isNull(), UNKNOWN).when(F.col("typos") < 0, 3).otherwise(step(F.col("typos"), 0, 3)).alias("text_level"),
+        _compared(place(a), place(b), step(F.col("metres"), 60, 120, 1000)).alias("place_level"),
         _compared(area(a), area(b), step(F.abs(area(a) - area(b)) / area(a), 0, 0.05)).alias("size_level"),
         equal("year_built").alias("year_level"), equal("bedrooms").alias("rooms_level"),
         _compared(a("property_type"), b("property_type"), (a("property_type") != b("property_type")).cast("int")).alias("type_level"))
 
 
+def _each_once(compared: DataFrame) -> DataFrame:
+    """The compared pairs without repeats.
+
+    Only pairs that share a neighbourhood key, and with it size and year, can be found by several keys.
+    """
+    repeatable = (F.col("size_level") == 0) & (F.col("year_level") <= 0)
+    return compared.where(~repeatable).unionByName(compared.where(repeatable).distinct())
+
+
 def link_homes(listings: DataFrame, certainty: float = 0.9, neighbours: int = 20) -> DataFrame:
     """Add ``home_id``, equal for listings judged to be of one home.
 
@@ -79,11 +97,9 @@ def link_homes(listings: DataFrame, certainty: float = 0.9, neighbours: int = 20
     """
     record = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in COMPARED])
     marked = written(listings.withColumn("record", record), "homes")
-    records = written(marked.groupBy("record").agg(*[F.first(c).alias(c) for c in COMPARED]).withColumn("numbers", _numbers(F.col("address"))), "home-records")
-    pairs = (_candidates(records, neighbours).join(records.alias("x"), F.col("a") == F.col("x.record"))
-             .join(records.alias("y"), F.col("b") == F.col("y.record")))
-    compared = written(_levels(pairs).where(F.coalesce("same_numbers", F.lit(True))), "home-pairs")
-    links = compared.where(match_probability(compared, list(LEVELS), list(LEVELS.values())) >= certainty)
+    records = marked.groupBy("record").agg(*[F.first(c).alias(c) for c in COMPARED]).withColumn("numbers", _numbers(F.col("address")))
+    compared = written(_levels(_candidates(records, neighbours)), "home-pairs")
+    links = compared.where(match_probability(_each_once(compared), list(LEVELS), list(LEVELS.values())) >= certainty)
     homes = connected_components(links.select("a", "b"))
     return (marked.join(homes, F.col("record") == F.col("node"), "left")
             .withColumn("home_id", F.lower(F.hex(F.coalesce("component", "record")))).drop("node", "component", "record"))

@@ -14,10 +14,11 @@ from builders import listing_row, listings_df
 from pyspark.sql import functions as F
 
 from homemart.operators.matching import match_weights
-from homemart.plans.homes import link_homes
+from homemart.plans.homes import _each_once, link_homes
 from homemart.plans.listings import combine_markets
 from homemart.plans.rolling import monthly_summaries, rolling_summary
 from homemart.plans.tiles import tile_tree
+from homemart.session import written
 from homemart.sources.tables import AUDIT_LOG
 from homemart.streaming.runs import ingest_runs
 
@@ -54,6 +55,22 @@ def test_misspelled_homes_are_linked(spark):
     assert link_homes(spark.createDataFrame([], HOMES)).count() == 0
 
 
+def test_crowded_homes_are_compared_without_joins(spark, monkeypatch):
+    rng, plans, frames = random.Random(4), {}, {}
+    rows = [(str(i), f"{rng.randrange(3)} {rng.choice(['Oak', 'Elm', 'Fir'])} {rng.choice(['Row', 'Run'])} {chr(97 + i % 26)}, TX 75001", 33 + rng.choice([0.001, 0.003]), -97.001,
+             "House", rng.randrange(3), rng.choice([None, 0, 900, 950]), rng.choice([None, 0, 1990, 1991])) for i in range(400)]
+
+    def kept(frame, job):
+        plans[job], frames[job] = frame._jdf.queryExecution().optimizedPlan().toString(), written(frame, job)
+        return frames[job]
+
+    monkeypatch.setattr("homemart.plans.homes.written", kept)
+    assert link_homes(spark.createDataFrame(rows, HOMES)).count() == len(rows)
+    assert "Join " not in plans["home-pairs"] and plans["home-pairs"].count("levenshtein(") == 1
+    found = Counter(map(tuple, frames["home-pairs"].collect()))
+    assert max(found.values()) > 1 and Counter(map(tuple, _each_once(frames["home-pairs"]).collect())) == Counter(found.keys())
+
+
 def test_match_weights_find_the_chances_behind_patterns():
     rng = np.random.default_rng(2)
     matched = rng.random(20000) < 0.3
