refresh_changed_partitions: merge only the delivered listings

Symptom: a small delivery of pages read, merged and compared every row of all partitions it touched, in all five tables.
Evidence: with 222,000 stored listings, of which the delivery concerned about 2,600, the event log showed 3.67 million rows read and 1,013 MB shuffled.
Fix: only the stored rows of delivered listings are merged and compared; the other rows of a partition are read once, and only if it has to be rewritten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1994 -> 1350 s, shuffle 10.18 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 4.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 5725 -> 3438 s, shuffle 64.35 -> 35.48 GB, spill 0.00 -> 0.00 GB, read 63.20 -> 25.80 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 277 -> 352 MB; with hot keys, at 1 GB of input CPU 2486 -> 1536 s, shuffle 10.17 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 10.79 -> 4.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -67,30 +67,26 @@ def store_partitioned(table: DataFrame, key: str, partitions: int, folder: str)
     return StoredTable(_columns(table), {p: f"{folder}/partition={p}" for p in rows}, rows)
 
 
-def replace_changed(old: StoredTable, new: DataFrame, touched: set[int], key: str, partitions: int, folder: str) -> tuple[StoredTable, Change]:
-    """The next state of a table, where ``new`` holds all rows that the ``touched`` partitions should have.
+def replace_changed(old: StoredTable, keys: DataFrame, before: DataFrame, after: DataFrame, key: str, partitions: int,
+                    folder: str) -> tuple[StoredTable, Change]:
+    """The next state of a table in which the rows of ``keys``, so far ``before``, become ``after``.
 
     Rows are compared whole, repeats counted.  Only partitions with a row gone or added are
-    written; the others keep their folders.
+    read for their other rows and written; the others keep their folders.
     """
-    spark = new.sparkSession
-    columns = new.columns
-    new = new.persist()
-    try:
-        both = (old.read(spark, touched).select(*columns).withColumn("_after", F.lit(0)).unionByName(new.withColumn("_after", F.lit(1)))
-                .select(partition_of(key, partitions).alias("_p"), row_digest(columns).alias("_row"), "_after"))
-        change = F.sum(2 * F.col("_after") - 1)
-        differing = (both.groupBy("_p", "_row").agg(change.alias("_more"), F.sum("_after").alias("_n"))
-                     .groupBy("_p").agg(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0))), F.sum("_n")))
-        found = {r[0]: (r[1], r[2], r[3]) for r in differing.collect()}  # one row per touched partition
-        changed = {p for p, (gone, added, _) in found.items() if gone or added}
-        filled = {p: found[p][2] for p in changed if found[p][2]}
-        if filled:
-            _write(new.where(partition_of(key, partitions).isin(sorted(filled))), key, partitions, folder)
-    finally:
-        new.unpersist()
+    columns = before.columns
+    both = (before.withColumn("_after", F.lit(0)).unionByName(after.select(*columns).withColumn("_after", F.lit(1)))
+            .select(partition_of(key, partitions).alias("_p"), row_digest(columns).alias("_row"), "_after"))
+    differing = (both.groupBy("_p", "_row").agg(F.sum(2 * F.col("_after") - 1).alias("_more"))
+                 .groupBy("_p").agg(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0)))))
+    changed = {p: (gone, added) for p, gone, added in differing.collect() if gone or added}  # one row per partition
+    rows = {p: old.rows.get(p, 0) - gone + added for p, (gone, added) in changed.items()}
+    filled = {p: n for p, n in rows.items() if n}
+    if filled:
+        others = old.read(before.sparkSession, filled).join(keys, key, "left_anti")
+        _write(others.unionByName(after.where(partition_of(key, partitions).isin(sorted(filled)))), key, partitions, folder)
     kept = [p for p in old.folders if p not in changed]
     state = StoredTable(old.schema, {p: old.folders[p] for p in kept} | {p: f"{folder}/partition={p}" for p in filled},
                         {p: old.rows[p] for p in kept} | filled)
-    return state, Change(sum(old.rows.values()), sum(found[p][0] for p in changed), sum(found[p][1] for p in changed),
+    return state, Change(sum(old.rows.values()), sum(gone for gone, _ in changed.values()), sum(added for _, added in changed.values()),
                          sum(state.rows.values()), len(state.folders), frozenset(changed))

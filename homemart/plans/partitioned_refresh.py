@@ -1,24 +1,26 @@
 """A daily run that touches only the partitions its pages concern.
 
 Raw tables, dimensions and fact are all partitioned by the same hash of the listing id.
-A merge changes nothing for ids without new documents, so the run reads and merges the
-partitions of the delivered ids alone, in every table.  The result equals that of
+A merge changes nothing for ids without new documents, so the run merges the rows of the
+delivered ids alone, in every table, and reads only the partitions that hold them.  The result equals that of
 ``refresh.refresh_star``, which rewrites every table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homemart.operators.checks import bounded_broadcast
 from homemart.operators.partitions import Change, StoredTable, partition_of, replace_changed, store_partitioned
 from homemart.operators.scd2 import apply_versions, empty_dimension
 from homemart.plans.ingest import DEFAULT_RUN_TIME, audit_rows_of, chosen_documents, flattened_classified, merge_rent, merge_sale
 from homemart.plans.listings import FOR_SALE, RENT, combine_markets
 from homemart.plans.star import dimension_events, empty_fact, fact_events, map_fact_source, merge_fact
-from homemart.session import new_work_dir
+from homemart.session import new_work_dir, written
 from homemart.sources import documents as D
 from homemart.sources.tables import read_table
 
@@ -27,6 +29,9 @@ DIMENSIONS = {FOR_SALE: "sale_property_dim", RENT: "rent_property_dim"}
 FACT = "listing_fact"
 TABLES = (*RAW_TABLES.values(), *DIMENSIONS.values(), FACT)
 
+# More delivered listings than these are joined by a shuffle (ids take some 50 bytes).
+MAX_BROADCAST_IDS = 100_000
+
 State = dict[str, StoredTable]
 
 
@@ -75,9 +80,12 @@ def refresh_partitions(spark: SparkSession, pages: DataFrame, state_path: str, n
     state, audit_log = load_state(spark, state_path)
     changes: dict[str, Change] = {}
 
-    def replace(name: str, rows: DataFrame, touched: set[int]) -> set[int]:
-        state[name], changes[name] = replace_changed(state[name], rows, touched, "id", partitions, f"{folder}/{name}")
-        return set(changes[name].rewritten)
+    def replace(name: str, ids: DataFrame, touched: set[int], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge the rows that a table's ``touched`` partitions hold for ``ids``; returns the rows they have now."""
+        before = written(state[name].read(spark, touched).join(ids, "id", "left_semi"), "stored-rows")
+        after = written(merge(before), "merged-rows")
+        state[name], changes[name] = replace_changed(state[name], ids, before, after, "id", partitions, f"{folder}/{name}")
+        return after
 
     classified = D.classify_pages(pages)
     summary, flat = D.page_summary(classified).persist(), flattened_classified(classified).persist()
@@ -85,21 +93,24 @@ def refresh_partitions(spark: SparkSession, pages: DataFrame, state_path: str, n
         flat.where(~F.col("accepted")).select("page_id", "position", "feed", "market", "id", "reason", "doc").write.parquet(f"{folder}/quarantine")
         logged = spark.read.parquet(*audit_log).select("ingestion_id")
         audit_rows_of(summary, now).drop("page_id").join(logged, "ingestion_id", "left_anti").write.parquet(f"{folder}/audit_log")
-        delivered = chosen_documents(flat).select("market", partition_of("id", partitions).alias("partition")).distinct().collect()
-        changed = set()
+        delivered = written(chosen_documents(flat).select("market", "id", partition_of("id", partitions).alias("partition")), "delivered-ids")
+        found = delivered.select("market", "partition").distinct().collect()  # at most one row per market and partition
+        delivered = bounded_broadcast(delivered, MAX_BROADCAST_IDS)
+        ids = {market: delivered.where(F.col("market") == market).select("id") for market in RAW_TABLES}
+        raw = {}
         for market, merge in ((FOR_SALE, merge_sale), (RENT, merge_rent)):
-            touched = {r["partition"] for r in delivered if r["market"] == market}
-            changed |= replace(RAW_TABLES[market], merge(flat.where(F.col("market") == market), state[RAW_TABLES[market]].read(spark, touched), now), touched)
+            documents, touched = flat.where(F.col("market") == market), {r["partition"] for r in found if r["market"] == market}
+            raw[market] = replace(RAW_TABLES[market], ids[market], touched, lambda before: merge(documents, before, now))
     finally:
         flat.unpersist()
         summary.unpersist()
 
-    raw = {market: state[name].read(spark, changed) for market, name in RAW_TABLES.items()}
-    for market, name in DIMENSIONS.items():
-        replace(name, apply_versions(state[name].read(spark, changed), dimension_events(raw[market], market, None, now)), changed)
-    dims = state[DIMENSIONS[FOR_SALE]].read(spark, changed).unionByName(state[DIMENSIONS[RENT]].read(spark, changed))
-    source = map_fact_source(fact_events(combine_markets(raw[FOR_SALE], raw[RENT]), None), dims)
-    replace(FACT, merge_fact(state[FACT].read(spark, changed), source, now), changed)
+    changed = set().union(*[changes[name].rewritten for name in RAW_TABLES.values()])
+    raw = {market: rows.where(partition_of("id", partitions).isin(sorted(changed))) for market, rows in raw.items()}
+    dims = [replace(name, ids[market], changed, lambda before: apply_versions(before, dimension_events(raw[market], market, None, now)))
+            for market, name in DIMENSIONS.items()]
+    source = map_fact_source(fact_events(combine_markets(raw[FOR_SALE], raw[RENT]), None), dims[0].unionByName(dims[1]))
+    replace(FACT, delivered.select("id"), changed, lambda before: merge_fact(before, source, now))
     return save_state(spark, state, [*audit_log, f"{folder}/audit_log"], folder), changes
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from homemart.plans import partitioned_refresh as P
 from homemart.plans import refresh
+from homemart.plans.ingest import flattened
 from homemart.sources.tables import read_table, table_path
 
 FIRST, SECOND = dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1)
@@ -59,3 +60,42 @@ def test_a_table_is_computed_once_to_be_stored(spark, tmp_path):
     assert computed.value == 300 == sum(stored.rows.values()) == stored.read(spark).count()
     assert set(stored.rows) == set(stored.folders) == set(range(8))
     assert P.store_partitioned(table.limit(0), "id", 8, str(tmp_path / "none")).rows == {}
+
+
+def test_a_run_merges_only_delivered_listings(spark, tmp_path, monkeypatch):
+    merged = {}
+
+    def watch(name):
+        merge = getattr(P, name)
+
+        def watched(*tables):
+            target = tables[1] if name in ("merge_sale", "merge_rent") else tables[0]
+            merged.setdefault(name, []).append({r["id"] for r in target.select("id").collect()})
+            return merge(*tables)
+        monkeypatch.setattr(P, name, watched)
+
+    data = data_dir("sf0.001")
+    pages = read_table(spark, data, "listing_pages").where(F.col("fetched_at") >= F.lit(FIRST).cast("timestamp_ntz"))
+    first = P.first_state(spark, data, FIRST, 2, str(tmp_path / "first"))
+    for name in ("merge_sale", "merge_rent", "apply_versions", "merge_fact"):
+        watch(name)
+    P.refresh_partitions(spark, pages, first, SECOND, 2, str(tmp_path / "second"))
+    delivered = {r["id"] for r in flattened(pages).where("accepted").select("id").collect()}
+    assert [len(merged[name]) for name in ("merge_sale", "merge_rent", "apply_versions", "merge_fact")] == [1, 1, 2, 1]
+    assert merged["merge_fact"][0] and all(ids <= delivered for targets in merged.values() for ids in targets)
+
+
+def test_replaced_rows_leave_others_of_their_partition(spark, tmp_path):
+    rows = [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4), (None, 4), ("", 5)]
+    old = P.store_partitioned(spark.createDataFrame(rows, "id string, n int"), "id", 1, str(tmp_path / "old"))
+
+    def replaced(keys, after, folder):
+        ids = spark.createDataFrame([(k,) for k in keys], "id string")
+        before = old.read(spark).join(ids, "id", "left_semi")
+        new, change = P.replace_changed(old, ids, before, spark.createDataFrame(after, "id string, n int"), "id", 1, str(tmp_path / folder))
+        return sorted(map(tuple, new.read(spark).collect()), key=str), (change.rows_gone, change.rows_added, change.rows_after)
+
+    assert replaced("abx", [("a", 1), ("b", None), ("x", 6)], "new") == (
+        sorted([("a", 1), ("b", None), ("x", 6), *rows[3:]], key=str), (2, 2, 7))
+    assert replaced("ab", rows[:3], "same") == (sorted(rows, key=str), (0, 0, 7))
+    assert not (tmp_path / "same").exists()
