@@ -10,8 +10,8 @@ from builders import doc, page, pages_df
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from homemart.plans.ingest import (DEFAULT_RUN_TIME, audit_rows_of, flattened, ingest_changes, ingest_rent_pages,
-                                   ingest_sale_pages)
+from homemart.plans.ingest import (DEFAULT_RUN_TIME, audit_rows_of, flattened, flattened_classified, ingest_changes, ingest_rent_pages,
+                                   ingest_sale_pages, parsed_pages)
 from homemart.sources import documents as D
 from homemart.sources.tables import read_table
 
@@ -181,3 +181,30 @@ def test_repeated_pages_survive_another_file_split(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128k" if size == "1k" else "128m")  # executors left or joined since
         assert sorted(r["page_id"] for r in pages.select("page_id").collect()) == list(range(40))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_pages_are_parsed_once_for_summary_and_documents(spark):
+    # Made up for the test: a page cut off in the middle, a failed request and a feed nobody knows.
+    pages = pages_df(spark, [
+        page(1, "sale_active", [doc(), doc(id=None), doc(id="P-2")], T0),
+        page(2, "rent_active", [], T0),
+        page(3, "sale_active", None, T0, body='[{"id": "P-1", "price'),
+        page(4, "rent_inactive", None, T0, status=503, body='{"error": "upstream unavailable"}'),
+        page(5, "unknown_feed", [doc(), doc()], T0)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    once = D.classify_pages(pages.mapInArrow(counted, pages.schema), distinct=False)
+    rows, summary, flat = parsed_pages(once)
+    try:
+        got = sorted(map(str, summary.collect())), sorted(map(str, flat.collect()))
+    finally:
+        rows.unpersist()
+    assert read.value == 5
+    classified = D.classify_pages(pages, distinct=False)
+    assert (summary.columns, flat.columns) == (D.page_summary(classified).columns, flattened_classified(classified).columns)
+    assert got == (sorted(map(str, D.page_summary(classified).collect())), sorted(map(str, flattened_classified(classified).collect())))

@@ -7,6 +7,7 @@ import datetime as dt
 from builders import doc, listing_row, listings_df, page, pages_df
 
 from homemart.operators.scd2 import apply_versions, empty_dimension
+from homemart.plans import refresh
 from homemart.plans.listings import FOR_SALE, RENT, combine_markets
 from homemart.plans.refresh import REFRESH_TABLES, refresh_star
 from homemart.plans.star import (FACT_SCHEMA, dimension_events, fact_events, fact_history_of, map_fact_source,
@@ -45,6 +46,24 @@ def test_a_run_starts_from_all_tables_of_the_run_before(spark, tmp_path):
         assert _rows(spark, again, name) == _rows(spark, two, name)
 
 
+def test_later_runs_merge_only_delivered_listings(spark, tmp_path, monkeypatch):
+    start = str(tmp_path / "start")
+    rows = [listing_row(FOR_SALE, id=i) for i in ("OLD", "A", "A", None, "")]
+    listings_df(spark, FOR_SALE, rows).write.parquet(table_path(start, "sale_listings"))
+    listings_df(spark, RENT, [listing_row(RENT, id="A")]).write.parquet(table_path(start, "rent_listings"))
+    spark.createDataFrame([], AUDIT_LOG).write.parquet(table_path(start, "audit_log"))
+    one = refresh_star(spark, pages_df(spark, []), start, DAY1, first_run=True)
+
+    merged = []
+    monkeypatch.setattr(refresh, "dimension_events", lambda raw, market, *times: (
+        merged.append((market, [r["id"] for r in raw.collect()])), dimension_events(raw, market, *times))[1])
+    two = refresh_star(spark, pages_df(spark, [page(1, "sale_active", [doc(id="A"), doc(id="B")], DAY2)]), one, DAY2)
+    assert [(market, sorted(ids)) for market, ids in merged] == [(FOR_SALE, ["A", "B"]), (RENT, [])]
+    fact = spark.read.parquet(table_path(two, "fact_listings")).collect()
+    assert sorted((r["id"], r["listing_type"], r["ingestion_timestamp"]) for r in fact) == [
+        ("A", FOR_SALE, DAY1), ("A", FOR_SALE, DAY2), ("A", RENT, DAY1), ("B", FOR_SALE, DAY2), ("OLD", FOR_SALE, DAY1)]
+
+
 def test_fact_history_equals_runs_one_by_one(spark):
     day = dt.datetime(2025, 1, 1, 9)
     # Made-up sightings: (id, ingestion day, last seen day, price, days on market, property type, status).
