@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homemart.operators.dedup import latest_per_key
-from homemart.plans.ingest import audit_rows_of, flattened_classified
+from homemart.plans.ingest import audit_rows_of, parsed_pages
 from homemart.plans.listings import RAW_COLUMNS, combine_markets
 from homemart.session import new_work_dir
 from homemart.sources import documents as D
@@ -75,9 +75,7 @@ def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: i
     """Write a batch's page facts and the requested outputs (accepted documents,
     quarantine, audit rows, or the ``state`` derived from the accepted documents).
     Page facts are written last: they also mark the batch's pages as seen."""
-    classified = D.classify_pages(_new_pages(spark, out, batch, batch_id), distinct=False)
-    summary = D.page_summary(classified).persist()
-    flat = flattened_classified(classified).persist()
+    parsed, summary, flat = parsed_pages(D.classify_pages(_new_pages(spark, out, batch, batch_id), distinct=False))
     try:
         if "documents" in parts:
             _write(flat.where(F.col("accepted")).drop("doc"), out, "documents", batch_id)
@@ -91,8 +89,7 @@ def _document_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: i
             _write(audit_rows_of(summary, F.col("fetched_at")), out, "audit", batch_id)
         _write(page_facts_of(summary, flat), out, "pages", batch_id)
     finally:
-        flat.unpersist()
-        summary.unpersist()
+        parsed.unpersist()
 
 
 def _stream_documents(spark: SparkSession, data_dir: str, out: str, after_batch=None,
@@ -218,16 +215,20 @@ def current_documents(initial: DataFrame, places: DataFrame) -> DataFrame:
     return sale.select(*PLACE).unionByName(rent.select(*PLACE))
 
 
-def last_written(written: DataFrame) -> DataFrame:
-    """Each listing's rows from the last batch that wrote it."""
+def last_written(written: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Each listing's rows from the last batch that wrote it, and with ``initial`` its rows there if no batch did."""
     newest = written.groupBy("market", "id").agg(F.max("batch_id").alias("batch_id"))
-    return written.join(newest, ["market", "id", "batch_id"], "left_semi")
+    if initial is None:
+        return written.join(newest, ["market", "id", "batch_id"], "left_semi")
+    # One join for both kinds of rows, so that what the batches wrote is grouped only once.
+    rows = initial.withColumn("batch_id", F.lit(-1)).unionByName(written)
+    return (rows.join(newest.withColumnRenamed("batch_id", "_newest"), ["market", "id"], "left")
+            .where(F.col("batch_id") == F.coalesce("_newest", F.lit(-1))).drop("_newest"))
 
 
 def newest_rows(initial: DataFrame, written: DataFrame) -> DataFrame:
     """The raw tables after all batches: listings that a batch wrote as last written, others as they were."""
-    kept = initial.join(written.select("market", "id").distinct(), ["market", "id"], "left_anti")
-    return kept.select(*RAW_COLUMNS).unionByName(last_written(written).select(*RAW_COLUMNS))
+    return last_written(written.select(*RAW_COLUMNS, "batch_id"), initial.select(*RAW_COLUMNS)).select(*RAW_COLUMNS)
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -239,9 +240,13 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def write_changed(batch_id: int) -> None:
         docs = _all_documents(spark, out, through=batch_id)
-        touched = docs.where(F.col("batch_id") == batch_id).select("market", "id").distinct()
-        before = initial.join(touched, ["market", "id"], "left_semi")
-        places = docs.select(*PLACE).join(touched, ["market", "id"], "left_semi").persist()
+        places = docs.where(F.col("batch_id") == batch_id).select(*PLACE)
+        earlier = _all_documents(spark, out, through=batch_id - 1)
+        if earlier is not None:
+            touched = places.select("market", "id").distinct()
+            places = places.unionByName(earlier.select(*PLACE).join(touched, ["market", "id"], "left_semi"))
+        places = places.repartition("market", "id").persist()  # as all steps below group them
+        before = initial.join(places.select("market", "id").distinct(), ["market", "id"], "left_semi")
         document = ["batch_id", "page_id", "position"]
         known = current_documents(before, places.where(F.col("batch_id") < batch_id))
         changed = current_documents(before, places).join(known, document, "left_anti").select(*document).persist()

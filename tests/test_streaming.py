@@ -9,10 +9,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from builders import doc, listing_row, page, pages_df
+from builders import doc, listing_row, listings_df, page, pages_df
+from pyspark.sql import functions as F
 
 from homemart.plans.ingest import flattened, merge_rent, merge_sale
-from homemart.plans.listings import combine_markets
+from homemart.plans.listings import FOR_SALE, RENT, combine_markets
 from homemart.sources.tables import LISTING_PAGES, RENT_LISTINGS, SALE_LISTINGS
 from homemart.streaming import pages as page_stream
 
@@ -135,3 +136,21 @@ def test_late_pages_correct_what_earlier_batches_stored(spark, tmp_path):
         assert [(r["page_id"], r["old_price"]) for r in got] == alerts
         got = page_stream.stream_dedup_documents(spark, str(folder), f"{out}/states").collect()
         assert sorted(r["page_id"] for r in got) == states
+
+
+def test_tables_after_all_batches_group_what_was_written_once(spark):
+    initial = listings_df(spark, FOR_SALE, [listing_row(FOR_SALE, id=i, price=1.0) for i in ("A", "B", "B", None, None, "")])
+    later = listings_df(spark, FOR_SALE, [listing_row(FOR_SALE, id=i, price=p) for i, p in (("A", 2.0), ("A", 3.0), ("C", 2.0))])
+    none = listings_df(spark, RENT, [])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    written = combine_markets(later, none).withColumn("batch_id", F.col("price").cast("int"))
+    rows = page_stream.newest_rows(combine_markets(initial, none), written.mapInArrow(counted, written.schema)).collect()
+    assert sorted((str(r["id"]), r["price"]) for r in rows) == [
+        ("", 1.0), ("A", 3.0), ("B", 1.0), ("B", 1.0), ("C", 2.0), ("None", 1.0), ("None", 1.0)]
+    assert read.value <= 2 * 3
